@@ -31,20 +31,19 @@ MONTH_NAMES = [
     "july", "august", "september", "october", "november", "december",
 ]
 
-# The date readings tried in order; the first that gives a valid calendar date
-# wins. Each is (name, full-value pattern, order of the year/month/day groups),
-# where "N" is a month name.
-DATE_READINGS = [
-    ("yyyy-M-d", r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$", "ymd"),
-    ("yyyy/M/d", r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$", "ymd"),
-    ("yyyyMMdd", r"^([0-9]{4})([0-9]{2})([0-9]{2})$", "ymd"),
-    ("M/d/yyyy", r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", "mdy"),
-    ("M-d-yyyy", r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$", "mdy"),
-    ("d/M/yyyy", r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", "dmy"),
-    ("d-M-yyyy", r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$", "dmy"),
-    ("MMM d, yyyy", r"^([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})$", "Ndy"),
-    ("d MMM yyyy", r"^([0-9]{1,2}) ([A-Za-z]+) ([0-9]{4})$", "dNy"),
-]
+# Date layouts (mutually exclusive) and the readings each allows, tried in
+# order, the first valid calendar date winning:
+#   yyyy-M-d and yyyy/M/d   four-digit year, month, day, one separator kind
+#   yyyyMMdd                eight digits
+#   M/d/yyyy, M-d-yyyy      month first ...
+#   d/M/yyyy, d-M-yyyy      ... then day first, when month first is invalid
+#   MMM d, yyyy / MMMM d, yyyy
+#   d MMM yyyy / d MMMM yyyy
+YEAR_FIRST = r"^[0-9]{4}([-/])[0-9]{1,2}\1[0-9]{1,2}$"
+COMPACT = r"^[0-9]{8}$"
+YEAR_LAST = r"^[0-9]{1,2}([-/])[0-9]{1,2}\1[0-9]{4}$"
+NAME_FIRST = r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$"
+NAME_MIDDLE = r"^[0-9]{1,2} [A-Za-z]+ [0-9]{4}$"
 
 
 def standardize_phone(phone: Column) -> Column:
@@ -78,31 +77,54 @@ def _month_number(name: Column) -> Column:
     return F.when(full > 0, full).when(short > 0, short).cast("int")
 
 
-def _reading(text: Column, pattern: str, order: str) -> Column:
-    groups = {key: F.regexp_extract(text, pattern, i + 1) for i, key in enumerate(order)}
-    year = groups["y"].cast("int")
-    month = _month_number(groups["N"]) if "N" in groups else groups["m"].cast("int")
-    day = groups["d"].cast("int")
+def _calendar_date(year: Column, month: Column, day: Column) -> Column:
     iso = F.format_string("%04d-%02d-%02d", year, month, day)
-    valid = text.rlike(pattern) & (year >= 1) & month.isNotNull()
-    return F.when(valid, F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+    usable = (year >= 1) & month.isNotNull() & day.isNotNull()
+    return F.when(usable, F.try_to_date(iso, "yyyy-MM-dd"))
+
+
+def _normalized(text: Column) -> Column:
+    """Trim, drop a trailing time, and widen a trailing two-digit year."""
+    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
+    no_time = F.regexp_replace(trimmed, r" [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?$", "")
+    yy = F.regexp_extract(no_time, r"[/\- ]([0-9]{2})$", 1).cast("int")
+    widen = (~no_time.rlike("[0-9]{4}")) & no_time.rlike(r"[/\- ][0-9]{2}$")
+    century_year = F.when(yy >= 69, yy + 1900).otherwise(yy + 2000).cast("string")
+    return F.when(widen, F.regexp_replace(no_time, F.lit(r"[0-9]{2}$"), century_year)).otherwise(no_time)
+
+
+def _read_normalized(t: Column) -> Column:
+    numbers = F.regexp_extract_all(t, F.lit("[0-9]+"), 0)
+
+    def number(i: int) -> Column:
+        return F.get(numbers, i).cast("int")
+
+    month_name = _month_number(F.regexp_extract(t, "[A-Za-z]+", 0))
+    return (
+        F.when(t.rlike(YEAR_FIRST), _calendar_date(number(0), number(1), number(2)))
+        .when(
+            t.rlike(COMPACT),
+            _calendar_date(F.substring(t, 1, 4).cast("int"), F.substring(t, 5, 2).cast("int"), F.substring(t, 7, 2).cast("int")),
+        )
+        .when(
+            t.rlike(YEAR_LAST),
+            F.coalesce(_calendar_date(number(2), number(0), number(1)), _calendar_date(number(2), number(1), number(0))),
+        )
+        .when(t.rlike(NAME_FIRST), _calendar_date(number(1), month_name, number(0)))
+        .when(t.rlike(NAME_MIDDLE), _calendar_date(number(1), month_name, number(0)))
+    )
 
 
 def parse_date(text: Column) -> Column:
-    """The first valid calendar date among :data:`DATE_READINGS`, else NULL.
+    """The first valid calendar date among the readings above, else NULL.
 
     The text is trimmed, a trailing ``H:MM`` or ``H:MM:SS`` time is dropped, and
     when no four digits stand in a row a trailing two-digit year after ``/``,
-    ``-`` or a space becomes 19yy for 69 to 99 and 20yy for 00 to 68.
+    ``-`` or a space becomes 19yy for 69 to 99 and 20yy for 00 to 68. The
+    normalized text is bound once (a one-element ``transform``) so the layouts
+    share it instead of repeating its expression.
     """
-    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-    no_time = F.regexp_replace(trimmed, r" [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?$", "")
-    two_digits = F.regexp_extract(no_time, r"[/\- ]([0-9]{2})$", 1)
-    widen = (~no_time.rlike("[0-9]{4}")) & no_time.rlike(r"[/\- ][0-9]{2}$")
-    yy = two_digits.cast("int")
-    century_year = F.when(yy >= 69, yy + 1900).otherwise(yy + 2000).cast("string")
-    widened = F.when(widen, F.regexp_replace(no_time, F.lit(r"[0-9]{2}$"), century_year)).otherwise(no_time)
-    return F.coalesce(*[_reading(widened, pattern, order) for _, pattern, order in DATE_READINGS])
+    return F.get(F.transform(F.array(_normalized(text)), _read_normalized), 0)
 
 
 def standardize_date(text: Column) -> Column:
