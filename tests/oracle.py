@@ -35,8 +35,29 @@ def rows_of_sql(con, sql: str, places: int = 6):
     return sorted((tuple(_norm(v, places) for v in row) for row in con.execute(sql).fetchall()), key=repr)
 
 
-def assert_same(df, con, sql: str, places: int = 6):
-    got = rows_of_spark(df, places)
-    want = rows_of_sql(con, sql, places)
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool) and not isinstance(b, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def assert_same(df, con, sql: str, places: int = 6, key: list[int] | None = None):
+    """Same rows (as a multiset). With ``key`` (column positions), rows are
+    matched by key and numbers compared with a relative tolerance."""
+    if key is None:
+        got = rows_of_spark(df, places)
+        want = rows_of_sql(con, sql, places)
+        assert len(got) == len(want), (len(got), len(want))
+        assert got == want
+        return
+    got = sorted((tuple(r) for r in df.collect()), key=lambda r: repr([r[i] for i in key]))
+    want = sorted((tuple(r) for r in con.execute(sql).fetchall()), key=lambda r: repr([r[i] for i in key]))
     assert len(got) == len(want), (len(got), len(want))
-    assert got == want
+    for g, w in zip(got, want):
+        assert len(g) == len(w)
+        for a, b in zip(g, w):
+            assert _close(a, b), (g, w)
