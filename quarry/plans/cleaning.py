@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.functions import formats
 from quarry.operators import cleaning as ops
-from quarry.session import work_path
+from quarry.session import path_exists, work_path
 from quarry.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -135,3 +135,57 @@ WITH v AS (SELECT DISTINCT email FROM applicants),
 j AS (SELECT email, regexp_replace(email, '(?i)\s+at\s+', '@', 'g') AS e FROM v)
 SELECT email, CASE WHEN regexp_matches(e, '^[^@]*@[^@.]+$') THEN e || '.com' ELSE e END AS email_std FROM j
 """
+
+
+def merge_clean_batch(
+    spark: SparkSession,
+    batch: DataFrame,
+    state_dir: str,
+    format_rules: DataFrame | list,
+    variant_rules: DataFrame | list,
+    key: tuple = ("app_id", "received_at"),
+) -> None:
+    """Clean one arriving batch and merge it into the cleaned table under ``state_dir``.
+
+    ``state_dir`` holds ``raw`` (each distinct row seen once), ``guards`` (each
+    format rule's guard over every row seen) and ``clean`` (the cleaned
+    table, keyed by ``key``). A row already seen is not added again; while no
+    guard changes, only rows missing from the cleaned table are cleaned and
+    appended; when a guard first holds, the cleaned table is rebuilt from the
+    raw rows so the rewrite applies to every row seen. Re-running a merged
+    batch changes nothing, and a run stopped part-way is completed by the next.
+    """
+    raw_path, clean_path, guards_path = f"{state_dir}/raw", f"{state_dir}/clean", f"{state_dir}/guards"
+    columns = batch.columns
+    distinct = ops.drop_duplicates(batch)
+    if path_exists(spark, raw_path):
+        seen = spark.read.parquet(raw_path)
+        same = [distinct[c].eqNullSafe(seen[c]) for c in columns]
+        distinct = distinct.join(seen, same, "left_anti")
+    distinct.select(*columns).write.mode("append").parquet(raw_path)
+    raw = spark.read.parquet(raw_path).select(*columns)
+    pairs = ops.applicable_format_rules(raw, format_rules)
+    before = {}
+    if path_exists(spark, guards_path):
+        before = {(r["column_name"], r["format_name"]): r["guard"] for r in spark.read.parquet(guards_path).collect()}
+    fresh = ops.evaluate_guards(batch, pairs)
+    guards = {p: bool(before.get(p, False) or fresh.get(p, False)) for p in pairs}
+    active = [p for p in pairs if guards[p]]
+    flipped = any(guards[p] and not before.get(p, False) for p in pairs)
+    if flipped or not path_exists(spark, clean_path):
+        cleaned = ops.canonicalize(ops.standardize_with(raw, active), variant_rules)
+        staged = f"{state_dir}/clean_next"
+        cleaned.select(*columns).write.mode("overwrite").parquet(staged)
+        spark.read.parquet(staged).write.mode("overwrite").parquet(clean_path)
+    else:
+        missing = raw.join(spark.read.parquet(clean_path).select(*key), list(key), "left_anti")
+        missing = missing.select(*columns)
+        ops.canonicalize(ops.standardize_with(missing, active), variant_rules).select(*columns).write.mode("append").parquet(clean_path)
+    spark.createDataFrame([(c, f, g) for (c, f), g in guards.items()], "column_name string, format_name string, guard boolean").coalesce(
+        1
+    ).write.mode("overwrite").parquet(guards_path)
+
+
+def read_merged_clean(spark: SparkSession, state_dir: str, columns: list[str] | None = None) -> DataFrame:
+    clean = spark.read.parquet(f"{state_dir}/clean")
+    return clean.select(*(columns or [c for c, _ in APPLICANT_COLUMNS if c in clean.columns]))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.session import path_exists, work_path
 from quarry.sources.tables import read_table
-from quarry.sources.uploads import LINES_SCHEMA, parse_uploads
+from quarry.sources.uploads import LINES_SCHEMA, TYPED_COLUMNS, parse_uploads
 
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, output: str) -> DataFrame:
@@ -27,13 +27,13 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, output: str) -> DataFram
         good = good.join(spark.read.parquet(typed_path).select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
     if path_exists(spark, bad_path):
         bad = bad.join(spark.read.parquet(bad_path).select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
-    good.write.mode("append").parquet(typed_path)
-    bad.write.mode("append").parquet(bad_path)
+    good.select(*TYPED_COLUMNS).write.mode("append").parquet(typed_path)
+    bad.select("file_name", "line_no", "record", "reason").write.mode("append").parquet(bad_path)
     lines.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"), F.count(F.lit(1)).alias("n_lines")).write.mode(
         "append"
     ).parquet(log_path)
     lines.unpersist()
-    return spark.read.parquet(typed_path)
+    return spark.read.parquet(typed_path).select(*TYPED_COLUMNS)
 
 
 def ingest_application_uploads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
