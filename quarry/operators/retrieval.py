@@ -161,3 +161,68 @@ def conversation_context(sessions: DataFrame, base: str = "") -> DataFrame:
     )
     context = F.concat(F.lit(base), F.array_join(F.transform("parts", lambda p: F.coalesce(p["text"], F.lit(""))), ""))
     return grouped.select("session_id", context.alias("context"), "n_turns")
+
+
+def _squared_distance(a: Column, b: Column) -> Column:
+    terms = F.zip_with(a, b, lambda x, y: (x.cast("double") - y.cast("double")) * (x.cast("double") - y.cast("double")))
+    return F.aggregate(terms, F.lit(0.0).cast("double"), lambda acc, v: acc + v)
+
+
+def session_grounded_hits(sessions: DataFrame, k: int = 5, base: str = "", size: int = CHUNK_SIZE, dim: int = EMBED_DIM) -> DataFrame:
+    """For each user turn, the ``k`` chunks nearest its text among the chunks of
+    the context its session had built before that turn.
+
+    The context before turn t is a prefix of the session's whole context, so
+    its chunks are the whole context's first ``floor(L / size)`` chunks plus,
+    when ``L`` is not a multiple of ``size``, one partial chunk. The whole
+    context is chunked and embedded once per session; each user turn adds at
+    most one partial chunk of its own. Returns ``(session_id, turn, rank,
+    chunk_id, chunk, distance)``.
+    """
+    logged = sessions.dropDuplicates(["session_id", "turn", "role"])
+    role_order = F.when(F.col("role") == "user", -1).when(F.col("role") == "agent", 0).when(F.col("role") == "assistant", 1)
+    ordered = logged.select("session_id", "turn", "role", "text", role_order.alias("r")).where(F.col("r").isNotNull())
+    contributes = F.when(F.col("r") >= 0, F.length(F.coalesce("text", F.lit("")))).otherwise(0)
+    before = Window.partitionBy("session_id").orderBy("turn", "r").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = ordered.withColumn("L", F.coalesce(F.sum(contributes).over(before), F.lit(0)) + F.length(F.lit(base)))
+    users = prefix.where(F.col("role") == "user").select(
+        "session_id", "turn", F.col("text").alias("question"), F.col("L").cast("long").alias("L")
+    ).where(F.col("L") > 0)
+    whole = conversation_context(sessions, base).select("session_id", "context")
+    full_chunks = embed(spread(chunk_text(whole, ["session_id"], "context", size)), "chunk", "embedding", dim)
+    asked = embed(users, "question", "vector", dim).withColumn("qid", F.concat_ws(":", "session_id", "turn")).withColumn(
+        "limit", F.floor(F.col("L") / size).cast("long")
+    )
+    shared = nearest(
+        asked.select("qid", "vector", F.col("session_id").alias("scope"), "limit"),
+        full_chunks.withColumn("scope", F.col("session_id")),
+        k,
+        query_id="qid",
+        query_vector="vector",
+        item_keys=("chunk_id",),
+        item_vector="embedding",
+        payload=("chunk",),
+        query_scope="scope",
+        item_scope="scope",
+        query_limit="limit",
+        item_order="chunk_id",
+    ).select("qid", "chunk_id", "chunk", "distance")
+    partial_len = (F.col("L") % size).cast("int")
+    partial = (
+        asked.where(partial_len > 0)
+        .join(whole, "session_id")
+        .select(
+            "qid",
+            F.col("limit").cast("int").alias("chunk_id"),
+            F.substring(F.col("context"), (F.col("limit") * size + 1).cast("int"), partial_len).alias("chunk"),
+            "vector",
+        )
+    )
+    partial = embed(partial, "chunk", "embedding", dim).select("qid", "chunk_id", "chunk", _squared_distance(F.col("vector"), F.col("embedding")).alias("distance"))
+    hits = shared.unionByName(partial)
+    order = Window.partitionBy("qid").orderBy(F.col("distance").asc(), F.col("chunk_id").asc())
+    ranked = hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    keys = asked.select("qid", "session_id", "turn")
+    return ranked.join(keys, "qid").select(
+        "session_id", F.col("turn").cast("int").alias("turn"), F.col("rank").cast("int").alias("rank"), F.col("chunk_id").cast("int").alias("chunk_id"), "chunk", "distance"
+    )

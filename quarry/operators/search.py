@@ -32,6 +32,7 @@ class QueryBatch:
     vectors: np.ndarray  # float64, (n, dim)
     scopes: list | None  # per query: None (all items) or the required scope value
     probes: np.ndarray | None  # per query: allowed partition labels (approximate search)
+    limits: np.ndarray | None = None  # per query: items must have order below this
 
 
 def _stack(vectors) -> np.ndarray:
@@ -41,7 +42,8 @@ def _stack(vectors) -> np.ndarray:
 
 
 def _score_batch(batch: QueryBatch, items: pd.DataFrame, vector_col: str, key_cols: list[str], k: int,
-                 exclude_self: str | None, scope_col: str | None, label_col: str | None) -> pd.DataFrame | None:
+                 exclude_self: str | None, scope_col: str | None, label_col: str | None,
+                 order_col: str | None = None) -> pd.DataFrame | None:
     if len(items) == 0 or len(batch.ids) == 0:
         return None
     C = _stack(items[vector_col].values)
@@ -73,6 +75,8 @@ def _score_batch(batch: QueryBatch, items: pd.DataFrame, vector_col: str, key_co
                 blocked[scoped] |= scopes[scoped][:, None] != item_scope[None, :]
         if batch.probes is not None:
             blocked |= ~(batch.probes[qi][:, :, None] == item_label[None, None, :]).any(axis=1)
+        if order_col and batch.limits is not None:
+            blocked |= items[order_col].values[None, :] >= batch.limits[qi][:, None]
         D[blocked] = np.inf
         kk = min(k, D.shape[1])
         kth = np.partition(D, kk - 1, axis=1)[:, kk - 1]
@@ -94,7 +98,7 @@ def _score_batch(batch: QueryBatch, items: pd.DataFrame, vector_col: str, key_co
     return cand.groupby("_q", sort=False).head(k)
 
 
-def _query_batches(queries: DataFrame, id_col: str, vector_col: str, scope_col: str | None, probe_col: str | None) -> list[QueryBatch]:
+def _query_batches(queries: DataFrame, id_col: str, vector_col: str, scope_col: str | None, probe_col: str | None, limit_col: str | None = None) -> list[QueryBatch]:
     """Read the query vectors in batches of bounded size (one job per batch)."""
     sizes = queries.select(F.count(F.lit(1)).alias("n"), F.max(F.size(vector_col)).alias("dim")).collect()[0]
     n, dim = sizes["n"], sizes["dim"] or 0
@@ -102,7 +106,7 @@ def _query_batches(queries: DataFrame, id_col: str, vector_col: str, scope_col:
         return []
     per_query = max(dim, 1) * 8 + 64
     n_batches = max(1, math.ceil(n * per_query / MAX_QUERY_BATCH_BYTES))
-    cols = [id_col, vector_col] + ([scope_col] if scope_col else []) + ([probe_col] if probe_col else [])
+    cols = [id_col, vector_col] + ([scope_col] if scope_col else []) + ([probe_col] if probe_col else []) + ([limit_col] if limit_col else [])
     batches = []
     for b in range(n_batches):
         part = queries if n_batches == 1 else queries.where(F.pmod(F.xxhash64(F.col(id_col)), F.lit(n_batches)) == b)
@@ -115,6 +119,7 @@ def _query_batches(queries: DataFrame, id_col: str, vector_col: str, scope_col:
                 vectors=_stack(pdf[vector_col].values),
                 scopes=list(pdf[scope_col].values) if scope_col else None,
                 probes=_stack(pdf[probe_col].values).astype(np.int64) if probe_col else None,
+                limits=pdf[limit_col].values.astype(np.int64) if limit_col else None,
             )
         )
     return batches
@@ -134,6 +139,8 @@ def nearest(
     item_scope: str | None = None,
     query_probes: str | None = None,
     item_label: str | None = None,
+    query_limit: str | None = None,
+    item_order: str | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
     """The ``k`` items nearest each query, nearest first, ties by ``item_keys``.
@@ -142,12 +149,14 @@ def nearest(
     ``exclude_self`` an item whose key equals the query id is skipped; with
     ``query_scope``/``item_scope`` a query with a non-NULL scope only sees
     items of that scope; with ``query_probes``/``item_label`` a query only sees
-    items whose label is among its probes (approximate search). Queries and
-    items whose vector lengths differ are never compared.
+    items whose label is among its probes (approximate search); with
+    ``query_limit``/``item_order`` a query only sees items whose order is
+    below its limit. Queries and items whose vector lengths differ are never
+    compared: each vector length is searched separately.
     """
     spark = queries.sparkSession
     key_cols = list(item_keys)
-    item_cols = list(dict.fromkeys(key_cols + [item_vector] + list(payload) + ([item_scope] if item_scope else []) + ([item_label] if item_label else [])))
+    item_cols = list(dict.fromkeys(key_cols + [item_vector] + list(payload) + [c for c in (item_scope, item_label, item_order) if c]))
     items = items.select(*item_cols).where(F.col(item_vector).isNotNull())
     parallelism = partitions or spark.sparkContext.defaultParallelism
     if items.rdd.getNumPartitions() < parallelism:
@@ -158,14 +167,23 @@ def nearest(
     out_schema = T.StructType(out_fields)
     out_cols = [f.name for f in out_fields]
     results = []
-    for batch in _query_batches(queries.where(F.col(query_vector).isNotNull()), query_id, query_vector, query_scope, query_probes):
+    queries = queries.where(F.col(query_vector).isNotNull())
+    lengths = [r[0] for r in queries.select(F.size(query_vector)).distinct().limit(1000).collect()]
+    batches = []
+    for length in lengths:
+        same_length = queries.where(F.size(query_vector) == length)
+        for batch in _query_batches(same_length, query_id, query_vector, query_scope, query_probes, query_limit):
+            batches.append((length, batch))
+    for length, batch in batches:
         shipped = spark.sparkContext.broadcast(batch)
+        length_items = items.where(F.size(item_vector) == length) if len(lengths) > 1 else items
 
         def kernel(frames, shipped=shipped):
             qb = shipped.value
             best = []
             for frame in frames:
-                scored = _score_batch(qb, frame, item_vector, key_cols, k, exclude_self, item_scope, item_label)
+                frame = frame[frame[item_vector].map(len) == qb.vectors.shape[1]] if len(frame) else frame
+                scored = _score_batch(qb, frame, item_vector, key_cols, k, exclude_self, item_scope, item_label, item_order)
                 if scored is None:
                     continue
                 for c in payload:
@@ -179,7 +197,7 @@ def nearest(
             merged[query_id] = qb.ids[merged["_q"].values]
             yield merged[out_cols]
 
-        results.append(items.mapInPandas(kernel, out_schema))
+        results.append(length_items.mapInPandas(kernel, out_schema))
     if not results:
         return spark.createDataFrame([], T.StructType(out_fields[:1] + [T.StructField("rank", T.IntegerType())] + out_fields[1:]))
     hits = results[0]
@@ -188,3 +206,84 @@ def nearest(
     order = Window.partitionBy(query_id).orderBy(F.col("distance").asc(), *[F.col(c).asc() for c in key_cols])
     ranked = hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select(query_id, F.col("rank").cast("int").alias("rank"), *out_cols[1:])
+
+
+def approximate_nearest(
+    vectors: DataFrame,
+    k: int,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+    lists: int | None = None,
+    probes: int | None = None,
+    target_recall: float = 0.95,
+    calibration_queries: int = 256,
+    seed: int = 42,
+) -> DataFrame:
+    """Approximate k nearest other vectors with an inverted-file layout.
+
+    MLlib k-means splits the vectors into ``lists`` groups (default about the
+    square root of their number) and the vectors are partitioned by group;
+    each query is scored only against the vectors of its ``probes`` nearest
+    groups. Without a fixed ``probes``, the number is calibrated: on a sample
+    of about ``calibration_queries`` queries (chosen by a hash of the id) the
+    exact answer is computed and probes widen until the sample's recall
+    reaches ``target_recall``. Returned distances are exact; only the
+    candidate set is approximate.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    spark = vectors.sparkSession
+    usable = vectors.select(id_col, vector_col).where(F.col(vector_col).isNotNull())
+    lengths = [r[0] for r in usable.select(F.size(vector_col)).distinct().limit(1000).collect()]
+    parts = []
+    for length in lengths:
+        same = usable.where(F.size(vector_col) == length).withColumn("_features", array_to_vector(F.col(vector_col))).persist()
+        n = same.count()
+        n_lists = max(1, min(n, lists or int(round(math.sqrt(n)))))
+        model = KMeans(k=n_lists, seed=seed, featuresCol="_features", predictionCol="_list", maxIter=10).fit(same)
+        centers = np.array([c for c in model.clusterCenters()], dtype=np.float64)
+        assigned = model.transform(same).select(id_col, vector_col, F.col("_list").cast("long").alias("_list"))
+        shipped = spark.sparkContext.broadcast(centers)
+
+        def ranked_lists(frames, shipped=shipped):
+            c = shipped.value
+            for frame in frames:
+                q = _stack(frame[vector_col].values)
+                d = (q * q).sum(1)[:, None] + (c * c).sum(1)[None, :] - 2.0 * q @ c.T
+                order = np.argsort(d, axis=1, kind="stable")
+                yield pd.DataFrame({"query_id": frame[id_col].values, "vector": list(frame[vector_col].values), "lists": list(order.astype(np.int64))})
+
+        probe_schema = T.StructType(
+            [T.StructField("query_id", usable.schema[id_col].dataType), T.StructField("vector", usable.schema[vector_col].dataType), T.StructField("lists", T.ArrayType(T.LongType()))]
+        )
+        queries = assigned.select(id_col, vector_col).mapInPandas(ranked_lists, probe_schema)
+        items = assigned.repartition(max(spark.sparkContext.defaultParallelism, 1), "_list").sortWithinPartitions("_list")
+
+        def search(qs: DataFrame, n_probes: int) -> DataFrame:
+            probed = qs.withColumn("probes", F.slice("lists", 1, n_probes))
+            return nearest(
+                probed, items, k, query_id="query_id", query_vector="vector", item_keys=(id_col,), item_vector=vector_col,
+                exclude_self=id_col, query_probes="probes", item_label="_list",
+            )
+
+        n_probes = probes
+        if n_probes is None:
+            every = max(1, n // calibration_queries)
+            sample = queries.where(F.pmod(F.xxhash64(F.col("query_id")), F.lit(every)) == 0).persist()
+            exact = {(r[0], r[1]) for r in nearest(sample, assigned, k, query_id="query_id", query_vector="vector", item_keys=(id_col,), item_vector=vector_col, exclude_self=id_col).select("query_id", id_col).collect()}
+            n_probes = n_lists
+            for candidate in sorted({max(1, int(math.ceil(n_lists * f))) for f in (0.25, 0.4, 0.55, 0.7, 0.85, 1.0)}):
+                found = {(r[0], r[1]) for r in search(sample, candidate).select("query_id", id_col).collect()}
+                if not exact or len(found & exact) / len(exact) >= target_recall:
+                    n_probes = candidate
+                    break
+            sample.unpersist()
+        parts.append(search(queries, min(n_probes, n_lists)))
+    if not parts:
+        key_type = usable.schema[id_col].dataType.simpleString()
+        return spark.createDataFrame([], f"query_id {key_type}, rank int, {id_col} {key_type}, distance double")
+    out = parts[0]
+    for more in parts[1:]:
+        out = out.unionByName(more)
+    return out

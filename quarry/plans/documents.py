@@ -129,3 +129,34 @@ def knn_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 def conversation_context(spark: SparkSession, data_dir: str, base: str = "") -> DataFrame:
     return ops.conversation_context(read_table(spark, data_dir, "sessions"), base)
+
+
+def approx_knn_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Approximate k nearest other vectors via k-means lists and probes; distances exact."""
+    from quarry.operators.search import approximate_nearest
+
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return approximate_nearest(vectors, k).select("query_id", "rank", "vec_id", "distance")
+
+
+def session_grounded_retrieval(spark: SparkSession, data_dir: str, k: int = 5, base: str = "") -> DataFrame:
+    """For each logged user question, the ``k`` chunks nearest it in the context
+    its session had built before that turn."""
+    return ops.session_grounded_hits(read_table(spark, data_dir, "sessions"), k, base)
+
+
+def profile_question_retrieval(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The open-question branch: the applicants profile rendered as text is
+    chunked and embedded, and each question gets its ``k`` nearest profile
+    chunks joined by commas as context."""
+    from quarry.operators import profile as profiling
+
+    applicants = read_table(spark, data_dir, "applicants")
+    profile = profiling.column_profile(applicants)
+    lines = profiling.profile_text(applicants, profile, profiling.categorical_values(applicants, profile))
+    document = lines.join(profile.select("column_name", "position"), "column_name").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("position", "line"))), lambda e: e["line"]), "\n").alias("text")
+    ).select(F.lit("applicants profile").alias("path"), "text")
+    index = ops.index_rows(document)
+    hits = ops.retrieve(index, _questions(spark, data_dir).drop("about_path"), k, scope_col=None)
+    return ops.assemble_context(hits)

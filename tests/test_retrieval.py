@@ -172,3 +172,49 @@ def test_conversation_context_orders_turns_and_drops_repeats(spark):
     df = spark.createDataFrame(rows, "session_id long, turn int, role string, text string")
     got = {r["session_id"]: (r["context"], r["n_turns"]) for r in ops.conversation_context(df).collect()}
     assert got == {1: ("ABCD", 2), 2: ("", 1)}
+
+
+def test_session_grounded_retrieval_matches_brute_force(spark, sf_small):
+    rows = spark.read.parquet(f"{sf_small}/sessions.parquet").dropDuplicates(["session_id", "turn", "role"]).collect()
+    got = {}
+    for r in jobs.session_grounded_retrieval(spark, sf_small).collect():
+        got.setdefault((r["session_id"], r["turn"]), []).append((r["rank"], r["chunk_id"], r["chunk"], r["distance"]))
+    sessions = {}
+    for r in rows:
+        sessions.setdefault(r["session_id"], []).append(r)
+    want = {}
+    for sid, items in sessions.items():
+        parts = sorted((r["turn"], 0 if r["role"] == "agent" else 1, r["text"]) for r in items if r["role"] in ("agent", "assistant"))
+        for u in (r for r in items if r["role"] == "user"):
+            doc = "".join(t for turn, _, t in parts if turn < u["turn"])
+            if not doc:
+                continue
+            chunks = [doc[i:i + 1000] for i in range(0, len(doc), 1000)]
+            q = embed_one(u["question"] if "question" in u else u["text"]).astype(np.float64)
+            scored = sorted((float(np.sum((embed_one(c).astype(np.float64) - q) ** 2)), i, c) for i, c in enumerate(chunks))[:5]
+            want[(sid, u["turn"])] = [(rank, i, c) for rank, (_, i, c) in enumerate(scored, 1)]
+    assert got.keys() == want.keys()
+    for key, expected in want.items():
+        assert [(a, b, c) for a, b, c, _ in sorted(got[key])] == expected
+
+
+def test_approximate_knn_reaches_its_recall(spark, sf_mid):
+    exact = {(r["query_id"], r["vec_id"]) for r in jobs.knn_search(spark, sf_mid).collect()}
+    rows = jobs.approx_knn_search(spark, sf_mid).collect()
+    approx = {(r["query_id"], r["vec_id"]) for r in rows}
+    assert len(approx & exact) / len(exact) >= 0.9
+    by_query = {}
+    for r in rows:
+        by_query.setdefault(r["query_id"], []).append((r["rank"], r["distance"], r["vec_id"]))
+    for qid, hits in by_query.items():
+        hits.sort()
+        assert [h[0] for h in hits] == list(range(1, len(hits) + 1))
+        assert all(h[2] != qid for h in hits)
+        assert all(a[1] <= b[1] for a, b in zip(hits, hits[1:]))
+
+
+def test_profile_question_context(spark, sf_small):
+    out = jobs.profile_question_retrieval(spark, sf_small)
+    asked = spark.read.parquet(f"{sf_small}/questions.parquet").where("question IS NOT NULL").count()
+    assert out.count() == asked
+    assert out.where("n_chunks < 1 OR n_chunks > 5").count() == 0
