@@ -124,7 +124,9 @@ def parse_date(text: Column) -> Column:
     normalized text is bound once (a one-element ``transform``) so the layouts
     share it instead of repeating its expression.
     """
-    return F.get(F.transform(F.array(_normalized(text)), _read_normalized), 0)
+    readable = F.get(F.transform(F.array(_normalized(text)), _read_normalized), 0)
+    # every reading needs a digit, so most text skips the parser entirely
+    return F.when(text.rlike("[0-9]"), readable)
 
 
 def standardize_date(text: Column) -> Column:

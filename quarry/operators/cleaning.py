@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -301,34 +301,28 @@ def clean_table(
     format_rules: DataFrame | list,
     variant_rules: DataFrame | list,
     guards_over: DataFrame | None = None,
-) -> tuple[DataFrame, list[Observation], list[tuple[str, str]]]:
+) -> tuple[DataFrame, DataFrame, CleanReport]:
     """Dedupe, standardize by format rules (guarded), then canonicalize variants.
 
-    Returns the cleaned DataFrame and the observations that fill in the row
-    counts while it is written. Guards are decided over the raw rows (or
-    ``guards_over``): dropping exact copies never changes whether some value
-    matches, so the guard pass reads only the rule columns.
+    Returns the cleaned DataFrame, the persisted deduplicated rows it is built
+    from (unpersist them once the result is written) and a report of rows
+    removed as duplicates and date values that standardizing turned NULL.
+    Guards are decided over the raw rows (or ``guards_over``): dropping exact
+    copies never changes whether some value matches, so the guard pass reads
+    only the rule columns.
     """
     pairs = applicable_format_rules(df, format_rules)
     guards = evaluate_guards(guards_over if guards_over is not None else df, pairs)
     active = [p for p in pairs if guards[p]]
-    seen_in, seen_out = Observation("rows_in"), Observation("rows_out")
-    observed = df.observe(seen_in, F.count(F.lit(1)).alias("rows"))
-    deduped = drop_duplicates(observed)
+    rows_in = df.count()
+    deduped = drop_duplicates(df).persist()
     nulled = [
-        F.count_if(quoted(c).isNotNull() & formats.standardize_date(quoted(c).cast("string")).isNull()).alias(f"nulled_{c}")
+        F.count_if(quoted(c).isNotNull() & formats.standardize_date(quoted(c).cast("string")).isNull()).alias(c)
         for c, f in active
         if f == formats.DATE_FORMAT
     ]
-    deduped = deduped.observe(seen_out, F.count(F.lit(1)).alias("rows"), *nulled)
+    summary = deduped.agg(F.count(F.lit(1)).alias("__rows"), *nulled).collect()[0].asDict()
+    rows_out = summary.pop("__rows")
+    report = CleanReport(rows_in, rows_out, rows_in - rows_out, [list(p) for p in active], summary)
     cleaned = canonicalize(standardize_with(deduped, active), variant_rules)
-    return cleaned, [seen_in, seen_out], active
-
-
-def clean_report(observations: list[Observation], active: list[tuple[str, str]]) -> CleanReport:
-    """Read the counts gathered while the cleaned table was written."""
-    seen_in, seen_out = observations
-    rows_in = seen_in.get["rows"]
-    out = seen_out.get
-    nulled = {k[len("nulled_"):]: v for k, v in out.items() if k.startswith("nulled_")}
-    return CleanReport(rows_in, out["rows"], rows_in - out["rows"], [list(p) for p in active], nulled)
+    return cleaned, deduped, report

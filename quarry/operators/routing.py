@@ -1,15 +1,16 @@
 """Question routing: learn which analysis a question needs from labelled turns.
 
-A bag of words and word pairs, hashed and IDF-weighted, feeds a multinomial
-logistic regression. Training and scoring are ordinary distributed MLlib
+A bag of words and word pairs, hashed into a fixed-width vector, feeds a
+multinomial naive Bayes model, whose training is one aggregation pass over
+the labelled rows. Training and scoring are ordinary distributed MLlib
 stages; the fitted pipeline can be saved and reused on later batches.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,9 +36,8 @@ def router_pipeline(text_col: str = "text", label_col: str = "route", features:
             RegexTokenizer(inputCol=text_col, outputCol="words", pattern=TOKEN_PATTERN, gaps=False, toLowercase=True),
             NGram(n=2, inputCol="words", outputCol="pairs"),
             SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
-            HashingTF(inputCol="terms", outputCol="tf", numFeatures=features, binary=True),
-            IDF(inputCol="tf", outputCol="features"),
-            LogisticRegression(family="multinomial", regParam=1e-3, elasticNetParam=0.0, maxIter=100),
+            HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True),
+            NaiveBayes(modelType="multinomial", smoothing=1.0),
         ]
     )
 

@@ -78,13 +78,13 @@ def clean_applicants(spark: SparkSession, data_dir: str, output: str | None = No
     records rows removed as duplicates and date values that became NULL.
     """
     output = output or work_path(spark, data_dir, "clean_applicants")
-    cleaned, observations, active = ops.clean_table(
+    cleaned, deduped, report = ops.clean_table(
         _applicants(spark, data_dir),
         read_table(spark, data_dir, "format_rules"),
         read_table(spark, data_dir, "variant_rules"),
     )
     cleaned.write.mode("overwrite").parquet(output)
-    report = ops.clean_report(observations, active)
+    deduped.unpersist()
     log.info("clean_applicants: %s", report)
     spark.createDataFrame(
         [(report.rows_in, report.rows_out, report.duplicates_removed, json.dumps(report.active_formats), json.dumps(report.date_values_nulled))],

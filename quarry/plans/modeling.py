@@ -56,8 +56,8 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion matrix cells with the overall accuracy on every row."""
     scored = classify_applicants(spark, data_dir).persist()
     cells = ops.confusion_matrix(scored, "approved", "predicted", [0, 1])
-    overall = ops.accuracy(scored, "approved", "predicted").select("accuracy")
-    return cells.join(F.broadcast(overall), how="cross").select("true_label", "predicted_label", "n", "accuracy")
+    overall = ops.accuracy(scored, "approved", "predicted").select("accuracy").scalar()
+    return cells.select("true_label", "predicted_label", "n", overall.alias("accuracy"))
 
 
 def regression_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +79,8 @@ def regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("split") == "train").cast("bigint").alias("n_train"),
         F.count_if(F.col("split") == "test").cast("bigint").alias("n_test"),
     )
-    error = ops.mean_squared_error(scored, "actual", "predicted").select("mse")
-    return sizes.join(error, how="cross")
+    error = ops.mean_squared_error(scored, "actual", "predicted").select("mse").scalar()
+    return sizes.select("n_train", "n_test", error.alias("mse"))
 
 
 def cluster_applicants(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -124,10 +124,9 @@ def route_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     test = labelled.where(is_test(F.col("session_id")))
     routed = routing.route(model, test.select("row_key", "text"), "text", "row_key")
     joined = test.join(routed, "row_key")
-    majority = test.groupBy("route").count().agg(F.max("count").alias("m"))
-    return joined.agg(F.avg((F.col("route") == F.col("analysis_type")).cast("double")).alias("accuracy"), F.count(F.lit(1)).alias("n")).join(
-        majority, how="cross"
-    ).select("accuracy", "n", (F.col("m") / F.col("n")).alias("majority_share"))
+    majority = test.groupBy("route").count().agg(F.max("count")).scalar()
+    scored = joined.agg(F.avg((F.col("route") == F.col("analysis_type")).cast("double")).alias("accuracy"), F.count(F.lit(1)).alias("n"))
+    return scored.select("accuracy", "n", (majority / F.col("n")).alias("majority_share"))
 
 
 # Reference SQL (DuckDB) for the seeded split.

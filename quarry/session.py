@@ -15,10 +15,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(app_name: str = "quarry", cores: str = "*", checkpoint_dir: str | None = None) -> SparkSession:
+def local_session(
+    app_name: str = "quarry", cores: str = "*", checkpoint_dir: str | None = None, own_checkpoint_dir: bool = False
+) -> SparkSession:
     """A local session with adaptive execution, UTC time and no web UI.
 
-    ``checkpoint_dir`` is only applied when the session has none yet.
+    ``checkpoint_dir`` is only applied when the configuration names none,
+    unless ``own_checkpoint_dir`` is set (isolated test or timing runs that
+    must not see tables left by earlier runs).
     """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -32,6 +36,8 @@ def local_session(app_name: str = "quarry", cores: str = "*", checkpoint_dir: st
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if checkpoint_dir and own_checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir and not shared_dir(spark, required=False):
@@ -64,7 +70,9 @@ def work_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     different inputs never share tables, while reruns over the same input
     find what earlier runs wrote (which incremental jobs rely on).
     """
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    from quarry import __version__
+
+    digest = hashlib.sha1(f"{os.path.abspath(data_dir)}|{__version__}".encode("utf-8")).hexdigest()[:12]
     base = shared_dir(spark).rstrip("/")
     return "/".join([base, "quarry", digest, *parts])
 

@@ -9,7 +9,7 @@ from quarry.session import local_session
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="quarry-tests-")
-    session = local_session("quarry-tests", cores="4", checkpoint_dir=os.path.join(scratch, "checkpoints"))
+    session = local_session("quarry-tests", cores="4", checkpoint_dir=os.path.join(scratch, "checkpoints"), own_checkpoint_dir=True)
     yield session
 
 
