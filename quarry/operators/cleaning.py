@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from quarry.functions import formats
 from quarry.functions.columns import FRACTIONAL_TYPES, NUMERIC_TYPES, quoted
+from quarry.operators.layout import spread
 
 # Rule tables are specifications; more rows than this means a wrong input.
 MAX_RULES = 100_000
@@ -102,7 +103,7 @@ def format_guards(df: DataFrame, rules: DataFrame | list) -> DataFrame:
     schema = "column_name string, format_name string, guard boolean"
     if not pairs:
         return df.sparkSession.createDataFrame([], schema)
-    one_row = df.agg(*guard_columns(pairs))
+    one_row = spread(df.select(*[quoted(c) for c in dict.fromkeys(c for c, _ in pairs)])).agg(*guard_columns(pairs))
     entries = [
         F.struct(F.lit(c).alias("column_name"), F.lit(f).alias("format_name"), F.col(f"g{i}").alias("guard"))
         for i, (c, f) in enumerate(pairs)
@@ -114,7 +115,7 @@ def evaluate_guards(df: DataFrame, pairs: list[tuple[str, str]]) -> dict[tuple[s
     """Guards as Python booleans (one aggregate job, one small row back)."""
     if not pairs:
         return {}
-    row = df.agg(*guard_columns(pairs)).collect()[0]
+    row = spread(df.select(*[quoted(c) for c in dict.fromkeys(c for c, _ in pairs)])).agg(*guard_columns(pairs)).collect()[0]
     return {pair: bool(row[f"g{i}"]) for i, pair in enumerate(pairs)}
 
 
@@ -228,7 +229,7 @@ def suggest_standards(df: DataFrame, min_share: float = 0.5) -> DataFrame:
                     F.lit(j).alias("preference"),
                 )
             )
-    long = df.agg(*shares).select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    long = spread(df.select(*[quoted(c) for c in strings])).agg(*shares).select(F.explode(F.array(*entries)).alias("e")).select("e.*")
     best = long.where(F.col("share").isNotNull()).groupBy("column_name").agg(
         F.max_by(F.struct("format_name", "share"), F.struct(F.col("share"), -F.col("preference"))).alias("b")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import EMBED_DIM, SENTENCE_BREAK, distinct_tokens, lexical_embedding, sentences
+from quarry.operators.layout import spread
 from quarry.operators.search import nearest
 from quarry.session import path_exists
 
@@ -36,14 +37,6 @@ def embed(df: DataFrame, text_col: str, out_col: str = "embedding", dim: int = E
     return df.withColumn(out_col, lexical_embedding(F.col(text_col), dim))
 
 
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Round-robin rows over at least ``partitions`` tasks before per-row heavy work,
-    when the input arrives in fewer (one large file, one row group)."""
-    spark = df.sparkSession
-    target = partitions or spark.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def index_rows(texts: DataFrame, dim: int = EMBED_DIM) -> DataFrame:
     """``(path, chunk_id, chunk, embedding)`` for extracted texts ``(path, text)``."""
     chunks = chunk_text(spread(texts.where(F.col("text").isNotNull())), ["path"])

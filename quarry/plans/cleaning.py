@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.functions import formats
 from quarry.operators import cleaning as ops
+from quarry.operators.layout import spread
 from quarry.session import path_exists, work_path
 from quarry.sources.tables import read_table
 
@@ -48,7 +49,7 @@ def format_guards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.standardize_columns(_applicants(spark, data_dir), read_table(spark, data_dir, "format_rules"))
+    return ops.standardize_columns(spread(_applicants(spark, data_dir)), read_table(spark, data_dir, "format_rules"))
 
 
 def canonicalize_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ def suggest_and_apply_standards(spark: SparkSession, data_dir: str, min_share: f
     """Standardize with the format rules the data itself suggests; guards still apply."""
     df = _applicants(spark, data_dir)
     suggested = ops.suggest_standards(df, min_share).select("column_name", "format_name")
-    return ops.standardize_columns(df, suggested)
+    return ops.standardize_columns(spread(df), suggested)
 
 
 def clean_applicants(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import retrieval as ops
+from quarry.operators.layout import spread
 from quarry.operators.search import nearest
 from quarry.session import path_exists, work_path
 from quarry.sources.documents import extract_text
@@ -29,7 +30,7 @@ def extract_document_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chunk_text(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = extract_text(_files(spark, data_dir))
-    return ops.chunk_text(ops.spread(texts.where(F.col("text").isNotNull())), ["path"])
+    return ops.chunk_text(spread(texts.where(F.col("text").isNotNull())), ["path"])
 
 
 def embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,8 +153,9 @@ def profile_question_retrieval(spark: SparkSession, data_dir: str, k: int = 5) -
     from quarry.operators import profile as profiling
 
     applicants = read_table(spark, data_dir, "applicants")
-    profile = profiling.column_profile(applicants)
-    lines = profiling.profile_text(applicants, profile, profiling.categorical_values(applicants, profile))
+    values = profiling.value_table(applicants)
+    profile = profiling.column_profile(applicants, values)
+    lines = profiling.profile_text(applicants, profile, profiling.categorical_values(applicants, profile, values=values))
     document = lines.join(profile.select("column_name", "position"), "column_name").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("position", "line"))), lambda e: e["line"]), "\n").alias("text")
     ).select(F.lit("applicants profile").alias("path"), "text")

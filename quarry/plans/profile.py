@@ -33,13 +33,15 @@ def clean_then_profile(spark: SparkSession, data_dir: str, output: str | None =
 
 def categorical_values(spark: SparkSession, data_dir: str, cap: int = 20) -> DataFrame:
     df = _applicants(spark, data_dir)
-    return ops.categorical_values(df, ops.column_profile(df), cap)
+    values = ops.value_table(df)
+    return ops.categorical_values(df, ops.column_profile(df, values), cap, values)
 
 
 def profile_context_text(spark: SparkSession, data_dir: str) -> DataFrame:
     df = _applicants(spark, data_dir)
-    profile = ops.column_profile(df)
-    return ops.profile_text(df, profile, ops.categorical_values(df, profile))
+    values = ops.value_table(df)
+    profile = ops.column_profile(df, values)
+    return ops.profile_text(df, profile, ops.categorical_values(df, profile, values=values))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, output: str) -> DataFram
     if path_exists(spark, log_path):
         lines = lines.join(spark.read.parquet(log_path).select("file_name"), "file_name", "left_anti")
     lines = lines.persist()
-    good, bad = parse_uploads(lines)
+    good, bad, parsed = parse_uploads(lines)
     if path_exists(spark, typed_path):
         good = good.join(spark.read.parquet(typed_path).select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
     if path_exists(spark, bad_path):
@@ -32,6 +32,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, output: str) -> DataFram
     lines.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"), F.count(F.lit(1)).alias("n_lines")).write.mode(
         "append"
     ).parquet(log_path)
+    parsed.unpersist()
     lines.unpersist()
     return spark.read.parquet(typed_path).select(*TYPED_COLUMNS)
 

@@ -95,14 +95,17 @@ def parse_records(records: DataFrame) -> DataFrame:
     return parsed.withColumns(typed).withColumn("reason", reason)
 
 
-def parse_uploads(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed rows, quarantined records) from upload lines.
-
-    Typed rows carry the 23 applicant fields plus ``file_name`` and the
-    ``line_no`` of the record's first line; quarantined records keep
-    ``(file_name, line_no, record, reason)``.
+def parse_uploads(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(typed rows, quarantined records, parsed records) from upload lines.
+
+    The parsed records are persisted: both outputs filter them on ``reason``,
+    and a filter would otherwise be pushed below the parse and repeat the
+    field split once per field it mentions. Unpersist the third value once
+    both outputs are written. Typed rows carry the 23 applicant fields plus
+    ``file_name`` and the ``line_no`` of the record's first line; quarantined
+    records keep ``(file_name, line_no, record, reason)``.
     """
-    parsed = parse_records(assemble_records(lines))
+    parsed = parse_records(assemble_records(lines)).select(*TYPED_COLUMNS, "record", "reason").persist()
     good = parsed.where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
     bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "record", "reason")
-    return good, bad
+    return good, bad, parsed

@@ -30,7 +30,7 @@ def test_parses_quotes_nulls_crlf_and_quarantines_bad_records(spark):
         ("f2", 2, _row(1)),
     ]
     df = spark.createDataFrame([(f, n, l, T0) for f, n, l in lines], "file_name string, line_no bigint, line string, arrived_at timestamp_ntz")
-    good, bad = parse_uploads(df)
+    good, bad, _ = parse_uploads(df)
     typed = {(r["file_name"], r["line_no"]): r for r in good.collect()}
     assert sorted(typed) == [("f1", 2), ("f1", 3), ("f1", 6), ("f1", 8), ("f2", 2)]
     assert typed[("f1", 2)]["occupation"] == "Kim, Lee" and typed[("f1", 2)]["income"] == 1000.5
