@@ -92,3 +92,42 @@ def test_ingest_matches_brute_force_and_reruns_add_nothing(spark, sf_mid, tmp_pa
     for key in want:
         assert got[key] == want[key], key
     assert ingest_lines(spark, raw, out).count() == len(got)
+
+
+def test_csv_round_trip_matches_parquet_source(spark, sf_small, tmp_path):
+    from pyspark.sql import functions as F
+
+    from quarry.sources.csv import MISSING_TOKENS, read_csv
+
+    source = spark.read.parquet(f"{sf_small}/applicants.parquet")
+    out = str(tmp_path / "applicants_csv")
+    writer = source.write.option("header", True).option("escape", '"').option("nullValue", "NA")
+    writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(out)
+    # notes hold line breaks inside quoted fields
+    back = read_csv(spark, out, schema=source.schema, multi_line=True)
+    # NaN is written as "NaN" and, like the other missing spellings in the text, reads back as NULL
+    def expected_column(c, t):
+        if t == "double":
+            return F.when(~F.isnan(c), F.col(c)).alias(c)
+        if t == "string":
+            return F.when(~F.col(c).isin(MISSING_TOKENS), F.col(c)).alias(c)
+        return F.col(c)
+
+    expected = source.select(*[expected_column(c, t) for c, t in source.dtypes])
+    assert back.count() == expected.count()
+    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
+
+
+def test_csv_types_are_chosen_from_values(spark, tmp_path):
+    path = tmp_path / "t.csv"
+    path.write_text('a,b,c,d\n1,1.5,x,2020-01-02\nNA,2,"y, z",N/A\n3,null,,2021-03-04\n')
+    df = read_csv_local(spark, str(path))
+    assert dict(df.dtypes) == {"a": "bigint", "b": "double", "c": "string", "d": "string"}
+    assert [tuple(r) for r in df.collect()] == [(1, 1.5, "x", "2020-01-02"), (None, 2.0, "y, z", None), (3, None, None, "2021-03-04")]
+
+
+def read_csv_local(spark, path):
+    from quarry.sources.csv import read_csv
+
+    return read_csv(spark, path)
