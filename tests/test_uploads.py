@@ -131,3 +131,13 @@ def read_csv_local(spark, path):
     from quarry.sources.csv import read_csv
 
     return read_csv(spark, path)
+
+
+def test_record_assembly_is_the_same_with_tiny_blocks(spark, sf_mid):
+    from quarry.sources.uploads import assemble_records
+
+    raw = spark.read.parquet(f"{sf_mid}/application_files.parquet")
+    whole = assemble_records(raw)
+    blocked = assemble_records(raw, block_lines=3)
+    assert whole.count() == blocked.count()
+    assert whole.exceptAll(blocked).count() == 0
