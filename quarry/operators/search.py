@@ -167,13 +167,15 @@ def nearest(
     out_schema = T.StructType(out_fields)
     out_cols = [f.name for f in out_fields]
     results = []
-    queries = queries.where(F.col(query_vector).isNotNull())
+    # the query vectors are read several times below (lengths, sizes, batches): compute them once
+    queries = queries.where(F.col(query_vector).isNotNull()).persist()
     lengths = [r[0] for r in queries.select(F.size(query_vector)).distinct().limit(1000).collect()]
     batches = []
     for length in lengths:
         same_length = queries.where(F.size(query_vector) == length)
         for batch in _query_batches(same_length, query_id, query_vector, query_scope, query_probes, query_limit):
             batches.append((length, batch))
+    queries.unpersist()
     for length, batch in batches:
         shipped = spark.sparkContext.broadcast(batch)
         length_items = items.where(F.size(item_vector) == length) if len(lengths) > 1 else items
