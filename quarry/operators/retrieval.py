@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import EMBED_DIM, SENTENCE_BREAK, distinct_tokens, lexical_embedding, sentences
-from quarry.operators.layout import spread
+from quarry.operators.layout import running_before, spread
 from quarry.operators.search import nearest
 from quarry.session import path_exists
 
@@ -176,8 +176,10 @@ def session_grounded_hits(sessions: DataFrame, k: int = 5, base: str = "", size:
     role_order = F.when(F.col("role") == "user", -1).when(F.col("role") == "agent", 0).when(F.col("role") == "assistant", 1)
     ordered = logged.select("session_id", "turn", "role", "text", role_order.alias("r")).where(F.col("r").isNotNull())
     contributes = F.when(F.col("r") >= 0, F.length(F.coalesce("text", F.lit("")))).otherwise(0)
-    before = Window.partitionBy("session_id").orderBy("turn", "r").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = ordered.withColumn("L", F.coalesce(F.sum(contributes).over(before), F.lit(0)) + F.length(F.lit(base)))
+    block = F.floor(F.col("turn") / 1024)
+    prefix = running_before(ordered, "session_id", ["turn", "r"], block, contributes, "sum", "_before").withColumn(
+        "L", F.coalesce(F.col("_before"), F.lit(0)) + F.length(F.lit(base))
+    )
     users = prefix.where(F.col("role") == "user").select(
         "session_id", "turn", F.col("text").alias("question"), F.col("L").cast("long").alias("L")
     ).where(F.col("L") > 0)

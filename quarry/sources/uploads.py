@@ -10,9 +10,11 @@ marks its record instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.layout import running_before
+
 # The upload layout: header name and column name with its type, in file order.
 UPLOAD_FIELDS = [
     ("ID", "app_id", "bigint"), ("GENDER", "gender", "string"), ("OWNS_CAR", "owns_car", "string"),
@@ -43,30 +45,6 @@ def _quote_count(text: Column) -> Column:
 BLOCK_LINES = 4096
 
 
-def _running_within_files(df: DataFrame, value: Column, combine: str, name: str, block_lines: int) -> DataFrame:
-    """Add ``name``: the running ``sum`` or ``max`` of ``value`` over the earlier
-    lines of the same file (NULL for a file's first line).
-
-    Computed in two levels so no task holds a whole file: totals per block of
-    ``block_lines`` lines, a running total over the earlier blocks of the file
-    (one row per block), and a running total inside each block.
-    """
-    agg = {"sum": F.sum, "max": F.max}[combine]
-    blocked = df.withColumn("_block", F.floor(F.col("line_no") / block_lines)).withColumn("_v", value)
-    per_block = blocked.groupBy("file_name", "_block").agg(agg("_v").alias("_block_total"))
-    earlier_blocks = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_block.select("file_name", "_block", agg("_block_total").over(earlier_blocks).alias("_before_block"))
-    earlier_lines = Window.partitionBy("file_name", "_block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    within = blocked.withColumn("_in_block", agg("_v").over(earlier_lines)).join(offsets, ["file_name", "_block"])
-    if combine == "sum":
-        combined = F.when(F.col("_before_block").isNull() & F.col("_in_block").isNull(), F.lit(None)).otherwise(
-            F.coalesce(F.col("_before_block"), F.lit(0)) + F.coalesce(F.col("_in_block"), F.lit(0))
-        )
-    else:
-        combined = F.greatest(F.col("_before_block"), F.col("_in_block"))
-    return within.withColumn(name, combined).drop("_block", "_v", "_block_total", "_before_block", "_in_block")
-
-
 def assemble_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """``(file_name, line_no, record, n_lines, closed)``: physical lines joined into records.
 
@@ -76,10 +54,11 @@ def assemble_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFr
     """
     cleaned = lines.select("file_name", "line_no", F.regexp_replace("line", "\\r\\z", "").alias("line"))
     kept = cleaned.where((F.col("line") != "") & (F.col("line") != HEADER))
-    quotes = _running_within_files(kept, _quote_count(F.col("line")), "sum", "_quotes_before", block_lines)
+    block = F.floor(F.col("line_no") / block_lines)
+    quotes = running_before(kept, "file_name", ["line_no"], block, _quote_count(F.col("line")), "sum", "_quotes_before")
     marked = quotes.withColumn("_starts", F.coalesce(F.col("_quotes_before"), F.lit(0)) % 2 == 0)
     start_line = F.when(F.col("_starts"), F.col("line_no"))
-    starts = _running_within_files(marked, start_line, "max", "_last_start", block_lines).withColumn(
+    starts = running_before(marked, "file_name", ["line_no"], block, start_line, "max", "_last_start").withColumn(
         "record_start", F.when(F.col("_starts"), F.col("line_no")).otherwise(F.col("_last_start"))
     )
     grouped = starts.groupBy("file_name", "record_start").agg(
