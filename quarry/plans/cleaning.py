@@ -94,6 +94,14 @@ def clean_applicants(spark: SparkSession, data_dir: str, output: str | None = No
     return spark.read.parquet(output)
 
 
+def clean_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: rows in and out of the cleaning job, duplicates removed, the
+    formats applied and the date values that became NULL (running the job)."""
+    output = work_path(spark, data_dir, "clean_applicants")
+    clean_applicants(spark, data_dir, output)
+    return spark.read.parquet(output + "_report")
+
+
 # Reference SQL (DuckDB) for the jobs above. The column list is the applicants
 # schema; fill values follow each column's type.
 APPLICANT_COLUMNS = [

@@ -77,10 +77,12 @@ def document_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_files(spark, _files(spark, data_dir), index_path, log_path)
 
 
-def failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(path, error)`` of files whose text could not be extracted."""
+def document_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(path, error)`` of library files whose text could not be extracted,
+    from the file log the index build keeps (building or updating it first)."""
+    document_index_build(spark, data_dir)
     _, log_path = index_paths(spark, data_dir)
-    return spark.read.parquet(log_path).where(F.col("error").isNotNull()).select("path", "error")
+    return spark.read.parquet(log_path).where(F.col("error").isNotNull()).select("path", "error").distinct()
 
 
 def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,6 +134,17 @@ def conversation_context(spark: SparkSession, data_dir: str, base: str = "") ->
     return ops.conversation_context(read_table(spark, data_dir, "sessions"), base)
 
 
+# Reference SQL (DuckDB): each session's agent then assistant texts in turn order.
+SESSION_CONTEXT_SQL = """
+WITH s AS (SELECT DISTINCT ON (session_id, turn, role) session_id, turn, role, text FROM sessions),
+p AS (SELECT session_id, turn, CASE role WHEN 'agent' THEN 0 WHEN 'assistant' THEN 1 END AS r, text FROM s)
+SELECT session_id,
+       coalesce(string_agg(text, '' ORDER BY turn, r) FILTER (WHERE r IS NOT NULL), '') AS context,
+       CAST(count(DISTINCT turn) AS INTEGER) AS n_turns
+FROM p GROUP BY session_id
+"""
+
+
 def approx_knn_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Approximate k nearest other vectors via k-means lists and probes; distances exact."""
     from quarry.operators.search import approximate_nearest

@@ -109,9 +109,11 @@ def route_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out check of the router: accuracy on test sessions' user turns
-    beside the share of the most frequent label there."""
+    beside the share of the most frequent label there (training the router
+    on the other sessions first)."""
     from pyspark.ml import PipelineModel
 
+    route_questions(spark, data_dir)
     sessions = read_table(spark, data_dir, "sessions")
     labelled = (
         sessions.where((F.col("role") == "user") & F.col("analysis_type").isNotNull())

@@ -43,5 +43,9 @@ def ingest_application_uploads(spark: SparkSession, data_dir: str, output: str |
     return ingest_lines(spark, lines, output or work_path(spark, data_dir, "uploads"))
 
 
-def quarantined_uploads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    return spark.read.parquet(f"{output or work_path(spark, data_dir, 'uploads')}/quarantine")
+def upload_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """``(file_name, line_no, record, reason)`` of upload records set aside by the
+    ingest (running it first for files not loaded yet)."""
+    output = output or work_path(spark, data_dir, "uploads")
+    ingest_application_uploads(spark, data_dir, output)
+    return spark.read.parquet(f"{output}/quarantine").select("file_name", "line_no", "record", "reason")

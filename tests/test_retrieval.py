@@ -218,3 +218,9 @@ def test_profile_question_context(spark, sf_small):
     asked = spark.read.parquet(f"{sf_small}/questions.parquet").where("question IS NOT NULL").count()
     assert out.count() == asked
     assert out.where("n_chunks < 1 OR n_chunks > 5").count() == 0
+
+
+def test_conversation_context_matches_sql(spark, sf_mid):
+    from tests.oracle import assert_same, duck
+
+    assert_same(jobs.conversation_context(spark, sf_mid), duck(sf_mid), jobs.SESSION_CONTEXT_SQL)

@@ -102,3 +102,21 @@ def test_job_schema(spark, sf_small, job):
     df = job(spark, sf_small)
     got = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
     assert got == _names_and_types(EXPECTED[job])
+
+
+EXTRA = {
+    documents.document_failures: "path string, error string",
+    uploads.upload_quarantine: "file_name string, line_no bigint, record string, reason string",
+    modeling.route_accuracy: "accuracy double, n bigint, majority_share double",
+}
+
+
+@pytest.mark.parametrize("job", list(EXTRA), ids=lambda j: j.__name__)
+def test_extra_job_schema(spark, sf_small, job):
+    got = [(f.name, f.dataType.simpleString()) for f in job(spark, sf_small).schema.fields]
+    assert got == _names_and_types(EXTRA[job])
+
+
+def test_clean_report_counts(spark, sf_small):
+    row = cleaning.clean_report(spark, sf_small).collect()[0]
+    assert row["rows_in"] - row["rows_out"] == row["duplicates_removed"] >= 0
