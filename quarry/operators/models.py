@@ -12,12 +12,14 @@ from dataclasses import dataclass, field
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
 from quarry.functions.columns import missing, quoted
 from quarry.functions.split import split_label
 
@@ -49,11 +51,27 @@ class FitReport:
     details: dict = field(default_factory=dict)
 
 
+def feature_stages(df: DataFrame, features: list[str], out_col: str = "features") -> list:
+    """Stages turning ``features`` into one vector: numbers as they are,
+    strings indexed (unseen values get their own slot) and one-hot encoded."""
+    text = [f for f in features if isinstance(df.schema[f].dataType, T.StringType)]
+    stages = []
+    if text:
+        stages.append(StringIndexer(inputCols=text, outputCols=[f"{f}__index" for f in text], handleInvalid="keep"))
+        stages.append(OneHotEncoder(inputCols=[f"{f}__index" for f in text], outputCols=[f"{f}__onehot" for f in text], handleInvalid="keep"))
+    inputs = [f"{f}__onehot" if f in text else f for f in features]
+    stages.append(VectorAssembler(inputCols=inputs, outputCol=out_col))
+    return stages
+
+
+def _numeric_features(df: DataFrame, features: list[str]) -> dict:
+    return {f: quoted(f).cast("double") for f in features if not isinstance(df.schema[f].dataType, T.StringType)}
+
+
 def fit_logistic(train: DataFrame, features: list[str], label: str, n_train: int, max_iter: int = 100) -> PipelineModel:
     """Binary logistic regression on unscaled features with an L2 penalty of
     ``1 / (2 n_train) * |w|^2`` on the weights (not the intercept) added to the
     mean log-loss, the objective of a unit inverse-regularization strength."""
-    assembler = VectorAssembler(inputCols=features, outputCol="features")
     lr = LogisticRegression(
         featuresCol="features",
         labelCol=label,
@@ -65,7 +83,7 @@ def fit_logistic(train: DataFrame, features: list[str], label: str, n_train: int
         maxIter=max_iter,
         tol=1e-10,
     )
-    return Pipeline(stages=[assembler, lr]).fit(train)
+    return Pipeline(stages=[*feature_stages(train, features), lr]).fit(train)
 
 
 def classify(
@@ -75,28 +93,43 @@ def classify(
     key: str,
     keep: list[str],
     seed: int = 42,
+    family: str = "binomial",
 ) -> tuple[DataFrame, PipelineModel, FitReport]:
     """Fit on the training rows and score the test rows.
 
-    Returns ``keep`` columns of each complete test row with ``probability`` of
-    label 1 and ``predicted`` (1 when the probability exceeds 0.5), the fitted
-    pipeline and a report of dropped rows.
+    With ``family="binomial"`` the target holds 0/1 and each complete test row
+    gets ``probability`` of label 1 and ``predicted`` (1 when it exceeds 0.5).
+    With ``"multinomial"`` the target may hold any labels (text included):
+    ``predicted`` is the most probable label as text and ``probability`` its
+    probability. Returns the rows, the fitted pipeline and a report of
+    dropped rows.
     """
-    complete, seen = complete_rows(df, [target, *features])
-    labelled = (
-        with_split(complete, key, seed)
-        .withColumns({f: quoted(f).cast("double") for f in features})
-        .withColumn("_label", quoted(target).cast("double"))
-    )
-    train = labelled.where(F.col("split") == "train").select("_label", *[quoted(f) for f in features]).persist()
+    complete, stats = complete_rows(df, [target, *features])
+    labelled = with_split(complete, key, seed).withColumns(_numeric_features(complete, features))
+    if family == "binomial":
+        labelled = labelled.withColumn("_label", quoted(target).cast("double"))
+    else:
+        labelled = labelled.withColumn("_target_text", quoted(target).cast("string"))
+    label_col = "_label" if family == "binomial" else "_target_text"
+    train = labelled.where(F.col("split") == "train").select(label_col, *[quoted(f) for f in features]).persist()
     n_train = train.count()
-    stats = seen
-    model = fit_logistic(train, features, "_label", n_train)
+    if family == "binomial":
+        model = fit_logistic(train, features, "_label", n_train)
+    else:
+        indexer = StringIndexer(inputCol="_target_text", outputCol="_label")
+        lr = LogisticRegression(featuresCol="features", labelCol="_label", family="multinomial", regParam=1.0 / max(n_train, 1),
+                                elasticNetParam=0.0, standardization=False, maxIter=100, tol=1e-10)
+        model = Pipeline(stages=[indexer, *feature_stages(train, features), lr]).fit(train)
     train.unpersist()
     scored = model.transform(labelled.where(F.col("split") == "test"))
-    probability = F.get(vector_to_array("probability"), 1)
-    out = scored.select(*[quoted(c) for c in keep], probability.alias("probability"), F.when(probability > 0.5, 1).otherwise(0).alias("predicted"))
     report = FitReport(stats["rows_in"], stats["rows_in"] - stats["rows_kept"], n_train)
+    if family == "binomial":
+        probability = F.get(vector_to_array("probability"), 1)
+        out = scored.select(*[quoted(c) for c in keep], probability.alias("probability"), F.when(probability > 0.5, 1).otherwise(0).alias("predicted"))
+    else:
+        labels = model.stages[0].labels
+        named = IndexToString(inputCol="prediction", outputCol="_predicted", labels=labels).transform(scored)
+        out = named.select(*[quoted(c) for c in keep], F.array_max(vector_to_array("probability")).alias("probability"), F.col("_predicted").alias("predicted"))
     return out, model, report
 
 
@@ -143,13 +176,12 @@ def regress(
     complete labelled rows (with ``split``), the model and a report.
     """
     complete, seen = complete_rows(df, [target, *features])
-    labelled = with_split(complete, key, seed).withColumns({f: quoted(f).cast("double") for f in features}).withColumn(
+    labelled = with_split(complete, key, seed).withColumns(_numeric_features(complete, features)).withColumn(
         "actual", quoted(target).cast("double")
     )
     train = labelled.where(F.col("split") == "train")
-    assembler = VectorAssembler(inputCols=features, outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol="actual", solver="normal", regParam=0.0, fitIntercept=True, standardization=False)
-    model = Pipeline(stages=[assembler, lr]).fit(train)
+    model = Pipeline(stages=[*feature_stages(train, features), lr]).fit(train)
     stats = seen
     test = labelled.where(F.col("split") == "test")
     scored = model.transform(test).select(*[quoted(c) for c in keep], "actual", F.col("prediction").alias("predicted"))

@@ -103,3 +103,22 @@ def test_router_beats_majority_on_held_out_sessions(spark, sf_mid):
     assert {r[0] for r in routed.select("analysis_type").distinct().collect()} <= set(routing.ANALYSIS_TYPES) | {None}
     check = jobs.route_accuracy(spark, sf_mid).collect()[0]
     assert check["accuracy"] > check["majority_share"]
+
+
+def test_string_features_and_many_labels(spark):
+    rnd = random.Random(11)
+    rows = []
+    for i in range(900):
+        segment = ["north", "south", "east"][i % 3]
+        label = {"north": "low", "south": "mid", "east": "high"}[segment]
+        rows.append((i, segment, rnd.gauss(0, 1), label))
+    rows.append((5000, None, 1.0, "low"))  # incomplete: no segment
+    df = spark.createDataFrame(rows, "id long, segment string, noise double, label string")
+    scored, model, report = ops.classify(df, ["segment", "noise"], "label", "id", ["id", "label"], family="multinomial")
+    got = scored.collect()
+    assert report.rows_dropped == 1
+    assert all(r["predicted"] == r["label"] for r in got)
+    assert all(0.0 < r["probability"] <= 1.0 for r in got)
+    planted = spark.createDataFrame([(i, ["a", "b"][i % 2], float(i % 7), 10.0 * (i % 2) + 2.0 * (i % 7) + 1.0) for i in range(300)], "id long, g string, x double, y double")
+    scored, _, model, _ = ops.regress(planted, ["g", "x"], "y", "id", ["id"])
+    assert ops.mean_squared_error(scored, "actual", "predicted").collect()[0]["mse"] < 1e-12
