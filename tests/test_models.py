@@ -122,3 +122,49 @@ def test_string_features_and_many_labels(spark):
     planted = spark.createDataFrame([(i, ["a", "b"][i % 2], float(i % 7), 10.0 * (i % 2) + 2.0 * (i % 7) + 1.0) for i in range(300)], "id long, g string, x double, y double")
     scored, _, model, _ = ops.regress(planted, ["g", "x"], "y", "id", ["id"])
     assert ops.mean_squared_error(scored, "actual", "predicted").collect()[0]["mse"] < 1e-12
+
+
+def test_classifier_matches_newton_solution_of_the_objective(spark, sf_mid):
+    rows = jobs.classify_applicants(spark, sf_mid).collect()
+    df = spark.read.parquet(f"{sf_mid}/applicants.parquet")
+    feats = jobs.CLASSIFIER_FEATURES
+    complete = df.dropna(subset=["approved", *feats]).where(~F.isnan("income") & ~F.isnan("family_size"))
+    data = complete.select("app_id", "received_at", "approved", *[F.col(f).cast("double") for f in feats], split_label(F.col("app_id")).alias("split")).collect()
+    train = np.array([[r[f] for f in feats] for r in data if r["split"] == "train"])
+    y = np.array([r["approved"] for r in data if r["split"] == "train"], dtype=float)
+    n = len(y)
+    mu, sd = train.mean(0), train.std(0)
+    X = np.hstack([np.ones((n, 1)), (train - mu) / sd])
+    w = np.zeros(X.shape[1])
+    penalty = np.diag([0.0] + list((1.0 / n) / sd**2))  # (1/2n)|w|^2 on the unscaled weights
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-X @ w))
+        grad = X.T @ (p - y) / n + penalty @ w
+        hess = (X.T * (p * (1 - p))) @ X / n + penalty
+        w -= np.linalg.solve(hess, grad)
+    test = {(r["app_id"], r["received_at"]): r for r in data if r["split"] == "test"}
+    worst = 0.0
+    flips = 0
+    for r in rows:
+        x = np.array([1.0] + list((np.array([test[(r["app_id"], r["received_at"])][f] for f in feats]) - mu) / sd))
+        p = 1 / (1 + np.exp(-x @ w))
+        worst = max(worst, abs(r["probability"] - p) / p)
+        flips += int((p > 0.5) != (r["predicted"] == 1))
+    assert worst < 0.01
+    assert flips <= 0.005 * len(rows)
+
+
+def test_regression_report_matches_least_squares(spark, sf_mid):
+    feats = jobs.REGRESSION_FEATURES
+    df = spark.read.parquet(f"{sf_mid}/applicants.parquet")
+    complete = df.dropna(subset=["income", *feats]).where(~F.isnan("income") & ~F.isnan("family_size"))
+    data = complete.select("income", *[F.col(f).cast("double") for f in feats], split_label(F.col("app_id")).alias("split")).collect()
+    train = [r for r in data if r["split"] == "train"]
+    test = [r for r in data if r["split"] == "test"]
+    X = np.array([[1.0] + [r[f] for f in feats] for r in train])
+    beta, *_ = np.linalg.lstsq(X, np.array([r["income"] for r in train]), rcond=None)
+    Xt = np.array([[1.0] + [r[f] for f in feats] for r in test])
+    mse = float(np.mean((np.array([r["income"] for r in test]) - Xt @ beta) ** 2))
+    got = jobs.regression_report(spark, sf_mid).collect()[0]
+    assert (got["n_train"], got["n_test"]) == (len(train), len(test))
+    assert math.isclose(got["mse"], mse, rel_tol=1e-6)
