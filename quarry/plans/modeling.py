@@ -35,9 +35,30 @@ def _classify(spark: SparkSession, df: DataFrame, data_dir: str, model_name: str
     )
     model.write().overwrite().save(work_path(spark, data_dir, "models", model_name))
     log.info("%s: dropped %d incomplete rows of %d", model_name, report.rows_dropped, report.rows_in)
+    _write_report(spark, data_dir, model_name, {"rows_in": report.rows_in, "rows_dropped": report.rows_dropped, "n_train": report.n_train})
     return scored, report
 
 
+def _write_report(spark: SparkSession, data_dir: str, name: str, values: dict) -> None:
+    """Store a job's one-row report beside its model, replacing the previous one."""
+    row = spark.createDataFrame([tuple(values.values())], ", ".join(f"{k} {_ddl(v)}" for k, v in values.items()))
+    row.coalesce(1).write.mode("overwrite").parquet(work_path(spark, data_dir, "reports", name))
+
+
+def _ddl(value) -> str:
+    if isinstance(value, bool):
+        return "boolean"
+    if isinstance(value, int):
+        return "bigint"
+    if isinstance(value, float):
+        return "double"
+    return "string"
+
+
+def read_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(work_path(spark, data_dir, "reports", name))
+
+
 def classify_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approval probability and prediction for every complete test row; the
     fitted pipeline is saved for reuse and incomplete rows are reported."""
@@ -67,6 +88,7 @@ def regression_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     model.write().overwrite().save(work_path(spark, data_dir, "models", "income_regression"))
     log.info("income regression: dropped %d incomplete rows of %d", report.rows_dropped, report.rows_in)
+    _write_report(spark, data_dir, "income_regression", {"rows_in": report.rows_in, "rows_dropped": report.rows_dropped})
     return scored
 
 
@@ -87,6 +109,12 @@ def cluster_applicants(spark: SparkSession, data_dir: str, seed: int = 42) -> Da
     """Two k-means groups by income and age; centroids and cost are reported."""
     points, report = ops.two_means(_applicants(spark, data_dir), "income", "days_birth", ["app_id", "income", "days_birth"], seed)
     log.info("cluster_applicants: centroids %s, cost %s, sizes %s", report.centroids, report.cost, report.sizes)
+    (c0, c1), (n0, n1) = report.centroids, report.sizes
+    _write_report(
+        spark, data_dir, "applicant_clusters",
+        {"income_0": float(c0[0]), "days_birth_0": float(c0[1]), "size_0": int(n0),
+         "income_1": float(c1[0]), "days_birth_1": float(c1[1]), "size_1": int(n1), "cost": float(report.cost)},
+    )
     return points
 
 

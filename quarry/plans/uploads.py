@@ -39,7 +39,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, output: str) -> DataFram
 
 def ingest_application_uploads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Typed applicant records from every upload file; malformed records are quarantined."""
-    lines = read_table(spark, data_dir, "application_files").select(*[c.split()[0] for c in LINES_SCHEMA.split(", ")])
+    lines = read_table(spark, data_dir, "application_files", schema=LINES_SCHEMA)
     return ingest_lines(spark, lines, output or work_path(spark, data_dir, "uploads"))
 
 

@@ -168,3 +168,15 @@ def test_regression_report_matches_least_squares(spark, sf_mid):
     got = jobs.regression_report(spark, sf_mid).collect()[0]
     assert (got["n_train"], got["n_test"]) == (len(train), len(test))
     assert math.isclose(got["mse"], mse, rel_tol=1e-6)
+
+
+def test_jobs_store_their_reports(spark, sf_small):
+    jobs.classify_applicants(spark, sf_small)
+    jobs.regression_predictions(spark, sf_small)
+    points = jobs.cluster_applicants(spark, sf_small)
+    fit = jobs.read_report(spark, sf_small, "approval_classifier").collect()[0]
+    assert fit["rows_dropped"] >= 0 and fit["n_train"] > 0
+    assert jobs.read_report(spark, sf_small, "income_regression").collect()[0]["rows_in"] > 0
+    clusters = jobs.read_report(spark, sf_small, "applicant_clusters").collect()[0]
+    assert clusters["size_0"] + clusters["size_1"] == points.count()
+    assert clusters["income_0"] <= clusters["income_1"] and clusters["cost"] > 0
