@@ -239,4 +239,6 @@ def two_means(df: DataFrame, x: str, y: str, keep: list[str], seed: int = 42, ma
     labelled = points.withColumn("cluster", F.when(d0 <= d1, 0).otherwise(1)).withColumn("_cost", F.least(d0, d1))
     cost = labelled.agg(F.sum("_cost")).collect()[0][0]
     out = labelled.select(*[quoted(c) for c in keep], "cluster")
+    # the refinement loop is done; the labelling below is a cheap narrow pass over the input
+    points.unpersist()
     return out, ClusterReport([list(c) for c in centers], float(cost or 0.0), sizes, iterations)

@@ -282,6 +282,7 @@ def approximate_nearest(
                     break
             sample.unpersist()
         parts.append(search(queries, min(n_probes, n_lists)))
+        same.unpersist()
     if not parts:
         key_type = usable.schema[id_col].dataType.simpleString()
         return spark.createDataFrame([], f"query_id {key_type}, rank int, {id_col} {key_type}, distance double")

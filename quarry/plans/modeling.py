@@ -75,7 +75,7 @@ def clean_then_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion matrix cells with the overall accuracy on every row."""
-    scored = classify_applicants(spark, data_dir).persist()
+    scored = classify_applicants(spark, data_dir)
     cells = ops.confusion_matrix(scored, "approved", "predicted", [0, 1])
     overall = ops.accuracy(scored, "approved", "predicted").select("accuracy").scalar()
     return cells.select("true_label", "predicted_label", "n", overall.alias("accuracy"))
