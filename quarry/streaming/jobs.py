@@ -77,22 +77,43 @@ def start_dedupe(stream: DataFrame, output: str, checkpoint: str, event_time: st
 def start_session_context(stream: DataFrame, output: str, checkpoint: str, base: str = "", trigger: dict | None = None) -> StreamingQuery:
     """Keep each session's context current as log rows arrive out of order.
 
-    Each micro-batch stores its rows under its batch id, then rebuilds the
-    context of the sessions it touched from all their stored rows and stores
-    those contexts under the same batch id; a replayed batch overwrites its
-    own folders. :func:`read_session_context` keeps the latest context per session.
+    A stateful operator keyed by session keeps the session's logged texts by
+    (turn, role) in the state store (repeated rows overwrite themselves) and,
+    for every session a micro-batch touches, emits the rebuilt context: base,
+    then per turn in order the agent and the assistant text. Updates are
+    stored under their batch id, which a replayed batch overwrites;
+    :func:`read_session_context` keeps the latest context per session.
     """
-    rows_path, contexts_path = f"{output}/rows", f"{output}/contexts"
+    import json
+
+    import pandas as pd
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    order = {"agent": 0, "assistant": 1}
+
+    def update(key, frames, state):
+        parts = json.loads(state.get[0]) if state.exists else {}
+        for frame in frames:
+            for turn, role, text in zip(frame["turn"], frame["role"], frame["text"]):
+                parts[f"{int(turn)}|{role}"] = text
+        state.update((json.dumps(parts),))
+        logged = [(int(k.split("|", 1)[0]), k.split("|", 1)[1], v) for k, v in parts.items()]
+        texts = sorted((turn, order[role], text or "") for turn, role, text in logged if role in order)
+        context = base + "".join(text for _, _, text in texts)
+        yield pd.DataFrame({"session_id": [key[0]], "context": [context], "n_turns": [len({t for t, _, _ in logged})]})
+
+    contexts = stream.select("session_id", "turn", "role", "text").groupBy("session_id").applyInPandasWithState(
+        update,
+        "session_id long, context string, n_turns int",
+        "parts string",
+        "update",
+        GroupStateTimeout.NoTimeout,
+    )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{rows_path}/batch_id={batch_id}")
-        touched = batch.select("session_id").distinct()
-        rows = spark.read.parquet(rows_path).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        rebuilt = conversation_context(rows.join(touched, "session_id", "left_semi"), base)
-        rebuilt.write.mode("overwrite").parquet(f"{contexts_path}/batch_id={batch_id}")
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output}/contexts/batch_id={batch_id}")
 
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    writer = contexts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(store)
     return _start(writer, trigger)
 
 
