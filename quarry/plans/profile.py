@@ -82,3 +82,26 @@ def _profile_row_sql(position: int, name: str, kind: str) -> str:
 
 # Reference SQL (DuckDB): the applicants profile, one SELECT per column.
 APPLICANT_PROFILE_SQL = "\nUNION ALL\n".join(_profile_row_sql(i, n, k) for i, (n, k) in enumerate(APPLICANT_COLUMNS, 1))
+
+
+def _cell_sql(name: str, kind: str) -> str:
+    value = f"CASE WHEN isnan({name}) THEN NULL ELSE CAST({name} AS VARCHAR) END" if kind == "double" else f"CAST({name} AS VARCHAR)"
+    return f"SELECT '{name}' AS column_name, {value} AS value, '{kind}' AS kind FROM applicants"
+
+
+# Reference SQL (DuckDB): values of the categorical columns, most frequent first.
+CATEGORICAL_VALUES_SQL = (
+    "WITH cells AS (\n"
+    + "\nUNION ALL\n".join(_cell_sql(n, k) for n, k in APPLICANT_COLUMNS)
+    + """
+), counts AS (SELECT column_name, value, any_value(kind) AS kind, count(*) AS n FROM cells GROUP BY column_name, value),
+sizes AS (SELECT column_name, count(value) AS nd, any_value(kind) AS kind FROM counts GROUP BY column_name),
+cats AS (SELECT column_name, nd > 20 AS truncated FROM sizes WHERE kind = 'string' OR nd < 10),
+ranked AS (
+  SELECT c.column_name, row_number() OVER (PARTITION BY c.column_name ORDER BY c.n DESC, c.value ASC NULLS LAST) AS rank,
+         c.value, c.n, t.truncated
+  FROM counts c JOIN cats t ON c.column_name = t.column_name
+)
+SELECT column_name, CAST(rank AS INTEGER) AS rank, value, n, truncated FROM ranked WHERE rank <= 20
+"""
+)

@@ -76,3 +76,7 @@ def test_profile_text_has_plain_numbers(spark, sf_small):
     lines = {r["column_name"]: r["line"] for r in jobs.profile_context_text(spark, sf_small).collect()}
     assert len(lines) == 28
     assert "E7" not in lines["income"] and "income" in lines["income"]
+
+
+def test_categorical_values_match_sql(spark, sf_mid):
+    assert_same(jobs.categorical_values(spark, sf_mid), duck(sf_mid), jobs.CATEGORICAL_VALUES_SQL)
