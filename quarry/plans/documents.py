@@ -175,3 +175,16 @@ def profile_question_retrieval(spark: SparkSession, data_dir: str, k: int = 5) -
     index = ops.index_rows(document)
     hits = ops.retrieve(index, _questions(spark, data_dir).drop("about_path"), k, scope_col=None)
     return ops.assemble_context(hits)
+
+
+# Reference SQL (DuckDB): file text (NULL with an error when not UTF-8) and its chunks.
+DOCUMENT_TEXT_SQL = """
+SELECT path, TRY(decode(content)) AS text,
+       CASE WHEN TRY(decode(content)) IS NULL THEN 'content is not valid UTF-8 text' END AS error
+FROM source_files
+"""
+CHUNKS_SQL = """
+WITH t AS (SELECT path, TRY(decode(content)) AS text FROM source_files),
+c AS (SELECT path, text, unnest(range(0, length(text), 1000)) AS start FROM t WHERE text IS NOT NULL AND length(text) > 0)
+SELECT path, CAST(start / 1000 AS INTEGER) AS chunk_id, substring(text, start + 1, 1000) AS chunk FROM c
+"""

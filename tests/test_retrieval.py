@@ -224,3 +224,11 @@ def test_conversation_context_matches_sql(spark, sf_mid):
     from tests.oracle import assert_same, duck
 
     assert_same(jobs.conversation_context(spark, sf_mid), duck(sf_mid), jobs.SESSION_CONTEXT_SQL)
+
+
+def test_text_and_chunks_match_sql(spark, sf_mid):
+    from tests.oracle import assert_same, duck
+
+    con = duck(sf_mid)
+    assert_same(jobs.extract_document_text(spark, sf_mid), con, jobs.DOCUMENT_TEXT_SQL)
+    assert_same(jobs.chunk_text(spark, sf_mid), con, jobs.CHUNKS_SQL)
