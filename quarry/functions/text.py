@@ -10,15 +10,21 @@ being lexical, it will not match a neural sentence model's neighbours.
 from __future__ import annotations
 
 import hashlib
+import sys
 
 import numpy as np
 import pandas as pd
 import regex
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+# Functions here run inside Python workers; ship them by value so workers
+# need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 EMBED_DIM = 384
 # Sentence ends: after ".", "!" or "?" followed by white space, and every line break.

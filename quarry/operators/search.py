@@ -13,14 +13,20 @@ shuffle). No query-item pair is ever materialized as a row.
 from __future__ import annotations
 
 import math
+import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The scoring kernel runs inside Python workers; ship it by value so workers
+# need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Upper bound for one broadcast batch of query vectors.
 MAX_QUERY_BATCH_BYTES = 128 * 1024 * 1024
 QUERY_BLOCK = 256
@@ -177,11 +183,13 @@ def nearest(
             batches.append((length, batch))
     queries.unpersist()
     for length, batch in batches:
-        shipped = spark.sparkContext.broadcast(batch)
+        shipped = spark.sparkContext.broadcast(
+            {"ids": batch.ids, "vectors": batch.vectors, "scopes": batch.scopes, "probes": batch.probes, "limits": batch.limits}
+        )
         length_items = items.where(F.size(item_vector) == length) if len(lengths) > 1 else items
 
         def kernel(frames, shipped=shipped):
-            qb = shipped.value
+            qb = QueryBatch(**shipped.value)
             best = []
             for frame in frames:
                 frame = frame[frame[item_vector].map(len) == qb.vectors.shape[1]] if len(frame) else frame

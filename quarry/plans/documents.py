@@ -188,3 +188,20 @@ WITH t AS (SELECT path, TRY(decode(content)) AS text FROM source_files),
 c AS (SELECT path, text, unnest(range(0, length(text), 1000)) AS start FROM t WHERE text IS NOT NULL AND length(text) > 0)
 SELECT path, CAST(start / 1000 AS INTEGER) AS chunk_id, substring(text, start + 1, 1000) AS chunk FROM c
 """
+EMBEDDINGS_SQL = r"""
+WITH t AS (SELECT path, TRY(decode(content)) AS text FROM source_files),
+c AS (SELECT path, text, unnest(range(0, length(text), 1000)) AS start FROM t WHERE text IS NOT NULL AND length(text) > 0),
+k AS (SELECT path, CAST(start / 1000 AS INTEGER) AS chunk_id, substring(text, start + 1, 1000) AS chunk FROM c),
+b AS (
+  SELECT path, chunk_id,
+         list_transform(regexp_extract_all(lower(chunk), '[\p{L}\p{N}]+'),
+                        lambda x: CAST(('0x' || substr(md5(x), 1, 8))::UBIGINT % 384 AS INTEGER)) AS buckets
+  FROM k
+), v AS (
+  SELECT path, chunk_id, list_transform(range(384), lambda i: CAST(len(list_filter(buckets, lambda x: x = i)) AS DOUBLE)) AS counts
+  FROM b
+), n AS (SELECT path, chunk_id, counts, sqrt(list_sum(list_transform(counts, lambda y: y * y))) AS norm FROM v)
+SELECT path, chunk_id,
+       list_transform(counts, lambda x: CAST(CASE WHEN norm > 0 THEN x / norm ELSE 0 END AS FLOAT)) AS embedding
+FROM n
+"""

@@ -232,3 +232,11 @@ def test_text_and_chunks_match_sql(spark, sf_mid):
     con = duck(sf_mid)
     assert_same(jobs.extract_document_text(spark, sf_mid), con, jobs.DOCUMENT_TEXT_SQL)
     assert_same(jobs.chunk_text(spark, sf_mid), con, jobs.CHUNKS_SQL)
+
+
+def test_embeddings_match_sql(spark, sf_mid):
+    from tests.oracle import duck
+
+    want = {(p, c): list(e) for p, c, e in duck(sf_mid).execute(jobs.EMBEDDINGS_SQL).fetchall()}
+    got = {(r["path"], r["chunk_id"]): list(r["embedding"]) for r in jobs.embed_text(spark, sf_mid).collect()}
+    assert got == want
