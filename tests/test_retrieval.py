@@ -240,3 +240,15 @@ def test_embeddings_match_sql(spark, sf_mid):
     want = {(p, c): list(e) for p, c, e in duck(sf_mid).execute(jobs.EMBEDDINGS_SQL).fetchall()}
     got = {(r["path"], r["chunk_id"]): list(r["embedding"]) for r in jobs.embed_text(spark, sf_mid).collect()}
     assert got == want
+
+
+def test_document_files_are_read_with_their_paths(spark, tmp_path):
+    from quarry.sources.documents import read_document_files
+
+    (tmp_path / "a.txt").write_bytes("héllo".encode())
+    (tmp_path / "sub").mkdir()
+    (tmp_path / "sub" / "b.pdf").write_bytes(b"%PDF-1.4 \xff")
+    files = read_document_files(spark, str(tmp_path))
+    got = {r["path"].rsplit("/", 1)[-1]: (r["size_bytes"], r["error"]) for r in extract_text(files).join(files.select("path", "size_bytes"), "path").collect()}
+    assert got["a.txt"] == (6, None)
+    assert got["b.pdf"][0] == 10 and got["b.pdf"][1]

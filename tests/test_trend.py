@@ -100,3 +100,11 @@ def test_jobs_match_sql(spark, sf_mid, job, sql):
 def test_query_table_runs_caller_sql(spark, sf_small):
     out = jobs.query_table(spark, sf_small, "SELECT count(*) AS n FROM {t}")
     assert out.collect()[0]["n"] == spark.read.parquet(f"{sf_small}/applicants.parquet").count()
+
+
+def test_select_columns_keeps_or_drops_by_name(spark):
+    df = spark.createDataFrame([(1, 2.0, 3.0)], PAIRS)
+    assert ops.select_columns(df, keep=["y", "id"]).columns == ["y", "id"]
+    assert ops.select_columns(df, drop=["x"]).columns == ["id", "y"]
+    with pytest.raises(ValueError):
+        ops.select_columns(df, keep=["nope"])
