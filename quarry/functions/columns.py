@@ -58,3 +58,10 @@ def plain_decimal_text(column: Column) -> Column:
     with_fraction = F.when(trimmed.contains("."), trimmed).otherwise(F.concat(trimmed, F.lit(".0")))
     plain = F.when(text.rlike("[eE]"), with_fraction).otherwise(text)
     return F.when(column.isNull() | F.isnan(column), F.lit(None).cast("string")).otherwise(plain)
+
+
+def as_text(column: Column, data_type: T.DataType) -> Column:
+    """A value as text: doubles in plain decimal (never an exponent), other types cast."""
+    if isinstance(data_type, FRACTIONAL_TYPES):
+        return plain_decimal_text(column.cast("double"))
+    return column.cast("string")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions import formats
-from quarry.functions.columns import FRACTIONAL_TYPES, NUMERIC_TYPES, quoted
+from quarry.functions.columns import FRACTIONAL_TYPES, NUMERIC_TYPES, as_text, quoted
 from quarry.operators.layout import spread
 
 # Rule tables are specifications; more rows than this means a wrong input.
@@ -89,10 +89,13 @@ def applicable_format_rules(df: DataFrame, rules: DataFrame | list) -> list[tupl
     return [(c, f) for c in df.columns for (rc, f) in sorted(known) if rc == c]
 
 
-def guard_columns(pairs: list[tuple[str, str]]) -> list[Column]:
-    """One ``bool_or`` per rule: does any value of the column look like the format?"""
+def guard_columns(pairs: list[tuple[str, str]], schema: T.StructType | None = None) -> list[Column]:
+    """One ``bool_or`` per rule: does any value of the column, as text, look like the format?"""
+    def text(c: str) -> Column:
+        return as_text(quoted(c), schema[c].dataType) if schema is not None else quoted(c).cast("string")
+
     return [
-        F.coalesce(F.bool_or(formats.GUARDS[f](quoted(c).cast("string"))), F.lit(False)).alias(f"g{i}")
+        F.coalesce(F.bool_or(formats.GUARDS[f](text(c))), F.lit(False)).alias(f"g{i}")
         for i, (c, f) in enumerate(pairs)
     ]
 
@@ -103,7 +106,7 @@ def format_guards(df: DataFrame, rules: DataFrame | list) -> DataFrame:
     schema = "column_name string, format_name string, guard boolean"
     if not pairs:
         return df.sparkSession.createDataFrame([], schema)
-    one_row = spread(df.select(*[quoted(c) for c in dict.fromkeys(c for c, _ in pairs)])).agg(*guard_columns(pairs))
+    one_row = spread(df.select(*[quoted(c) for c in dict.fromkeys(c for c, _ in pairs)])).agg(*guard_columns(pairs, df.schema))
     entries = [
         F.struct(F.lit(c).alias("column_name"), F.lit(f).alias("format_name"), F.col(f"g{i}").alias("guard"))
         for i, (c, f) in enumerate(pairs)
@@ -115,7 +118,7 @@ def evaluate_guards(df: DataFrame, pairs: list[tuple[str, str]]) -> dict[tuple[s
     """Guards as Python booleans (one aggregate job, one small row back)."""
     if not pairs:
         return {}
-    row = spread(df.select(*[quoted(c) for c in dict.fromkeys(c for c, _ in pairs)])).agg(*guard_columns(pairs)).collect()[0]
+    row = spread(df.select(*[quoted(c) for c in dict.fromkeys(c for c, _ in pairs)])).agg(*guard_columns(pairs, df.schema)).collect()[0]
     return {pair: bool(row[f"g{i}"]) for i, pair in enumerate(pairs)}
 
 
@@ -124,7 +127,7 @@ def standardize_with(df: DataFrame, active: list[tuple[str, str]]) -> DataFrame:
     rewrites = {}
     for c, f in active:
         data_type = df.schema[c].dataType
-        rewritten = formats.STANDARDIZERS[f](quoted(c).cast("string"))
+        rewritten = formats.STANDARDIZERS[f](as_text(quoted(c), data_type))
         rewrites[c] = rewritten if isinstance(data_type, T.StringType) else rewritten.try_cast(data_type)
     return df.withColumns(rewrites) if rewrites else df
 

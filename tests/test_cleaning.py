@@ -157,3 +157,9 @@ def test_clean_applicants_writes_and_reports(spark, sf_small, tmp_path):
 )
 def test_jobs_match_sql(spark, sf_mid, job, sql):
     assert_same(job(spark, sf_mid), duck(sf_mid), sql)
+
+
+def test_guards_read_doubles_as_plain_decimals(spark):
+    df = spark.createDataFrame([(1e7,), (None,)], "d double")
+    got = ops.format_guards(df, [("d", "phone number format")]).collect()[0]
+    assert got["guard"] is True

@@ -61,6 +61,6 @@ def test_search_never_joins_queries_with_items(spark, sf_small):
 def test_guard_pass_reads_only_rule_columns(spark, sf_small):
     df = spark.read.parquet(f"{sf_small}/applicants.parquet")
     pairs = cleaning.applicable_format_rules(df, spark.read.parquet(f"{sf_small}/format_rules.parquet"))
-    one_row = spread(df.select("phone", "email", "birth_date", "days_birth", "flag_phone")).agg(*cleaning.guard_columns(pairs))
+    one_row = spread(df.select("phone", "email", "birth_date", "days_birth", "flag_phone")).agg(*cleaning.guard_columns(pairs, df.schema))
     scan = [line for line in _plan(one_row).splitlines() if "FileScan" in line][0]
     assert "notes" not in scan and "employer" not in scan
