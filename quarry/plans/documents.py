@@ -52,8 +52,9 @@ def index_files(spark: SparkSession, files: DataFrame, index_path: str, log_path
     texts = extract_text(pending.select("path", "content")).persist()
     rows = ops.index_rows(texts)
     ops.append_to_index(spark, rows, index_path)
-    stored = spark.read.parquet(index_path)
-    counts = stored.groupBy("path").agg(F.count(F.lit(1)).cast("int").alias("n_chunks"))
+    stored = spark.read.parquet(index_path).select("path")
+    this_run = stored.join(texts.select("path"), "path", "left_semi")
+    counts = this_run.groupBy("path").agg(F.count(F.lit(1)).cast("int").alias("n_chunks"))
     log = texts.join(counts, "path", "left").select(
         "path", F.when(F.col("error").isNull(), F.coalesce(F.col("n_chunks"), F.lit(0))).alias("n_chunks"), "error"
     )
