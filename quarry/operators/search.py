@@ -289,7 +289,15 @@ def approximate_nearest(
                     n_probes = candidate
                     break
             sample.unpersist()
-        parts.append(search(queries, min(n_probes, n_lists)))
+        approx = search(queries, min(n_probes, n_lists)).checkpoint(eager=True)
+        # a query whose probed lists hold fewer than k other vectors is answered exactly
+        wanted = min(k, max(n - 1, 0))
+        found = approx.groupBy("query_id").agg(F.count(F.lit(1)).alias("_found"))
+        short = queries.join(found, "query_id", "left").where(F.coalesce(F.col("_found"), F.lit(0)) < wanted).drop("_found", "lists")
+        if short.limit(1).count() > 0:
+            exact = nearest(short, assigned, k, query_id="query_id", query_vector="vector", item_keys=(id_col,), item_vector=vector_col, exclude_self=id_col)
+            approx = approx.join(short.select("query_id"), "query_id", "left_anti").unionByName(exact)
+        parts.append(approx)
         same.unpersist()
     if not parts:
         key_type = usable.schema[id_col].dataType.simpleString()

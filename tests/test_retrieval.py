@@ -252,3 +252,19 @@ def test_document_files_are_read_with_their_paths(spark, tmp_path):
     got = {r["path"].rsplit("/", 1)[-1]: (r["size_bytes"], r["error"]) for r in extract_text(files).join(files.select("path", "size_bytes"), "path").collect()}
     assert got["a.txt"] == (6, None)
     assert got["b.pdf"][0] == 10 and got["b.pdf"][1]
+
+
+def test_approximate_search_fills_short_queries_exactly(spark):
+    from quarry.operators.search import approximate_nearest
+
+    rnd = np.random.default_rng(3)
+    # made-up vectors: a large tight group and a few far-off points in lists of their own
+    rows = [(i, [float(x) for x in rnd.normal(0, 0.01, 4)]) for i in range(60)]
+    rows += [(100 + i, [float(x) for x in rnd.normal(0, 0.01, 4) + 50 * (i + 1)]) for i in range(3)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = approximate_nearest(df, 5, lists=8, probes=1).collect()
+    per_query = {}
+    for r in got:
+        per_query.setdefault(r["query_id"], []).append(r["vec_id"])
+    assert set(per_query) == {r[0] for r in rows}
+    assert all(len(v) == 5 and len(set(v)) == 5 for v in per_query.values())
