@@ -210,32 +210,28 @@ SUGGEST_ORDER = [formats.PHONE_FORMAT, formats.EMAIL_FORMAT, formats.DATE_FORMAT
 def suggest_standards(df: DataFrame, min_share: float = 0.5) -> DataFrame:
     """String columns whose non-NULL values mostly are phones, emails or dates.
 
-    One aggregate pass computes, per string column and format, the share of
-    non-NULL values that fully match; the best format wins (ties in the order
-    phone, email, date) when its share is at least ``min_share``.
+    The string cells are exploded into one ``(column_name, value)`` row each
+    and grouped by column, so one small aggregate computes, per column and
+    format, the share of non-NULL values that fully match; the best format
+    wins (ties in the order phone, email, date) when its share is at least
+    ``min_share``.
     """
     strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     schema = "column_name string, format_name string, share double"
     if not strings:
         return df.sparkSession.createDataFrame([], schema)
-    shares, entries = [], []
-    for i, c in enumerate(strings):
-        for j, fmt in enumerate(SUGGEST_ORDER):
-            alias = f"s{i}_{j}"
-            hit = F.when(quoted(c).isNotNull(), formats.DETECTORS[fmt](quoted(c)).cast("double"))
-            shares.append(F.avg(hit).alias(alias))
-            entries.append(
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    F.lit(fmt).alias("format_name"),
-                    F.col(alias).alias("share"),
-                    F.lit(j).alias("preference"),
-                )
-            )
-    long = spread(df.select(*[quoted(c) for c in strings])).agg(*shares).select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-    best = long.where(F.col("share").isNotNull()).groupBy("column_name").agg(
-        F.max_by(F.struct("format_name", "share"), F.struct(F.col("share"), -F.col("preference"))).alias("b")
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), quoted(c).alias("v")) for c in strings]))
+    values = spread(df.select(*[quoted(c) for c in strings])).select(cells.alias("c")).select("c.*").where(F.col("v").isNotNull())
+    shares = values.groupBy("column_name").agg(
+        *[F.avg(formats.DETECTORS[fmt](F.col("v")).cast("double")).alias(f"s{j}") for j, fmt in enumerate(SUGGEST_ORDER)]
     )
+    entries = [
+        F.struct(F.lit(fmt).alias("format_name"), F.col(f"s{j}").alias("share"), F.lit(j).alias("preference"))
+        for j, fmt in enumerate(SUGGEST_ORDER)
+    ]
+    best = shares.select("column_name", F.array_max(F.array(*[
+        F.struct(e["share"].alias("share"), (-e["preference"]).alias("order"), e["format_name"].alias("format_name")) for e in entries
+    ])).alias("b"))
     return best.where(F.col("b.share") >= min_share).select("column_name", "b.format_name", "b.share")
 
 
