@@ -198,3 +198,53 @@ def merge_clean_batch(
 def read_merged_clean(spark: SparkSession, state_dir: str, columns: list[str] | None = None) -> DataFrame:
     clean = spark.read.parquet(f"{state_dir}/clean")
     return clean.select(*(columns or [c for c, _ in APPLICANT_COLUMNS if c in clean.columns]))
+# Month names for the date reference SQL (English, calendar order).
+_MONTHS_SQL = "[" + ", ".join(f"'{m}'" for m in (
+    "january", "february", "march", "april", "may", "june",
+    "july", "august", "september", "october", "november", "december",
+)) + "]"
+DATE_REWRITE_SQL = r"""
+WITH v AS (SELECT DISTINCT birth_date FROM applicants),
+a AS (
+  SELECT birth_date,
+         regexp_replace(regexp_replace(birth_date, '^\s+|\s+$', '', 'g'), ' [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?$', '') AS t
+  FROM v
+),
+b AS (
+  SELECT birth_date,
+         CASE WHEN NOT regexp_matches(t, '[0-9]{4}') AND regexp_matches(t, '[/ -][0-9]{2}$')
+              THEN left(t, length(t) - 2) || CAST(CASE WHEN CAST(right(t, 2) AS INTEGER) >= 69 THEN 1900 ELSE 2000 END
+                                                  + CAST(right(t, 2) AS INTEGER) AS VARCHAR)
+              ELSE t END AS t
+  FROM a
+),
+c AS (
+  SELECT birth_date, t,
+         regexp_extract_all(t, '[0-9]+') AS nums,
+         coalesce(nullif(list_position(MONTHS, lower(regexp_extract(t, '[A-Za-z]+'))), 0),
+                  nullif(list_position(list_transform(MONTHS, lambda m: left(m, 3)), lower(regexp_extract(t, '[A-Za-z]+'))), 0)) AS month_name
+  FROM b
+),
+d AS (
+  SELECT birth_date,
+         CASE
+           WHEN regexp_matches(t, '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$') OR regexp_matches(t, '^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$')
+             THEN [[CAST(nums[1] AS INTEGER), CAST(nums[2] AS INTEGER), CAST(nums[3] AS INTEGER)]]
+           WHEN regexp_matches(t, '^[0-9]{8}$')
+             THEN [[CAST(substr(t, 1, 4) AS INTEGER), CAST(substr(t, 5, 2) AS INTEGER), CAST(substr(t, 7, 2) AS INTEGER)]]
+           WHEN regexp_matches(t, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$') OR regexp_matches(t, '^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$')
+             THEN [[CAST(nums[3] AS INTEGER), CAST(nums[1] AS INTEGER), CAST(nums[2] AS INTEGER)],
+                   [CAST(nums[3] AS INTEGER), CAST(nums[2] AS INTEGER), CAST(nums[1] AS INTEGER)]]
+           WHEN regexp_matches(t, '^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$')
+             THEN [[CAST(nums[2] AS INTEGER), month_name, CAST(nums[1] AS INTEGER)]]
+           WHEN regexp_matches(t, '^[0-9]{1,2} [A-Za-z]+ [0-9]{4}$')
+             THEN [[CAST(nums[2] AS INTEGER), month_name, CAST(nums[1] AS INTEGER)]]
+         END AS readings
+  FROM c
+)
+SELECT birth_date,
+       strftime(list_filter(list_transform(readings, lambda r: CASE WHEN r[1] >= 1 AND r[2] IS NOT NULL
+                                                     THEN TRY_CAST(printf('%04d-%02d-%02d', r[1], r[2], r[3]) AS DATE) END),
+                            lambda x: x IS NOT NULL)[1], '%Y-%m-%d') AS birth_date_std
+FROM d
+""".replace("MONTHS", _MONTHS_SQL)

@@ -163,3 +163,7 @@ def test_guards_read_doubles_as_plain_decimals(spark):
     df = spark.createDataFrame([(1e7,), (None,)], "d double")
     got = ops.format_guards(df, [("d", "phone number format")]).collect()[0]
     assert got["guard"] is True
+
+
+def test_date_rewrites_match_sql(spark, sf_mid):
+    assert_same(jobs.standardize_date(spark, sf_mid), duck(sf_mid), jobs.DATE_REWRITE_SQL)
