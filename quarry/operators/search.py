@@ -29,6 +29,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Upper bound for one broadcast batch of query vectors.
 MAX_QUERY_BATCH_BYTES = 128 * 1024 * 1024
+# Upper bound for the broadcast list centers of the approximate search.
+MAX_CENTER_BYTES = 64 * 1024 * 1024
 QUERY_BLOCK = 256
 
 
@@ -232,7 +234,8 @@ def approximate_nearest(
     """Approximate k nearest other vectors with an inverted-file layout.
 
     MLlib k-means splits the vectors into ``lists`` groups (default about the
-    square root of their number) and the vectors are partitioned by group;
+    square root of their number, capped so the broadcast centers stay within
+    ``MAX_CENTER_BYTES``) and the vectors are partitioned by group;
     each query is scored only against the vectors of its ``probes`` nearest
     groups. Without a fixed ``probes``, the number is calibrated: on a sample
     of about ``calibration_queries`` queries (chosen by a hash of the id) the
@@ -250,7 +253,8 @@ def approximate_nearest(
     for length in lengths:
         same = usable.where(F.size(vector_col) == length).withColumn("_features", array_to_vector(F.col(vector_col))).persist()
         n = same.count()
-        n_lists = max(1, min(n, lists or int(round(math.sqrt(n)))))
+        most_lists = max(1, MAX_CENTER_BYTES // (8 * max(int(length), 1)))
+        n_lists = max(1, min(n, lists or int(round(math.sqrt(n))), most_lists))
         model = KMeans(k=n_lists, seed=seed, featuresCol="_features", predictionCol="_list", maxIter=10).fit(same)
         centers = np.array([c for c in model.clusterCenters()], dtype=np.float64)
         assigned = model.transform(same).select(id_col, vector_col, F.col("_list").cast("long").alias("_list"))
