@@ -51,6 +51,8 @@ def assemble_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFr
     One trailing carriage return is dropped, empty lines and header lines are
     skipped, and a line continues the previous record while that record has
     an open quoted field (an odd number of quote characters so far in the file).
+    A record whose quoted field never closes is returned with its first line
+    as ``record`` and ``closed`` false.
     """
     cleaned = lines.select("file_name", "line_no", F.regexp_replace("line", "\\r\\z", "").alias("line"))
     kept = cleaned.where((F.col("line") != "") & (F.col("line") != HEADER))
@@ -61,17 +63,23 @@ def assemble_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFr
     starts = running_before(marked, "file_name", ["line_no"], block, start_line, "max", "_last_start").withColumn(
         "record_start", F.when(F.col("_starts"), F.col("line_no")).otherwise(F.col("_last_start"))
     )
-    grouped = starts.groupBy("file_name", "record_start").agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"),
+    keys = ["file_name", "record_start"]
+    status = starts.groupBy(*keys).agg(
+        (F.sum(_quote_count(F.col("line"))) % 2 == 0).alias("closed"), F.count(F.lit(1)).alias("n_lines")
     )
+    closed_lines = starts.join(status.where("closed").select(*keys), keys, "left_semi")
+    grouped = closed_lines.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
     record = F.array_join(F.transform("parts", lambda p: p["line"]), "\n")
-    return grouped.select(
-        "file_name",
-        F.col("record_start").alias("line_no"),
-        record.alias("record"),
-        F.size("parts").alias("n_lines"),
-        (_quote_count(record) % 2 == 0).alias("closed"),
+    closed = grouped.select(
+        "file_name", F.col("record_start").alias("line_no"), record.alias("record"), F.size("parts").alias("n_lines"), F.lit(True).alias("closed")
     )
+    # a quoted field that never closes runs to the end of its file: keep its first line, never gather it
+    unclosed = (
+        starts.where(F.col("line_no") == F.col("record_start"))
+        .join(status.where(~F.col("closed")), keys)
+        .select("file_name", F.col("record_start").alias("line_no"), F.col("line").alias("record"), "n_lines", F.lit(False).alias("closed"))
+    )
+    return closed.unionByName(unclosed)
 
 
 def _unquoted(field: Column) -> Column:
@@ -94,7 +102,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         bad.append(F.when(raw.isNotNull() & converted.isNull(), F.lit(header)))
     unconverted = F.filter(F.array(*bad), lambda b: b.isNotNull())
     reason = (
-        F.when(~F.col("closed"), F.lit("quoted field never closed"))
+        F.when(~F.col("closed"), F.format_string("quoted field never closed (%d lines)", F.col("n_lines")))
         .when(F.col("_n") != len(UPLOAD_FIELDS), F.format_string(f"expected {len(UPLOAD_FIELDS)} fields, found %d", F.col("_n")))
         .when(F.size(unconverted) > 0, F.concat(F.lit("not convertible: "), F.array_join(unconverted, ", ")))
     )

@@ -141,3 +141,13 @@ def test_record_assembly_is_the_same_with_tiny_blocks(spark, sf_mid):
     blocked = assemble_records(raw, block_lines=3)
     assert whole.count() == blocked.count()
     assert whole.exceptAll(blocked).count() == 0
+
+
+def test_unclosed_quote_is_quarantined_without_gathering_the_file(spark):
+    # made-up upload whose quoted field opens and never closes
+    lines = [("f", 1, HEADER), ("f", 2, _row(1)), ("f", 3, _row(2, name='"open')), ("f", 4, "more"), ("f", 5, "and more")]
+    df = spark.createDataFrame([(f, n, l, T0) for f, n, l in lines], "file_name string, line_no bigint, line string, arrived_at timestamp_ntz")
+    good, bad, _ = parse_uploads(df)
+    assert [r["line_no"] for r in good.collect()] == [2]
+    row = bad.collect()[0]
+    assert row["line_no"] == 3 and "never closed (3 lines)" in row["reason"] and row["record"] == _row(2, name='"open')
