@@ -6,6 +6,7 @@ import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.functions import formats
 from quarry.operators import cleaning as ops
@@ -168,7 +169,10 @@ def merge_clean_batch(
     columns = batch.columns
     distinct = ops.drop_duplicates(batch)
     if path_exists(spark, raw_path):
-        seen = spark.read.parquet(raw_path)
+        # equal rows share their key, so only stored rows with a key of this batch can match
+        batch_keys = batch.select(*[F.col(k).alias(f"_key_{k}") for k in key]).distinct()
+        stored = spark.read.parquet(raw_path)
+        seen = stored.join(batch_keys, [stored[k].eqNullSafe(batch_keys[f"_key_{k}"]) for k in key], "left_semi")
         same = [distinct[c].eqNullSafe(seen[c]) for c in columns]
         distinct = distinct.join(seen, same, "left_anti")
     distinct.select(*columns).write.mode("append").parquet(raw_path)
