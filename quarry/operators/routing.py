@@ -50,7 +50,7 @@ def fit_router(labelled: DataFrame, text_col: str = "text", label_col: str = "ro
 
 def route(model: PipelineModel, df: DataFrame, text_col: str, key: str) -> DataFrame:
     """``(key, analysis_type)``; NULL, empty or blank text gets NULL."""
-    blank = F.col(text_col).isNull() | (F.regexp_replace(F.col(text_col), r"\s", "") == "")
+    blank = F.col(text_col).isNull() | (F.regexp_replace(F.col(text_col), r"(?U)\s", "") == "")
     usable = df.where(~blank)
     labels = model.stages[0].labels
     scored = IndexToString(inputCol="prediction", outputCol="analysis_type", labels=labels).transform(
