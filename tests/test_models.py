@@ -189,7 +189,7 @@ def test_router_leaves_blank_questions_unrouted(spark, sf_small):
 
     jobs.route_questions(spark, sf_small)
     model = PipelineModel.load(work_path(spark, sf_small, "models", "question_router"))
-    df = spark.createDataFrame([(1, None), (2, ""), (3, " \t "), (4, "  "), (5, "how does income vary with age?")], "query_id long, text string")
+    df = spark.createDataFrame([(1, None), (2, ""), (3, " \t "), (4, "\u00a0\u2003"), (5, "how does income vary with age?")], "query_id long, text string")
     got = {r["query_id"]: r["analysis_type"] for r in routing.route(model, df, "text", "query_id").collect()}
     assert got[1] is None and got[2] is None and got[3] is None and got[4] is None
     assert got[5] in routing.ANALYSIS_TYPES
