@@ -13,13 +13,14 @@ functions is associative, all blocks of a text are scanned at once.
 from __future__ import annotations
 
 import base64
-import heapq
 import unicodedata
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import tiktoken
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.columns import ranges, slices, utf8_bytes
@@ -68,13 +69,16 @@ class PairEncoder:
     """Encodes texts by the ranks of byte strings, with a bounded cache of encoded pieces."""
 
     def __init__(self, ranks: dict[bytes, int], kinds: np.ndarray | None = None, cache_size: int = 1 << 19):
-        self.ranks, self.cache_size = ranks, cache_size
+        self.cache_size = cache_size
+        self.pairs = tiktoken.Encoding("pieces", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+        self.words = token_words(ranks)
+        self.widths = np.fromiter(map(len, self.words), np.int32, len(self.words))
         self.kinds = code_point_classes() if kinds is None else kinds
         self.step, self.begins = _automaton()
         self._forget()
 
     def _forget(self) -> None:
-        self.known, self.ids, self.widths, self.ends = _Learning(self._learn), array("i"), array("i"), array("q", [0])
+        self.known, self.ids, self.ends = _Learning(self._learn), array("i"), array("q", [0])
 
     def classes(self, codes: np.ndarray) -> np.ndarray:
         """Classes of the code points of texts, each followed by the end mark."""
@@ -119,49 +123,8 @@ class PairEncoder:
             length *= 2
         return np.concatenate([[FRESH], reach[:-1, FRESH]]).astype(np.uint8)
 
-    def merge(self, piece: bytes) -> list[bytes]:
-        """The byte strings that a piece is merged into."""
-        ranks = self.ranks
-        if piece in ranks:
-            return [piece]
-        if len(piece) <= 64:
-            none = len(ranks)
-            cuts = list(range(len(piece) + 1))
-            pairs = [ranks.get(piece[i : i + 2], none) for i in range(len(piece) - 1)]
-            while pairs and (rank := min(pairs)) < none:
-                at = pairs.index(rank)
-                del pairs[at], cuts[at + 1]
-                if at < len(pairs):
-                    pairs[at] = ranks.get(piece[cuts[at] : cuts[at + 2]], none)
-                if at:
-                    pairs[at - 1] = ranks.get(piece[cuts[at - 1] : cuts[at + 1]], none)
-            return [piece[i:j] for i, j in zip(cuts, cuts[1:])]
-        size = len(piece)
-        stop, before = list(range(1, size + 1)), list(range(-1, size))
-        pairs = [(ranks[piece[i : i + 2]], i, i + 2) for i in range(size - 1) if piece[i : i + 2] in ranks]
-        heapq.heapify(pairs)
-        while pairs:
-            _, start, end = heapq.heappop(pairs)
-            middle = stop[start]
-            if not middle or middle >= size or stop[middle] != end:
-                continue
-            stop[start], stop[middle] = end, 0
-            if end < size:
-                before[end] = start
-                if (rank := ranks.get(piece[start : stop[end]])) is not None:
-                    heapq.heappush(pairs, (rank, start, stop[end]))
-            if start and (rank := ranks.get(piece[before[start] : end])) is not None:
-                heapq.heappush(pairs, (rank, before[start], end))
-        parts, at = [], 0
-        while at < size:
-            parts.append(piece[at : stop[at]])
-            at = stop[at]
-        return parts
-
     def _learn(self, piece: str) -> int:
-        parts = self.merge(piece.encode())
-        self.ids.extend([self.ranks[p] for p in parts])
-        self.widths.extend(map(len, parts))
+        self.ids.extend(self.pairs.encode_ordinary(piece))
         self.ends.append(len(self.ids))
         return len(self.ends) - 2
 
@@ -178,11 +141,11 @@ class PairEncoder:
         inside = np.flatnonzero(~is_end)
         pieces = [joined[a:b] for a, b in zip(cuts[inside].tolist(), cuts[inside + 1].tolist())]
         numbers = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
-        ids, widths, bounds = np.array(self.ids), np.array(self.widths), np.array(self.ends)
+        ids, bounds = np.array(self.ids), np.array(self.ends)
         lengths = bounds[numbers + 1] - bounds[numbers]
-        taken = ranges(bounds[numbers], lengths)
+        ids = ids[ranges(bounds[numbers], lengths)]
         text = (np.cumsum(is_end) - is_end)[inside]
-        return ids[taken], widths[taken], np.bincount(text, lengths, len(texts)).astype(np.int64)
+        return ids, self.widths[ids], np.bincount(text, lengths, len(texts)).astype(np.int64)
 
 
 class _Learning(dict):
@@ -202,59 +165,49 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
 
 
-class BytePairs:
-    """Column functions that encode and decode with one vocabulary."""
-
-    def __init__(self, spark: SparkSession, ranks: dict[bytes, int]):
-        self._shared = spark.sparkContext.broadcast({"ranks": ranks, "kinds": code_point_classes()})
-        words = [b""] * (max(ranks.values(), default=-1) + 1)
-        for word, rank in ranks.items():
-            words[rank] = word
-        self._words = spark.sparkContext.broadcast(words)
-
-    def encode(self, text: Column) -> Column:
-        """A struct of ``ids`` and ``ends``: the tokens of a text, and where each ends
-        in its UTF-8 bytes. A null text has no tokens."""
-        shared = self._shared
-
-        def run(column: pa.Array) -> pa.Array:
-            kept = shared.value  # each worker keeps one encoder, with its cache, for all of its tasks
-            encoder = kept.setdefault("encoder", None) or PairEncoder(kept["ranks"], kept["kinds"])
-            kept["encoder"] = encoder
-            data, offsets = utf8_bytes(column)
-            ids, ends, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id", text_column: str = "text", decode: bool = False) -> DataFrame:
+    """The tokens of every row: ``doc_id``, ``ids`` and ``ends``, where each token
+    ends in the text's UTF-8 bytes. With ``decode`` also ``decoded``, the bytes read
+    back from the ids. A null or empty text has no tokens.
+
+    ``ranks`` is the vocabulary, which every task holds. Results leave a task in
+    pieces of about a megabyte of text, so only a single long text needs more memory.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast({"ranks": ranks, "kinds": code_point_classes()})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = shared.value  # each worker keeps one encoder, with its cache, for all of its tasks
+        if "encoder" not in kept:
+            kept["encoder"] = PairEncoder(kept["ranks"], kept["kinds"])
+        encoder = kept["encoder"]
+        for batch in batches:
+            data, offsets = utf8_bytes(batch["text"])
+            view = memoryview(data)
             for a, b in slices(offsets, 1 << 20):
-                texts = [bytes(data[x:y]).decode("utf-8", "replace") for x, y in zip(offsets[a:b].tolist(), offsets[a + 1 : b + 1].tolist())]
-                some, widths, count = encoder.encode(texts)
-                reach = np.concatenate([[0], np.cumsum(widths, dtype=np.int64)])
-                first = np.cumsum(count) - count
-                ids.append(some)
-                ends.append((reach[1:] - np.repeat(reach[first], count)).astype(np.int32))
-                counts.append(count)
-            bounds = pa.array(np.cumsum(np.concatenate(counts)).astype(np.int32))
-            lists = [pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(x))) for x in (ids, ends)]
-            return pa.StructArray.from_arrays(lists, ["ids", "ends"])
-
-        return F.arrow_udf(run, "struct<ids: array<int>, ends: array<int>>")(text)
-
-    def decode(self, ids: Column) -> Column:
-        """The bytes that a list of tokens stands for."""
-        words = self._words
-
-        def run(column: pa.Array) -> pa.Array:
-            counts = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            table = np.array(words.value, object)
-            flat, at, out = column.flatten().to_numpy(zero_copy_only=False), 0, []
-            for count in counts.tolist():
-                out.append(b"".join(table[flat[at : at + count]]))
-                at += count
-            return pa.array(out, pa.binary())
-
-        return F.arrow_udf(run, "binary")(ids)
-
-
-def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id``, ``ids``, ``ends`` and ``decoded`` (the bytes read back from the ids) for every row."""
-    pairs = BytePairs(docs.sparkSession, ranks)
-    encoded = docs.select(F.col(f"`{id_column}`").alias("doc_id"), pairs.encode(F.col(f"`{text_column}`")).alias("tokens"))
-    return encoded.select("doc_id", "tokens.ids", "tokens.ends", pairs.decode(F.col("tokens.ids")).alias("decoded"))
+                texts = [str(view[x:y], "utf-8", "replace") for x, y in zip(offsets[a:b].tolist(), offsets[a + 1 : b + 1].tolist())]
+                ids, widths, counts = encoder.encode(texts)
+                reach = np.cumsum(widths, dtype=np.int64)
+                bounds = np.concatenate([[0], np.cumsum(counts)])
+                before = np.concatenate([[0], reach])[bounds[:-1]]
+                lists = [pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(x)) for x in (ids, (reach - np.repeat(before, counts)).astype(np.int32))]
+                columns = {"doc_id": batch["doc_id"][a:b], "ids": lists[0], "ends": lists[1]}
+                if decode:
+                    columns["decoded"] = decoded(lists[0], encoder.words)
+                yield pa.RecordBatch.from_pydict(columns)
+
+    rows = docs.select(F.col(f"`{id_column}`").alias("doc_id"), F.col(f"`{text_column}`").cast("string").alias("text"))
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(run, f"doc_id {kind}, ids array<int>, ends array<int>" + ", decoded binary" * decode)
+
+
+def token_words(ranks: dict[bytes, int]) -> np.ndarray:
+    """The byte string of each id."""
+    words = np.full(max(ranks.values(), default=-1) + 1, b"", object)
+    words[list(ranks.values())] = list(ranks)
+    return words
+
+
+def decoded(ids: pa.ListArray, words: np.ndarray) -> pa.Array:
+    """The bytes that each list of ids stands for."""
+    bounds, parts = ids.offsets.to_pylist(), words[ids.values.to_numpy()]
+    return pa.array([b"".join(parts[a:b]) for a, b in zip(bounds, bounds[1:])], pa.binary())

@@ -54,7 +54,7 @@ def byte_pair_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None
 
     ``tokenizers`` is the folder of the rank file, TOKENIZER_DIR unless given."""
     ranks = read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANKS))
-    found = encode_documents(read_table(spark, data_dir, "documents"), ranks)
+    found = encode_documents(read_table(spark, data_dir, "documents"), ranks, decode=True)
     return found.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
