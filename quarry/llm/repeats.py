@@ -13,8 +13,10 @@ bundles, which keeps the shuffles well below one record a byte:
    anchor form a bundle. The first digit of a bundle is its anchor, the second
    all of its bytes. Equal bundles are repeats; a bundle whose anchor nobody
    shares leaves after the first digit.
-2. The bundles that share an anchor but not all bytes are opened, and each
-   single suffix is ordered by its whole window.
+2. Bundles that share an anchor but not all bytes are opened into runs of up to
+   eight suffixes. The first digit of a run is what all of its windows cover, so
+   hardly any run but those at the edge of a repeated passage shares it.
+3. The runs that do are opened, and each suffix is ordered by its whole window.
 
 Digits are 64-bit hashes, two for each final comparison. Each pass settles
 repeats within a batch before the shuffle, so a passage that a third of all
@@ -28,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.columns import ranges, slices, utf8_bytes
@@ -65,9 +67,10 @@ def remove_repeats(
     )
     dealt = texts.repartition(partitions, "doc", "text_key")
     bundles = texts.mapInArrow(_bundles(window, buckets), PACKED)
-    shared = bundles.groupBy("bucket").applyInArrow(_compare(buckets, opening=True), FOUND)
-    suffixes = dealt.join(_by_document(shared), ["doc", "text_key"]).mapInArrow(_suffixes(window, buckets), PACKED)
-    repeated = suffixes.groupBy("bucket").applyInArrow(_compare(buckets, opening=False), FOUND)
+    repeated = bundles.groupBy("bucket").applyInArrow(_compare(opening=True), FOUND)
+    for width in (min(8, window - _parts(window)[1] + 1), 1):
+        opened = dealt.join(_by_document(repeated), ["doc", "text_key"]).mapInArrow(_open(window, width, buckets), PACKED)
+        repeated = opened.groupBy("bucket").applyInArrow(_compare(opening=width > 1), FOUND)
     columns = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * keep_text
     return dealt.join(_by_document(repeated), ["doc", "text_key"], "left").mapInArrow(_cut(window, keep_text), columns)
 
@@ -115,14 +118,27 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - length)], values[width - length :]) if width > length else values
 
 
+def _ranked(hashes: np.ndarray) -> np.ndarray:
+    """Numbers that order places by half of their hash, then from left to right."""
+    return (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
+
+
+def _place(ranked: np.ndarray) -> np.ndarray:
+    return (ranked & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
+def _whole(halves: np.ndarray, first: np.ndarray, last: np.ndarray, step: int) -> np.ndarray:
+    """A hash of all bytes that the windows from ``first`` to ``last`` cover."""
+    return _joined(_joined(halves[first], halves[first + step]), _joined(halves[last + step], (last - first).astype(np.uint64)))
+
+
 def _bundle(data: np.ndarray, offsets: np.ndarray, window: int) -> dict[str, np.ndarray]:
     """Bundles of texts laid end to end: digit, rest, owner (the text's number), start and n."""
     if len(data) < window:
         return {k: np.zeros(0, t) for k, t in (("digit", np.uint64), ("rest", np.uint64), ("owner", np.int64), ("start", np.int32), ("n", np.int32))}
     short, half = _parts(window)
     anchors, halves = _hashes(data, window)
-    ranked = (anchors & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(anchors), dtype=np.uint64)
-    anchor = (_least(ranked, window - short + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    anchor = _place(_least(_ranked(anchors), window - short + 1))
     count = len(anchor)
     inside = np.zeros(len(data) + 1, np.int32)
     np.add.at(inside, offsets[:-1], 1)
@@ -134,8 +150,7 @@ def _bundle(data: np.ndarray, offsets: np.ndarray, window: int) -> dict[str, np.
     first, last = first[held], last[held]
     owner = np.searchsorted(offsets, first, "right") - 1
     n = last - first + 1
-    rest = _joined(_joined(halves[first], halves[first + window - half]), _joined(halves[last + window - half], n.astype(np.uint64)))
-    return {"digit": anchors[anchor[first]], "rest": rest, "owner": owner, "start": (first - offsets[owner]).astype(np.int32), "n": n.astype(np.int32)}
+    return {"digit": anchors[anchor[first]], "rest": _whole(halves, first, last, window - half), "owner": owner, "start": (first - offsets[owner]).astype(np.int32), "n": n.astype(np.int32)}
 
 
 def _records(doc: np.ndarray, text_key: np.ndarray, found: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
@@ -206,7 +221,7 @@ def _bundles(window: int, buckets: int):
     return run
 
 
-def _compare(buckets: int, opening: bool):
+def _compare(opening: bool):
     """Find the repeats among all records of a bucket. With ``opening``, also
     return the first of each kind of bundle where one anchor has several kinds."""
 
@@ -236,9 +251,32 @@ def _lists(batch: pa.RecordBatch) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     return owner, {k: batch[f"{k}s"].flatten().to_numpy(zero_copy_only=False) for k in ("start", "n", "open")}
 
 
-def _suffixes(window: int, buckets: int):
-    _, half = _parts(window)
-
+def _runs(text: np.ndarray, n: np.ndarray, window: int, width: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """Open bundles of ``n`` suffixes, whose bytes lie end to end, into runs of up to
+    ``width``: their records, and the bundle that each came from. Runs are
+    counted from the anchor, so equal windows fall into runs with equal digits."""
+    short, half = _parts(window)
+    anchors, halves = _hashes(text, window)
+    lengths = n + window - 1
+    begin = np.cumsum(lengths) - lengths
+    anchor = begin
+    if width > 1:
+        bounds = np.stack([begin, begin + window - short + 1], axis=1).ravel()
+        anchor = _place(np.minimum.reduceat(np.append(_ranked(anchors), np.uint64(2**64 - 1)), bounds)[::2])
+    bundle = np.repeat(np.arange(len(n)), n)
+    places = ranges(begin, n)
+    block = (anchor[bundle] - places) // width
+    new = np.ones(len(places), bool)
+    new[1:] = (block[1:] != block[:-1]) | (bundle[1:] != bundle[:-1])
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(places)) - 1
+    bundle, common = bundle[first], anchor[bundle[first]] - width * block[first]
+    first, last = places[first], places[last]
+    digit = _joined(halves[common], halves[common + window - width + 1 - half])
+    return {"digit": digit, "rest": _whole(halves, first, last, window - half), "start": first - begin[bundle], "n": (last - first + 1).astype(np.int32)}, bundle
+
+
+def _open(window: int, width: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc, text_key = batch["doc"].to_numpy(), batch["text_key"].to_numpy()
@@ -250,16 +288,8 @@ def _suffixes(window: int, buckets: int):
             opened = np.flatnonzero(found["open"])
             for some in np.array_split(opened, len(opened) // 8192 + 1) if len(opened) else []:
                 start, n, own = found["start"][some].astype(np.int64), found["n"][some].astype(np.int64), owner[some]
-                lengths = n + window - 1
-                _, halves = _hashes(data[ranges(offsets[own] + start, lengths)], window)
-                places = ranges(np.cumsum(lengths) - lengths, n)
-                parts.append(
-                    _records(
-                        doc,
-                        text_key,
-                        {"digit": halves[places], "rest": halves[places + window - half], "owner": np.repeat(own, n), "start": ranges(start, n).astype(np.int32), "n": np.ones(len(places), np.int32)},
-                    )
-                )
+                runs, bundle = _runs(data[ranges(offsets[own] + start, n + window - 1)], n, window, width)
+                parts.append(_records(doc, text_key, runs | {"owner": own[bundle], "start": (start[bundle] + runs["start"]).astype(np.int32)}))
             yield _pack(_all(parts), settled, buckets)
 
     return run
