@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from quarry.llm.bpe import encode_documents, read_ranks
 from quarry.llm.chat import read_back, training_examples
+from quarry.llm.language import fit_languages, language_of
 from quarry.llm.lines import drop_shared_lines
 from quarry.llm.repeats import remove_repeats
 from quarry.llm.simhash import near_duplicates
+from quarry.llm.topk import top_matches
 from quarry.sources.tables import read_table
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -61,3 +63,18 @@ def byte_pair_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best inner products for every hundredth vector, among all others."""
+    return top_matches(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document. A fifth of the documents, by a checksum of
+    their id, is held out of training; so are documents without id."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
+    model = fit_languages(docs.where(~held_out))
+    found = language_of(docs, F.col("text"), model)
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
