@@ -26,6 +26,7 @@ documents hold sends one record per batch to the task that compares it.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -48,7 +49,7 @@ def remove_repeats(
     removed runs), ``kept_sha256`` and, with ``keep_text``, the remaining bytes
     as ``kept`` (binary, since a removed run may end inside a character).
 
-    ``buckets`` is the number of groups that records are compared in, 16 for
+    ``buckets`` is the number of groups that records are compared in, 4 for
     each shuffle partition unless given; each group must fit in a task.
 
     A null text counts as empty. A null id comes before all others. Rows that
@@ -60,7 +61,7 @@ def remove_repeats(
         raise ValueError("window must be at least 4 bytes")
     spark = docs.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = buckets or 16 * partitions
+    buckets = buckets or 4 * partitions
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     texts = docs.select(
         F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("doc"), F.hash(text).alias("text_key"), text.alias("text")
@@ -180,18 +181,18 @@ def _ordered(records: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np
 
 def _pack(records: dict[str, np.ndarray], settled: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch:
     """Rows for the shuffle: the first record of each digit and rest by the
-    bucket of its digit; later ones, which are repeats already, by document."""
+    bucket of its digit; later ones, which are repeats already, in one row."""
     order, _, first = _ordered(records)
     repeats = _take(records, np.sort(order[~first]))
     records = _take(records, np.sort(order[first]))
-    rows = []
-    for done, part in ((False, records), (True, _all([repeats, settled]))):
-        bucket = ((part["doc"].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(20) if done else part["digit"]) % np.uint64(buckets)).astype(np.int64)
-        by_bucket = np.argsort(bucket, kind="stable")
-        edges = np.flatnonzero(np.diff(bucket[by_bucket], prepend=-1, append=-1)) if len(bucket) else []
-        for start, stop in zip(edges[:-1], edges[1:]):
-            own = by_bucket[start:stop]
-            rows.append((int(bucket[own[0]]), done, stop - start, b"".join(v[own].tobytes() for v in part.values())))
+    bucket = (records["digit"] % np.uint64(buckets)).astype(np.int64)
+    by_bucket = np.argsort(bucket, kind="stable")
+    edges = np.flatnonzero(np.diff(bucket[by_bucket], prepend=-1, append=-1)) if len(bucket) else []
+    parts = [(int(bucket[by_bucket[start]]), False, _take(records, by_bucket[start:stop])) for start, stop in zip(edges[:-1], edges[1:])]
+    settled = _all([repeats, settled])
+    if len(settled["doc"]):
+        parts.append((zlib.crc32(settled["doc"][:1].tobytes()) % buckets, True, settled))
+    rows = [(bucket, done, len(part["doc"]), b"".join(v.tobytes() for v in part.values())) for bucket, done, part in parts]
     columns = list(zip(*rows)) or [[], [], [], []]
     return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.bool_(), pa.int32(), pa.binary()))], names=["bucket", "settled", "size", "records"])
 
@@ -251,6 +252,19 @@ def _lists(batch: pa.RecordBatch) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     return owner, {k: batch[f"{k}s"].flatten().to_numpy(zero_copy_only=False) for k in ("start", "n", "open")}
 
 
+def _merged(owner: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranges by owner and place, with those that touch or overlap joined."""
+    order = np.lexsort([begin, owner])
+    owner, begin, end = owner[order], begin[order], end[order]
+    if not len(order):
+        return owner, begin, end
+    base = owner.astype(np.int64) << 40
+    reach = np.maximum.accumulate(base + end)
+    new = np.append(True, (base + begin)[1:] > reach[:-1])
+    last = np.append(np.flatnonzero(new)[1:], len(new)) - 1
+    return owner[new], begin[new], (reach[last] - base[new]).astype(end.dtype)
+
+
 def _runs(text: np.ndarray, n: np.ndarray, window: int, width: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """Open bundles of ``n`` suffixes, whose bytes lie end to end, into runs of up to
     ``width``: their records, and the bundle that each came from. Runs are
@@ -283,8 +297,9 @@ def _open(window: int, width: int, buckets: int):
             data, offsets = utf8_bytes(batch["text"])
             owner, found = _lists(batch)
             known, parts = ~found["open"], []
-            zeros = np.zeros(int(known.sum()), np.uint64)
-            settled = _records(doc, text_key, {"digit": zeros, "rest": zeros, "owner": owner[known], "start": found["start"][known], "n": found["n"][known]})
+            own, start, stop = _merged(owner[known], found["start"][known], found["start"][known] + found["n"][known])
+            zeros = np.zeros(len(own), np.uint64)
+            settled = _records(doc, text_key, {"digit": zeros, "rest": zeros, "owner": own, "start": start, "n": stop - start})
             opened = np.flatnonzero(found["open"])
             for some in np.array_split(opened, len(opened) // 8192 + 1) if len(opened) else []:
                 start, n, own = found["start"][some].astype(np.int64), found["n"][some].astype(np.int64), owner[some]
@@ -300,15 +315,9 @@ def _cut(window: int, keep_text: bool):
         for batch in batches:
             data, offsets = utf8_bytes(batch["text"])
             owner, found = _lists(batch)
-            order = np.lexsort([found["start"], owner])
-            owner = owner[order]
-            begin = offsets[owner] + found["start"][order]
-            end = begin + found["n"][order] + window - 1
-            reach = np.maximum.accumulate(end) if len(end) else end
-            new = np.ones(len(begin), bool)
-            new[1:] = (begin[1:] > reach[:-1]) | (owner[1:] != owner[:-1])
-            begin, end = begin[new], reach[np.append(np.flatnonzero(new)[1:], len(new)) - 1] if len(new) else reach
-            edges = np.searchsorted(owner[new], np.arange(batch.num_rows + 1))
+            begin = offsets[owner] + found["start"]
+            owner, begin, end = _merged(owner, begin, begin + found["n"] + window - 1)
+            edges = np.searchsorted(owner, np.arange(batch.num_rows + 1))
             kept, removed = [], []
             view = memoryview(data)
             for row in range(batch.num_rows):
