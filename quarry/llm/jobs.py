@@ -11,6 +11,7 @@ from quarry.llm.bpe import encode_documents, read_ranks
 from quarry.llm.chat import read_back, training_examples
 from quarry.llm.language import fit_languages, language_of
 from quarry.llm.lines import drop_shared_lines
+from quarry.llm.quality import judge, text_statistics
 from quarry.llm.repeats import remove_repeats
 from quarry.llm.simhash import near_duplicates
 from quarry.llm.topk import top_matches
@@ -78,3 +79,9 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_languages(docs.where(~held_out))
     found = language_of(docs, F.col("text"), model)
     return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document and whether the quality rules keep it."""
+    found = judge(text_statistics(read_table(spark, data_dir, "documents"), keep=["doc_id", "lang", "source"]))
+    return found.select("doc.doc_id", "stats.*", "base_failed", "kept")
