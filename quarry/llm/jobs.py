@@ -11,6 +11,8 @@ from quarry.llm.bpe import encode_documents, read_ranks
 from quarry.llm.chat import read_back, training_examples
 from quarry.llm.language import fit_languages, language_of
 from quarry.llm.lines import drop_shared_lines
+from quarry.llm.mixing import sample_by_targets, word_topic
+from quarry.llm.personal import KINDS, personal_spans
 from quarry.llm.quality import judge, text_statistics
 from quarry.llm.repeats import remove_repeats
 from quarry.llm.simhash import near_duplicates
@@ -85,3 +87,25 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document and whether the quality rules keep it."""
     found = judge(text_statistics(read_table(spark, data_dir, "documents"), keep=["doc_id", "lang", "source"]))
     return found.select("doc.doc_id", "stats.*", "base_failed", "kept")
+
+
+def target_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sampling probability and draw of every document, for tempered shares of source, language and topic."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")
+    found = mix_documents(docs)
+    return found.select("doc.doc_id", "doc.source", "doc.lang", F.col("margins.topic").substr(2, 10).cast("int").alias("topic"), "tokens", "probability", "sampled")
+
+
+def mix_documents(docs: DataFrame) -> DataFrame:
+    """:func:`sample_by_targets` for documents with text, source and lang; a token is four bytes of text."""
+    margins = {"source": F.col("source"), "language": F.col("lang"), "topic": word_topic("text")}
+    return sample_by_targets(docs, margins, F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / 4))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = personal_spans(read_table(spark, data_dir, "documents"))
+    name = lambda s: F.concat_ws(":", F.get(F.array(*map(F.lit, KINDS)), s["kind"]), s["start"].cast("string"), s["end"].cast("string"))
+    listed = lambda c: F.array_join(F.transform(c, name), ",")
+    counts = [F.size(F.filter("checked", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
+    return found.select("doc_id", *counts, F.sha2(listed("checked"), 256).alias("base_sha256"), listed("spans").alias("spans"))

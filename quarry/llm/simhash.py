@@ -63,22 +63,32 @@ def _fingerprint(text: bytes, width: int) -> int:
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 3, max_distance: int = 2, segments: int = 4) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``fingerprint`` (long) and
-    ``component_id``, the smallest id that links lead to, its own included.
+    """One row per row of ``docs``: ``doc_id``, ``fingerprint`` (long),
+    ``component_id``, the smallest id that links lead to, its own included, and
+    ``key`` and ``head_key``, hashes of id and text of the row and of its group's first row.
 
     ``max_distance`` must be even. Null ids are kept, and name a group only where
     all of its ids are null.
     """
     if max_distance % 2:
         raise ValueError("max_distance must be an even number of bits")
-    marked = docs.select(F.col(f"`{id_column}`").alias("doc_id"), fingerprint(F.col(f"`{text_column}`"), shingle_words).alias("fingerprint")).checkpoint()
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    links = fingerprint_links(distinct.select("fingerprint"), max_distance, segments)
-    groups = connected_components(links)
-    grouped = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
-    least = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(least, "component").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    identity, text = F.col(f"`{id_column}`"), F.col(f"`{text_column}`")
+    marked = docs.select(identity.alias("doc_id"), F.xxhash64(identity, text).alias("key"), fingerprint(text, shingle_words).alias("fingerprint")).checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")).alias("first")
+    distinct = marked.groupBy("fingerprint").agg(first).checkpoint()
+    groups = connected_components(fingerprint_links(distinct.select("fingerprint"), max_distance, segments))
+    grouped = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
+    named = grouped.join(grouped.groupBy("component").agg(F.min("first").alias("head")), "component").select("fingerprint", "head")
+    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", F.col("head.doc_id").alias("component_id"), "key", F.col("head.key").alias("head_key"))
+
+
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+    """``docs`` with one row of each group: the one with the smallest id, and of rows
+    that repeat this id the one with the least hash of its text."""
+    heads = near_duplicates(docs, id_column, text_column, shingle_words, max_distance).where("key = head_key").select("key").distinct()
+    columns = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+    keyed = docs.select(columns, F.xxhash64(F.col(f"`{id_column}`"), F.col(f"`{text_column}`")).alias("key"))
+    return keyed.join(heads, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int, segments: int = 4) -> DataFrame:
