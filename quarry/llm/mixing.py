@@ -61,7 +61,7 @@ def fit_margins(cells: DataFrame, names: list[str], temper: float, tolerance: fl
             out = out.withColumn("weight", F.col("weight") * F.col(f"{name}_target") / held)
         out = out.checkpoint()
         off = [F.abs(F.sum("weight").over(Window.partitionBy(f"margins.{m}")) / F.col(f"{m}_target") - 1) for m in names]
-        worst = out.select(F.greatest(*off).alias("off")).agg(F.max("off")).first()[0] or 0.0
+        worst = out.select(F.greatest(F.lit(0.0), *off).alias("off")).agg(F.max("off")).first()[0] or 0.0
         if worst < tolerance or worst >= 0.99 * before:
             return out.select("margins", "total", "weight")
         before = worst
