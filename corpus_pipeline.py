@@ -19,6 +19,11 @@ from quarry.session import fresh_path
 from quarry.sources.tables import read_table
 
 
+def _small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of a thousand, which bounds a worker's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     return judge(text_statistics(docs)).where("kept").select("doc.*")
@@ -26,6 +31,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the lines that ten or more of them share; those left without text go."""
+    _small_batches(spark)
     cut = drop_shared_lines(docs, min_docs=10, min_chars=1).select("doc.*")
     cut = cut.where(F.trim("text") != "")
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
@@ -33,6 +39,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
+    _small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
@@ -43,6 +50,7 @@ def target_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Byte-pair tokens of every document, by the rank file in TOKENIZER_DIR."""
+    _small_batches(spark)
     return encode_documents(docs, read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS)))
 
 
