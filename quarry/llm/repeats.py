@@ -49,7 +49,7 @@ def remove_repeats(
     removed runs), ``kept_sha256`` and, with ``keep_text``, the remaining bytes
     as ``kept`` (binary, since a removed run may end inside a character).
 
-    ``buckets`` is the number of groups that records are compared in, 4 for
+    ``buckets`` is the number of groups that records are compared in, one for
     each shuffle partition unless given; each group must fit in a task.
 
     A null text counts as empty. A null id comes before all others. Rows that
@@ -61,7 +61,7 @@ def remove_repeats(
         raise ValueError("window must be at least 4 bytes")
     spark = docs.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = buckets or 4 * partitions
+    buckets = buckets or partitions
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     texts = docs.select(
         F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("doc"), F.hash(text).alias("text_key"), text.alias("text")
