@@ -13,9 +13,9 @@ PHONE_FORMAT = "phone number format"
 EMAIL_FORMAT = "email format"
 DATE_FORMAT = "date format"
 
-# A cut between a phone number and its extension: a comma, or "ext" / "extn"
-# with an optional period, in any case, with the white space around it.
-PHONE_CUT = r"(?i)\s*(?:extn?\.?|,)\s*"
+# A cut between a phone number and its extension: a comma, or "ext" in any
+# case. What is left of a longer marker holds no digits and goes with them.
+PHONE_CUT = r"(?i),|ext"
 # A spelled-out "at" between white space, in any case.
 SPELLED_AT = r"(?i)\s+at\s+"
 # An address whose domain has no dot: text, one "@", then no "@" and no ".".

@@ -118,39 +118,31 @@ def cluster_applicants(spark: SparkSession, data_dir: str, seed: int = 42) -> Da
     return points
 
 
-def route_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route each question to an analysis type with a router learned from the
-    labelled user turns of the training sessions; the router is saved."""
+def _labelled_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User turns with a known route, once each."""
     sessions = read_table(spark, data_dir, "sessions")
-    labelled = (
+    return (
         sessions.where((F.col("role") == "user") & F.col("analysis_type").isNotNull())
         .dropDuplicates(["session_id", "turn", "role"])
-        .select("session_id", "text", routing.canonical_route(F.col("analysis_type")).alias("route"))
+        .select("session_id", "turn", "text", routing.canonical_route(F.col("analysis_type")).alias("route"))
         .where(F.col("route").isNotNull())
     )
-    train = labelled.where(~is_test(F.col("session_id")))
-    model = routing.fit_router(train)
+
+
+def route_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route each question to an analysis type with a router learned from all
+    labelled user turns; the router is saved."""
+    model = routing.fit_router(_labelled_turns(spark, data_dir).select("session_id", "text", "route"))
     model.write().overwrite().save(work_path(spark, data_dir, "models", "question_router"))
     questions = read_table(spark, data_dir, "questions")
     return routing.route(model, questions.select("query_id", F.col("question").alias("text")), "text", "query_id")
 
 
 def route_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out check of the router: accuracy on test sessions' user turns
-    beside the share of the most frequent label there (training the router
-    on the other sessions first)."""
-    from pyspark.ml import PipelineModel
-
-    route_questions(spark, data_dir)
-    sessions = read_table(spark, data_dir, "sessions")
-    labelled = (
-        sessions.where((F.col("role") == "user") & F.col("analysis_type").isNotNull())
-        .dropDuplicates(["session_id", "turn", "role"])
-        .select("session_id", "turn", "text", routing.canonical_route(F.col("analysis_type")).alias("route"))
-        .where(F.col("route").isNotNull())
-        .withColumn("row_key", F.concat_ws(":", "session_id", "turn"))
-    )
-    model = PipelineModel.load(work_path(spark, data_dir, "models", "question_router"))
+    """Held-out check of the router: a fit on the training sessions, its accuracy
+    on the other sessions' user turns, and the share of the most frequent label there."""
+    labelled = _labelled_turns(spark, data_dir).withColumn("row_key", F.concat_ws(":", "session_id", "turn"))
+    model = routing.fit_router(labelled.where(~is_test(F.col("session_id"))).select("session_id", "text", "route"))
     test = labelled.where(is_test(F.col("session_id")))
     routed = routing.route(model, test.select("row_key", "text"), "text", "row_key")
     joined = test.join(routed, "row_key")

@@ -95,8 +95,8 @@ CATEGORICAL_VALUES_SQL = (
     + "\nUNION ALL\n".join(_cell_sql(n, k) for n, k in APPLICANT_COLUMNS)
     + """
 ), counts AS (SELECT column_name, value, any_value(kind) AS kind, count(*) AS n FROM cells GROUP BY column_name, value),
-sizes AS (SELECT column_name, count(value) AS nd, any_value(kind) AS kind FROM counts GROUP BY column_name),
-cats AS (SELECT column_name, nd > 20 AS truncated FROM sizes WHERE kind = 'string' OR nd < 10),
+sizes AS (SELECT column_name, count(value) AS nd, count(*) AS n_shown, any_value(kind) AS kind FROM counts GROUP BY column_name),
+cats AS (SELECT column_name, n_shown > 20 AS truncated FROM sizes WHERE kind = 'string' OR nd < 10),
 ranked AS (
   SELECT c.column_name, row_number() OVER (PARTITION BY c.column_name ORDER BY c.n DESC, c.value ASC NULLS LAST) AS rank,
          c.value, c.n, t.truncated

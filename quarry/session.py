@@ -73,7 +73,8 @@ def work_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """
     from quarry import __version__
 
-    digest = hashlib.sha1(f"{os.path.abspath(data_dir)}|{__version__}".encode("utf-8")).hexdigest()[:12]
+    place = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    digest = hashlib.sha1(f"{place}|{__version__}".encode("utf-8")).hexdigest()[:12]
     base = shared_dir(spark).rstrip("/")
     return "/".join([base, "quarry", digest, *parts])
 

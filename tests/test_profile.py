@@ -50,7 +50,7 @@ def test_categorical_values_rank_cap_and_text(spark):
     rows = [(1e7, "a")] * 3 + [(2.0, "b")] * 3 + [(None, None)] * 2 + [(NAN, "c")]
     df = spark.createDataFrame(rows, "d double, s string")
     got = [(r["column_name"], r["rank"], r["value"], r["n"], r["truncated"]) for r in ops.categorical_values(df, cap=2).orderBy("column_name", "rank").collect()]
-    assert got == [("d", 1, "10000000.0", 3, False), ("d", 2, "2.0", 3, False), ("s", 1, "a", 3, True), ("s", 2, "b", 3, True)]
+    assert got == [("d", 1, "10000000.0", 3, True), ("d", 2, "2.0", 3, True), ("s", 1, "a", 3, True), ("s", 2, "b", 3, True)]
 
 
 def test_profile_jobs_do_not_multiply_with_width(spark):
@@ -80,3 +80,9 @@ def test_profile_text_has_plain_numbers(spark, sf_small):
 
 def test_categorical_values_match_sql(spark, sf_mid):
     assert_same(jobs.categorical_values(spark, sf_mid), duck(sf_mid), jobs.CATEGORICAL_VALUES_SQL)
+
+
+def test_missing_values_count_towards_truncation(spark):
+    df = spark.createDataFrame([(f"v{i:02d}",) for i in range(20)] + [(None,)], "c string")
+    rows = ops.categorical_values(df).collect()
+    assert len(rows) == 20 and all(r.truncated for r in rows)
