@@ -2,7 +2,7 @@
 
 Documents are rows ``(path, text)``; chunks are rows ``(path, chunk_id,
 chunk)``; the index is a stored table of chunks with their embeddings, keyed
-by ``(path, chunk_id)``. Questions are a table too, so one job answers a whole
+by path, version of the file (a digest of its bytes) and chunk. Questions are a table too, so one job answers a whole
 batch of them.
 """
 
@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import EMBED_DIM, SENTENCE_BREAK, distinct_tokens, lexical_embedding, sentences
 from quarry.operators.layout import running_before, spread
-from quarry.operators.search import nearest
-from quarry.session import path_exists
+from quarry.operators.search import nearest, nearest_pairs, squared_distance
+from quarry.sources.tables import read_written
 
 CHUNK_SIZE = 1000
-INDEX_KEY = ["path", "chunk_id"]
+INDEX_KEY = ["path", "digest", "chunk_id"]
+INDEX_SCHEMA = "path string, digest string, chunk_id int, chunk string, embedding array<float>"
 
 
 def chunk_text(docs: DataFrame, keys: list[str], text_col: str = "text", size: int = CHUNK_SIZE, out_col: str = "chunk") -> DataFrame:
@@ -38,45 +39,39 @@ def embed(df: DataFrame, text_col: str, out_col: str = "embedding", dim: int = E
 
 
 def index_rows(texts: DataFrame, dim: int = EMBED_DIM) -> DataFrame:
-    """``(path, chunk_id, chunk, embedding)`` for extracted texts ``(path, text)``."""
-    chunks = chunk_text(spread(texts.where(F.col("text").isNotNull())), ["path"])
+    """``(path, chunk_id, chunk, embedding)`` for extracted texts ``(path, text)``, with
+    their ``digest`` where they have one."""
+    keys = [c for c in ("path", "digest") if c in texts.columns]
+    chunks = chunk_text(spread(texts.where(F.col("text").isNotNull())), keys)
     return embed(spread(chunks), "chunk", "embedding", dim)
 
 
 def append_to_index(spark: SparkSession, rows: DataFrame, index_path: str) -> DataFrame:
-    """Append rows whose ``(path, chunk_id)`` is not in the stored index yet.
+    """Append rows whose path, digest and chunk are not in the stored index yet.
 
     Existing rows are never replaced, so appending the same batch twice
     changes nothing. Returns the index as stored afterwards.
     """
-    if path_exists(spark, index_path):
-        existing = spark.read.parquet(index_path).select(*INDEX_KEY)
-        fresh = rows.join(existing, INDEX_KEY, "left_anti")
-    else:
-        fresh = rows
-    fresh.select("path", "chunk_id", "chunk", "embedding").write.mode("append").parquet(index_path)
-    return spark.read.parquet(index_path)
+    fresh = rows.join(read_written(spark, index_path, INDEX_SCHEMA).select(*INDEX_KEY), INDEX_KEY, "left_anti")
+    fresh.select("path", "digest", "chunk_id", "chunk", "embedding").write.mode("append").parquet(index_path)
+    return read_written(spark, index_path, INDEX_SCHEMA)
 
 
 def retrieve(index: DataFrame, questions: DataFrame, k: int = 5, dim: int = EMBED_DIM, scope_col: str | None = "about_path") -> DataFrame:
     """``(query_id, rank, path, chunk_id, chunk, distance)``: the ``k`` chunks nearest
-    each non-NULL question; a question with a scope path only sees that file's chunks."""
+    each non-NULL question; a question with a scope path only sees that file's chunks.
+
+    Vectors are searched with the chunks' keys alone; the texts are joined to the hits."""
+    keys = ["path", "chunk_id"]
     asked = questions.where(F.col("question").isNotNull())
-    cols = ["query_id", "question"] + ([scope_col] if scope_col and scope_col in questions.columns else [])
-    vectors = embed(asked.select(*cols), "question", "vector", dim)
-    scoped = scope_col if scope_col and scope_col in questions.columns else None
-    return nearest(
-        vectors,
-        index,
-        k,
-        query_id="query_id",
-        query_vector="vector",
-        item_keys=("path", "chunk_id"),
-        item_vector="embedding",
-        payload=("chunk",),
-        query_scope=scoped,
-        item_scope="path" if scoped else None,
-    ).select("query_id", "rank", "path", "chunk_id", "chunk", "distance")
+    scoped = scope_col if scope_col in questions.columns else None
+    free = asked.where(F.col(scoped).isNull()) if scoped else asked
+    vectors = embed(free.select("query_id", "question"), "question", "vector", dim).select("query_id", "vector").checkpoint()
+    hits = nearest(vectors, index, k, item_keys=tuple(keys), item_vector="embedding")
+    if scoped:
+        inside = embed(asked.where(F.col(scoped).isNotNull()).select("query_id", "question", F.col(scoped).alias("path")), "question", "vector", dim)
+        hits = hits.unionByName(nearest_pairs(inside.join(index.select(*keys, "embedding"), "path"), k, ["query_id"], keys))
+    return hits.join(index.select(*keys, "chunk"), keys).select("query_id", "rank", "path", "chunk_id", "chunk", "distance")
 
 
 def assemble_context(hits: DataFrame, key: str = "query_id", separator: str = ",") -> DataFrame:
@@ -156,11 +151,6 @@ def conversation_context(sessions: DataFrame, base: str = "") -> DataFrame:
     return grouped.select("session_id", context.alias("context"), "n_turns")
 
 
-def _squared_distance(a: Column, b: Column) -> Column:
-    terms = F.zip_with(a, b, lambda x, y: (x.cast("double") - y.cast("double")) * (x.cast("double") - y.cast("double")))
-    return F.aggregate(terms, F.lit(0.0).cast("double"), lambda acc, v: acc + v)
-
-
 def session_grounded_hits(sessions: DataFrame, k: int = 5, base: str = "", size: int = CHUNK_SIZE, dim: int = EMBED_DIM) -> DataFrame:
     """For each user turn, the ``k`` chunks nearest its text among the chunks of
     the context its session had built before that turn.
@@ -184,24 +174,13 @@ def session_grounded_hits(sessions: DataFrame, k: int = 5, base: str = "", size:
         "session_id", "turn", F.col("text").alias("question"), F.col("L").cast("long").alias("L")
     ).where(F.col("L") > 0)
     whole = conversation_context(sessions, base).select("session_id", "context")
-    full_chunks = embed(spread(chunk_text(whole, ["session_id"], "context", size)), "chunk", "embedding", dim)
+    full_chunks = embed(spread(chunk_text(whole, ["session_id"], "context", size)), "chunk", "embedding", dim).checkpoint()
     asked = embed(users, "question", "vector", dim).withColumn("qid", F.concat_ws(":", "session_id", "turn")).withColumn(
         "limit", F.floor(F.col("L") / size).cast("long")
     )
-    shared = nearest(
-        asked.select("qid", "vector", F.col("session_id").alias("scope"), "limit"),
-        full_chunks.withColumn("scope", F.col("session_id")),
-        k,
-        query_id="qid",
-        query_vector="vector",
-        item_keys=("chunk_id",),
-        item_vector="embedding",
-        payload=("chunk",),
-        query_scope="scope",
-        item_scope="scope",
-        query_limit="limit",
-        item_order="chunk_id",
-    ).select("qid", "chunk_id", "chunk", "distance")
+    earlier = asked.select("qid", "session_id", "vector", "limit").join(full_chunks, "session_id").where(F.col("chunk_id") < F.col("limit"))
+    shared = nearest_pairs(earlier, k, ["qid", "session_id"], ["chunk_id"])
+    shared = shared.join(full_chunks.select("session_id", "chunk_id", "chunk"), ["session_id", "chunk_id"]).select("qid", "chunk_id", "chunk", "distance")
     partial_len = (F.col("L") % size).cast("int")
     partial = (
         asked.where(partial_len > 0)
@@ -213,7 +192,7 @@ def session_grounded_hits(sessions: DataFrame, k: int = 5, base: str = "", size:
             "vector",
         )
     )
-    partial = embed(partial, "chunk", "embedding", dim).select("qid", "chunk_id", "chunk", _squared_distance(F.col("vector"), F.col("embedding")).alias("distance"))
+    partial = embed(partial, "chunk", "embedding", dim).select("qid", "chunk_id", "chunk", squared_distance(F.col("vector"), F.col("embedding")).alias("distance"))
     hits = shared.unionByName(partial)
     order = Window.partitionBy("qid").orderBy(F.col("distance").asc(), F.col("chunk_id").asc())
     ranked = hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -1,136 +1,105 @@
-"""Exact k-nearest-neighbour search by squared Euclidean distance.
-
-The items (chunks, vectors) stay where they are; the queries are broadcast in
-batches whose size is checked, and each task scores its items against every
-query of the batch with matrix products on Arrow batches. Candidates within a
-rounding tolerance of each query's k-th best are re-scored exactly, term by
-term in double precision, so ties are kept and broken by the item key. Each
-task emits at most k rows per query; Spark then keeps the k best per query
-(``row_number`` over a window, which it trims per partition before the
-shuffle). No query-item pair is ever materialized as a row.
+"""Nearest-neighbour search by squared Euclidean distance.
+
+Queries and items are both tables, and neither passes through the driver. They
+are dealt into blocks of bounded size; each task gets one block of queries and
+one of items, scores them with matrix products and returns at most ``k`` items
+per query. Spark then keeps the ``k`` best per query (``row_number`` over a
+window, which it trims per partition before the shuffle). Candidates within a
+rounding tolerance of a block's k-th best are scored again term by term in
+double precision, so ties are kept and broken by the item key.
+
+Queries that only see the items of one scope (a file, a session) are joined on
+that scope instead: see :func:`nearest_pairs`.
 """
 
 from __future__ import annotations
 
-import math
 import sys
-from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The scoring kernel runs inside Python workers; ship it by value so workers
+# The scoring functions run inside Python workers; ship them by value so workers
 # need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Upper bound for one broadcast batch of query vectors.
-MAX_QUERY_BATCH_BYTES = 128 * 1024 * 1024
-# Upper bound for the broadcast list centers of the approximate search.
-MAX_CENTER_BYTES = 64 * 1024 * 1024
-QUERY_BLOCK = 256
-
-
-@dataclass
-class QueryBatch:
-    ids: np.ndarray  # query ids
-    vectors: np.ndarray  # float64, (n, dim)
-    scopes: list | None  # per query: None (all items) or the required scope value
-    probes: np.ndarray | None  # per query: allowed partition labels (approximate search)
-    limits: np.ndarray | None = None  # per query: items must have order below this
-
-
-def _stack(vectors) -> np.ndarray:
-    if len(vectors) == 0:
-        return np.zeros((0, 0))
-    return np.stack([np.asarray(v, dtype=np.float64) for v in vectors])
-
-
-def _score_batch(batch: QueryBatch, items: pd.DataFrame, vector_col: str, key_cols: list[str], k: int,
-                 exclude_self: str | None, scope_col: str | None, label_col: str | None,
-                 order_col: str | None = None) -> pd.DataFrame | None:
-    if len(items) == 0 or len(batch.ids) == 0:
-        return None
-    C = _stack(items[vector_col].values)
-    if C.shape[1] != batch.vectors.shape[1]:
-        return None
-    c_norm = np.einsum("ij,ij->i", C, C)
-    rows_q, rows_i, rows_d = [], [], []
-    item_ids = items[exclude_self].values if exclude_self else None
-    item_scope = items[scope_col].values if scope_col else None
-    item_label = items[label_col].values if label_col else None
-    query_order = np.arange(len(batch.ids))
-    if batch.probes is not None:
-        present = np.unique(item_label)
-        wanted = np.isin(batch.probes, present).any(axis=1)
-        query_order = query_order[wanted]
-    for start in range(0, len(query_order), QUERY_BLOCK):
-        qi = query_order[start:start + QUERY_BLOCK]
-        Q = batch.vectors[qi]
-        q_norm = np.einsum("ij,ij->i", Q, Q)
-        D = q_norm[:, None] + c_norm[None, :] - 2.0 * (Q @ C.T)
-        np.maximum(D, 0.0, out=D)
-        blocked = np.zeros(D.shape, dtype=bool)
-        if exclude_self:
-            blocked |= batch.ids[qi][:, None] == item_ids[None, :]
-        if scope_col and batch.scopes is not None:
-            scopes = np.array([batch.scopes[j] for j in qi], dtype=object)
-            scoped = np.array([s is not None for s in scopes])
-            if scoped.any():
-                blocked[scoped] |= scopes[scoped][:, None] != item_scope[None, :]
-        if batch.probes is not None:
-            blocked |= ~(batch.probes[qi][:, :, None] == item_label[None, None, :]).any(axis=1)
-        if order_col and batch.limits is not None:
-            blocked |= items[order_col].values[None, :] >= batch.limits[qi][:, None]
-        D[blocked] = np.inf
-        kk = min(k, D.shape[1])
-        kth = np.partition(D, kk - 1, axis=1)[:, kk - 1]
-        tol = 1e-9 * (1.0 + q_norm + c_norm.max())
-        cand_q, cand_i = np.nonzero((D <= (kth + tol)[:, None]) & np.isfinite(D))
-        if len(cand_q) == 0:
-            continue
-        diff = C[cand_i] - Q[cand_q]
-        exact = np.einsum("ij,ij->i", diff, diff)
-        rows_q.append(qi[cand_q])
-        rows_i.append(cand_i)
-        rows_d.append(exact)
-    if not rows_q:
-        return None
-    cand = pd.DataFrame({"_q": np.concatenate(rows_q), "_i": np.concatenate(rows_i), "distance": np.concatenate(rows_d)})
-    for c in key_cols:
-        cand[c] = items[c].values[cand["_i"].values]
-    cand = cand.sort_values(["_q", "distance", *key_cols], kind="mergesort")
-    return cand.groupby("_q", sort=False).head(k)
-
-
-def _query_batches(queries: DataFrame, id_col: str, vector_col: str, scope_col: str | None, probe_col: str | None, limit_col: str | None = None) -> list[QueryBatch]:
-    """Read the query vectors in batches of bounded size (one job per batch)."""
-    sizes = queries.select(F.count(F.lit(1)).alias("n"), F.max(F.size(vector_col)).alias("dim")).collect()[0]
-    n, dim = sizes["n"], sizes["dim"] or 0
-    if n == 0:
-        return []
-    per_query = max(dim, 1) * 8 + 64
-    n_batches = max(1, math.ceil(n * per_query / MAX_QUERY_BATCH_BYTES))
-    cols = [id_col, vector_col] + ([scope_col] if scope_col else []) + ([probe_col] if probe_col else []) + ([limit_col] if limit_col else [])
-    batches = []
-    for b in range(n_batches):
-        part = queries if n_batches == 1 else queries.where(F.pmod(F.xxhash64(F.col(id_col)), F.lit(n_batches)) == b)
-        pdf = part.select(*cols).toPandas()
-        if len(pdf) == 0:
-            continue
-        batches.append(
-            QueryBatch(
-                ids=pdf[id_col].values,
-                vectors=_stack(pdf[vector_col].values),
-                scopes=list(pdf[scope_col].values) if scope_col else None,
-                probes=_stack(pdf[probe_col].values).astype(np.int64) if probe_col else None,
-                limits=pdf[limit_col].values.astype(np.int64) if limit_col else None,
-            )
-        )
-    return batches
+# Most rows of a block, and how few queries a block may hold to occupy more tasks.
+QUERY_ROWS = 4096
+LEAST_QUERY_ROWS = 256
+ITEM_ROWS = 16384
+# Queries scored by one matrix product, and candidates scored again at once.
+PRODUCT_ROWS = 256
+PAIRS_AT_ONCE = 1 << 16
+
+
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length as the rows of a matrix; missing components are NaN."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    values = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    return values.reshape(len(column), len(values) // max(len(column), 1))
+
+
+def _squared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    difference = a - b
+    return np.einsum("ij,ij->i", difference, difference)
+
+
+def _best_places(queries: np.ndarray, items: np.ndarray, k: int, ids: tuple[np.ndarray, np.ndarray] | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of each query and its ``k`` nearest items, and their distances; ties go
+    to the earlier item. With ``ids`` of queries and items, equal ids never match."""
+    item_norms = np.einsum("ij,ij->i", items, items)
+    longest = item_norms[np.isfinite(item_norms)].max(initial=0.0)
+    found = []
+    for start in range(0, len(queries), PRODUCT_ROWS):
+        part = queries[start : start + PRODUCT_ROWS]
+        norms = np.einsum("ij,ij->i", part, part)
+        about = norms[:, None] + item_norms - 2.0 * (part @ items.T)
+        if ids:
+            about[ids[0][start : start + PRODUCT_ROWS, None] == ids[1]] = np.inf
+        about[~np.isfinite(about)] = np.inf
+        last = min(k, len(items)) - 1
+        reach = np.partition(about, last, axis=1)[:, last] + 1e-9 * (1.0 + norms + longest)
+        query, item = np.nonzero((about <= reach[:, None]) & np.isfinite(about))
+        cuts = range(0, len(query), PAIRS_AT_ONCE)
+        exact = np.concatenate([np.zeros(0), *[_squared(part[query[c : c + PAIRS_AT_ONCE]], items[item[c : c + PAIRS_AT_ONCE]]) for c in cuts]])
+        order = np.lexsort((item, exact, query))
+        query, item, exact = query[order], item[order], exact[order]
+        kept = np.arange(len(query)) - np.searchsorted(query, query) < k
+        found.append((query[kept] + start, item[kept], exact[kept]))
+    return tuple(np.concatenate(parts) for parts in zip(*found))
+
+
+def squared_distance(a: Column, b: Column) -> Column:
+    """The squared distance of two vectors of equal length, in Arrow batches."""
+
+    def run(left: pa.Array, right: pa.Array) -> pa.Array:
+        lengths = left.value_lengths().to_numpy(zero_copy_only=False)
+        out = np.zeros(len(left))
+        for length in np.unique(lengths):
+            rows = np.flatnonzero(lengths == length)
+            out[rows] = _squared(_matrix(left.take(pa.array(rows))), _matrix(right.take(pa.array(rows))))
+        return pa.array(out)
+
+    return F.arrow_udf(run, "double")(a, b)
+
+
+def _ranked(hits: DataFrame, k: int, query_keys: list[str], item_keys: list[str]) -> DataFrame:
+    order = Window.partitionBy(*query_keys).orderBy("distance", *item_keys)
+    ranked = hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select(*query_keys, F.col("rank").cast("int").alias("rank"), *item_keys, "distance")
+
+
+def nearest_pairs(pairs: DataFrame, k: int, query_keys: list[str], item_keys: list[str], query_vector: str = "vector", item_vector: str = "embedding") -> DataFrame:
+    """``(*query_keys, rank, *item_keys, distance)``: the ``k`` nearest items of each
+    query among the candidate ``pairs``, which come from a join on the queries' scope."""
+    comparable = pairs.where(F.size(query_vector) == F.size(item_vector))
+    scored = comparable.select(*query_keys, *item_keys, squared_distance(F.col(query_vector), F.col(item_vector)).alias("distance"))
+    return _ranked(scored.where(~F.isnan("distance")), k, query_keys, item_keys)
 
 
 def nearest(
@@ -141,83 +110,51 @@ def nearest(
     query_vector: str = "vector",
     item_keys: tuple = ("item_id",),
     item_vector: str = "vector",
-    payload: tuple = (),
     exclude_self: str | None = None,
-    query_scope: str | None = None,
-    item_scope: str | None = None,
-    query_probes: str | None = None,
-    item_label: str | None = None,
-    query_limit: str | None = None,
-    item_order: str | None = None,
-    partitions: int | None = None,
+    query_list: str | None = None,
+    item_list: str | None = None,
+    lists: int = 1,
 ) -> DataFrame:
-    """The ``k`` items nearest each query, nearest first, ties by ``item_keys``.
-
-    Returns ``(query_id, rank, *item_keys, *payload, distance)``. With
-    ``exclude_self`` an item whose key equals the query id is skipped; with
-    ``query_scope``/``item_scope`` a query with a non-NULL scope only sees
-    items of that scope; with ``query_probes``/``item_label`` a query only sees
-    items whose label is among its probes (approximate search); with
-    ``query_limit``/``item_order`` a query only sees items whose order is
-    below its limit. Queries and items whose vector lengths differ are never
-    compared: each vector length is searched separately.
+    """``(query_id, rank, *item_keys, distance)``: the ``k`` items nearest each query,
+    nearest first, ties by ``item_keys``.
+
+    With ``exclude_self`` an item whose key equals the query id is skipped. With
+    ``query_list`` and ``item_list`` a query row only sees the items of its list (one of
+    about ``lists``); a query may have a row for each of several lists. Vectors of
+    different lengths are never compared. Both inputs are read twice, first for their
+    sizes: checkpoint an input that is costly to compute.
     """
     spark = queries.sparkSession
-    key_cols = list(item_keys)
-    item_cols = list(dict.fromkeys(key_cols + [item_vector] + list(payload) + [c for c in (item_scope, item_label, item_order) if c]))
-    items = items.select(*item_cols).where(F.col(item_vector).isNotNull())
-    parallelism = partitions or spark.sparkContext.defaultParallelism
-    if items.rdd.getNumPartitions() < parallelism:
-        items = items.repartition(parallelism)
-    item_schema = items.schema
-    qid_type = queries.schema[query_id].dataType
-    out_fields = [T.StructField(query_id, qid_type)] + [item_schema[c] for c in key_cols] + [item_schema[c] for c in payload if c not in key_cols] + [T.StructField("distance", T.DoubleType())]
-    out_schema = T.StructType(out_fields)
-    out_cols = [f.name for f in out_fields]
-    results = []
-    # the query vectors are read several times below (lengths, sizes, batches): compute them once
-    queries = queries.where(F.col(query_vector).isNotNull()).persist()
-    lengths = [r[0] for r in queries.select(F.size(query_vector)).distinct().limit(1000).collect()]
-    batches = []
-    for length in lengths:
-        same_length = queries.where(F.size(query_vector) == length)
-        for batch in _query_batches(same_length, query_id, query_vector, query_scope, query_probes, query_limit):
-            batches.append((length, batch))
-    queries.unpersist()
-    for length, batch in batches:
-        shipped = spark.sparkContext.broadcast(
-            {"ids": batch.ids, "vectors": batch.vectors, "scopes": batch.scopes, "probes": batch.probes, "limits": batch.limits}
-        )
-        length_items = items.where(F.size(item_vector) == length) if len(lengths) > 1 else items
-
-        def kernel(frames, shipped=shipped):
-            qb = QueryBatch(**shipped.value)
-            best = []
-            for frame in frames:
-                frame = frame[frame[item_vector].map(len) == qb.vectors.shape[1]] if len(frame) else frame
-                scored = _score_batch(qb, frame, item_vector, key_cols, k, exclude_self, item_scope, item_label, item_order)
-                if scored is None:
-                    continue
-                for c in payload:
-                    if c not in key_cols:
-                        scored[c] = frame[c].values[scored["_i"].values]
-                best.append(scored)
-            if not best:
-                return
-            merged = pd.concat(best, ignore_index=True).sort_values(["_q", "distance", *key_cols], kind="mergesort")
-            merged = merged.groupby("_q", sort=False).head(k)
-            merged[query_id] = qb.ids[merged["_q"].values]
-            yield merged[out_cols]
-
-        results.append(length_items.mapInPandas(kernel, out_schema))
-    if not results:
-        return spark.createDataFrame([], T.StructType(out_fields[:1] + [T.StructField("rank", T.IntegerType())] + out_fields[1:]))
-    hits = results[0]
-    for more in results[1:]:
-        hits = hits.unionByName(more)
-    order = Window.partitionBy(query_id).orderBy(F.col("distance").asc(), *[F.col(c).asc() for c in key_cols])
-    ranked = hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select(query_id, F.col("rank").cast("int").alias("rank"), *out_cols[1:])
+    keys = [f"_key{i}" for i in range(len(item_keys))]
+    group = ["_length", "_list"]
+    shape = lambda vector, name: [F.size(vector).alias("_length"), (F.col(name) if name else F.lit(0)).cast("long").alias("_list"), F.col(vector).alias("_vector")]
+    asked = queries.where(F.col(query_vector).isNotNull()).select(F.col(query_id).alias("_query"), *shape(query_vector, query_list))
+    stored = items.where(F.col(item_vector).isNotNull()).select(*[F.col(c).alias(a) for c, a in zip(item_keys, keys)], *shape(item_vector, item_list))
+
+    counts = asked.groupBy(*group).agg(F.count("*").alias("asked")).join(stored.groupBy(*group).agg(F.count("*").alias("stored")), group)
+    counts = counts.withColumn("_item_blocks", F.ceil(F.col("stored") / ITEM_ROWS))
+    occupied = F.least(F.ceil(F.col("asked") / LEAST_QUERY_ROWS), F.ceil(F.lit(spark.sparkContext.defaultParallelism / lists) / F.col("_item_blocks")))
+    # one row for each list and vector length, whatever the number of vectors
+    blocks = F.broadcast(counts.select(*group, "_item_blocks", F.greatest(F.ceil(F.col("asked") / QUERY_ROWS), occupied).alias("_query_blocks")))
+    dealt = lambda names, into: F.pmod(F.xxhash64(*names), F.col(into))
+    each = lambda number: F.explode(F.sequence(F.lit(0).cast("long"), F.col(number) - 1))
+    asked = asked.join(blocks, group).select(*group, "_query", "_vector", dealt(["_query"], "_query_blocks").alias("_q"), each("_item_blocks").alias("_i"))
+    stored = stored.join(blocks, group).select(*group, *keys, "_vector", dealt(keys, "_item_blocks").alias("_i"), each("_query_blocks").alias("_q"))
+
+    fields = [T.StructField("_query", asked.schema["_query"].dataType), *[T.StructField(a, stored.schema[a].dataType) for a in keys], T.StructField("distance", T.DoubleType())]
+    own_key = keys[item_keys.index(exclude_self)] if exclude_self else None
+
+    def score(left: pa.Table, right: pa.Table) -> pa.Table:
+        right = right.sort_by([(key, "ascending") for key in keys])
+        ids = (left["_query"].to_numpy(), right[own_key].to_numpy()) if own_key else None
+        query, item, distance = _best_places(_matrix(left["_vector"]), _matrix(right["_vector"]), k, ids)
+        chosen = right.select(keys).take(pa.array(item))
+        return pa.table([left["_query"].take(pa.array(query)), *chosen.columns, pa.array(distance)], names=["_query", *keys, "distance"])
+
+    cells = [*group, "_q", "_i"]
+    hits = asked.groupBy(*cells).cogroup(stored.groupBy(*cells)).applyInArrow(score, T.StructType(fields))
+    best = _ranked(hits, k, ["_query"], keys)
+    return best.select(F.col("_query").alias(query_id), "rank", *[F.col(a).alias(c) for a, c in zip(keys, item_keys)], "distance")
 
 
 def approximate_nearest(
@@ -225,7 +162,7 @@ def approximate_nearest(
     k: int,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-    lists: int | None = None,
+    lists: int = 32,
     probes: int | None = None,
     target_recall: float = 0.95,
     calibration_queries: int = 256,
@@ -233,80 +170,49 @@ def approximate_nearest(
 ) -> DataFrame:
     """Approximate k nearest other vectors with an inverted-file layout.
 
-    MLlib k-means splits the vectors into ``lists`` groups (default about the
-    square root of their number, capped so the broadcast centers stay within
-    ``MAX_CENTER_BYTES``) and the vectors are partitioned by group;
-    each query is scored only against the vectors of its ``probes`` nearest
-    groups. Without a fixed ``probes``, the number is calibrated: on a sample
-    of about ``calibration_queries`` queries (chosen by a hash of the id) the
-    exact answer is computed and probes widen until the sample's recall
-    reaches ``target_recall``. Returned distances are exact; only the
-    candidate set is approximate.
+    MLlib k-means deals the vectors into ``lists`` groups, and each query is scored only
+    against its ``probes`` nearest groups. Without a fixed ``probes``, the exact answers of
+    about ``calibration_queries`` queries (chosen by a hash of the id) show how many groups
+    hold ``target_recall`` of the true neighbours. Distances are exact; only the candidates
+    are approximate. A query whose groups hold fewer than ``k`` others is answered exactly.
     """
+    usable = vectors.select(F.col(id_col).alias("query_id"), F.col(vector_col).alias("vector")).where(F.col(vector_col).isNotNull())
+    parts = [
+        _search_lists(usable.where(F.size("vector") == row["length"]), row["n"], k, lists, probes, target_recall, calibration_queries, seed)
+        for row in usable.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("n")).collect()
+    ]
+    kind = usable.schema["query_id"].dataType.simpleString()
+    out = vectors.sparkSession.createDataFrame([], f"query_id {kind}, rank int, item_id {kind}, distance double")
+    for part in parts:
+        out = out.unionByName(part)
+    return out.withColumnRenamed("item_id", id_col)
+
+
+def _search_lists(same: DataFrame, n: int, k: int, lists: int, probes: int | None, target_recall: float, calibration_queries: int, seed: int) -> DataFrame:
+    """:func:`approximate_nearest` for ``n`` vectors of one length."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    spark = vectors.sparkSession
-    usable = vectors.select(id_col, vector_col).where(F.col(vector_col).isNotNull())
-    lengths = [r[0] for r in usable.select(F.size(vector_col)).distinct().limit(1000).collect()]
-    parts = []
-    for length in lengths:
-        same = usable.where(F.size(vector_col) == length).withColumn("_features", array_to_vector(F.col(vector_col))).persist()
-        n = same.count()
-        most_lists = max(1, MAX_CENTER_BYTES // (8 * max(int(length), 1)))
-        n_lists = max(1, min(n, lists or int(round(math.sqrt(n))), most_lists))
-        model = KMeans(k=n_lists, seed=seed, featuresCol="_features", predictionCol="_list", maxIter=10).fit(same)
-        centers = np.array([c for c in model.clusterCenters()], dtype=np.float64)
-        assigned = model.transform(same).select(id_col, vector_col, F.col("_list").cast("long").alias("_list"))
-        shipped = spark.sparkContext.broadcast(centers)
-
-        def ranked_lists(frames, shipped=shipped):
-            c = shipped.value
-            for frame in frames:
-                q = _stack(frame[vector_col].values)
-                d = (q * q).sum(1)[:, None] + (c * c).sum(1)[None, :] - 2.0 * q @ c.T
-                order = np.argsort(d, axis=1, kind="stable")
-                yield pd.DataFrame({"query_id": frame[id_col].values, "vector": list(frame[vector_col].values), "lists": list(order.astype(np.int64))})
-
-        probe_schema = T.StructType(
-            [T.StructField("query_id", usable.schema[id_col].dataType), T.StructField("vector", usable.schema[vector_col].dataType), T.StructField("lists", T.ArrayType(T.LongType()))]
-        )
-        queries = assigned.select(id_col, vector_col).mapInPandas(ranked_lists, probe_schema)
-        items = assigned.repartition(max(spark.sparkContext.defaultParallelism, 1), "_list").sortWithinPartitions("_list")
-
-        def search(qs: DataFrame, n_probes: int) -> DataFrame:
-            probed = qs.withColumn("probes", F.slice("lists", 1, n_probes))
-            return nearest(
-                probed, items, k, query_id="query_id", query_vector="vector", item_keys=(id_col,), item_vector=vector_col,
-                exclude_self=id_col, query_probes="probes", item_label="_list",
-            )
-
-        n_probes = probes
-        if n_probes is None:
-            every = max(1, n // calibration_queries)
-            sample = queries.where(F.pmod(F.xxhash64(F.col("query_id")), F.lit(every)) == 0).persist()
-            exact = {(r[0], r[1]) for r in nearest(sample, assigned, k, query_id="query_id", query_vector="vector", item_keys=(id_col,), item_vector=vector_col, exclude_self=id_col).select("query_id", id_col).collect()}
-            n_probes = n_lists
-            for candidate in sorted({max(1, int(math.ceil(n_lists * f))) for f in (0.25, 0.4, 0.55, 0.7, 0.85, 1.0)}):
-                found = {(r[0], r[1]) for r in search(sample, candidate).select("query_id", id_col).collect()}
-                if not exact or len(found & exact) / len(exact) >= target_recall:
-                    n_probes = candidate
-                    break
-            sample.unpersist()
-        approx = search(queries, min(n_probes, n_lists)).checkpoint(eager=True)
-        # a query whose probed lists hold fewer than k other vectors is answered exactly
-        wanted = min(k, max(n - 1, 0))
-        found = approx.groupBy("query_id").agg(F.count(F.lit(1)).alias("_found"))
-        short = queries.join(found, "query_id", "left").where(F.coalesce(F.col("_found"), F.lit(0)) < wanted).drop("_found", "lists")
-        if short.limit(1).count() > 0:
-            exact = nearest(short, assigned, k, query_id="query_id", query_vector="vector", item_keys=(id_col,), item_vector=vector_col, exclude_self=id_col)
-            approx = approx.join(short.select("query_id"), "query_id", "left_anti").unionByName(exact)
-        parts.append(approx)
-        same.unpersist()
-    if not parts:
-        key_type = usable.schema[id_col].dataType.simpleString()
-        return spark.createDataFrame([], f"query_id {key_type}, rank int, {id_col} {key_type}, distance double")
-    out = parts[0]
-    for more in parts[1:]:
-        out = out.unionByName(more)
-    return out
+    spark = same.sparkSession
+    points = same.withColumn("features", array_to_vector("vector"))
+    model = KMeans(k=max(2, min(lists, n)), seed=seed, predictionCol="list", maxIter=10).fit(points)
+    centers = spark.sparkContext.broadcast(np.array(model.clusterCenters(), dtype=np.float64))
+
+    def order(batch: pa.Array) -> pa.Array:
+        middles, rows = centers.value, _matrix(batch)
+        away = np.einsum("ij,ij->i", middles, middles) - 2.0 * rows @ middles.T
+        return pa.array(list(np.argsort(away, axis=1, kind="stable")), pa.list_(pa.int64()))
+
+    near_lists = F.arrow_udf(order, "array<long>")("vector")
+    filed = model.transform(points).select("query_id", "vector", F.col("list").cast("long").alias("list")).checkpoint()
+    items = filed.withColumnRenamed("query_id", "item_id")
+    if probes is None:
+        sample = filed.where(F.pmod(F.xxhash64("query_id"), F.lit(max(1, n // calibration_queries))) == 0)
+        truth = nearest(sample, items, k, exclude_self="item_id").join(items.select("item_id", "list"), "item_id")
+        placed = truth.join(sample.select("query_id", near_lists.alias("lists")), "query_id").select(F.array_position("lists", F.col("list")).alias("place"))
+        probes = int(np.ceil(placed.agg(F.percentile("place", target_recall)).first()[0] or 1))
+    probed = filed.select("query_id", "vector", F.explode(F.slice(near_lists, 1, probes)).alias("probe"))
+    found = nearest(probed, items, k, exclude_self="item_id", query_list="probe", item_list="list", lists=lists).checkpoint()
+    full = found.groupBy("query_id").count().where(F.col("count") >= min(k, n - 1)).select("query_id")
+    short = filed.join(full, "query_id", "left_anti")
+    return found.join(full, "query_id", "left_semi").unionByName(nearest(short, items, k, exclude_self="item_id"))

@@ -1,9 +1,10 @@
 """Document library jobs: text, chunks, embeddings, the chunk index and answers.
 
-The index lives under the shared work folder: ``document_index`` holds
-``(path, chunk_id, chunk, embedding)`` and ``document_files`` logs each file
-processed with its chunk count or extraction error, so a rerun only reads
-files it has not seen and never adds a row twice.
+The index lives under the shared work folder: ``document_index`` holds chunks
+with their embeddings and ``document_files`` logs each version of a file (its path
+and a digest of its bytes) with its chunk count or extraction error. A rerun only
+indexes new versions and never adds a row twice; readers see the latest version of
+each file.
 """
 
 from __future__ import annotations
@@ -14,9 +15,11 @@ from pyspark.sql import functions as F
 from quarry.operators import retrieval as ops
 from quarry.operators.layout import spread
 from quarry.operators.search import nearest
-from quarry.session import path_exists, work_path
+from quarry.session import work_path
 from quarry.sources.documents import extract_text
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, read_written
+
+FILE_LOG_SCHEMA = "path string, digest string, n_chunks int, error string, logged_at timestamp"
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,53 +40,72 @@ def embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.index_rows(extract_text(_files(spark, data_dir))).select("path", "chunk_id", "embedding")
 
 
+def versioned_texts(files: DataFrame) -> DataFrame:
+    """``(path, text, error, digest)`` for files ``(path, content)``."""
+    return extract_text(files.withColumn("digest", F.sha2("content", 256)), keep=("digest",))
+
+
+def latest_files(spark: SparkSession, log_path: str) -> DataFrame:
+    """The last logged version of each file."""
+    log = read_written(spark, log_path, FILE_LOG_SCHEMA)
+    return log.groupBy("path").agg(F.max_by(F.struct("digest", "n_chunks", "error"), "logged_at").alias("f")).select("path", "f.*")
+
+
+def indexed_chunks(spark: SparkSession, index_path: str, log_path: str) -> DataFrame:
+    """``(path, chunk_id, chunk, embedding, digest)`` of the latest version of each file."""
+    stored = read_written(spark, index_path, ops.INDEX_SCHEMA)
+    current = latest_files(spark, log_path).select("path", "digest")
+    return stored.join(current, ["path", "digest"], "left_semi").select("path", "chunk_id", "chunk", "embedding", "digest")
+
+
 def index_files(spark: SparkSession, files: DataFrame, index_path: str, log_path: str) -> DataFrame:
-    """Extract, chunk, embed and append the files not logged yet; return the index.
+    """Extract, chunk, embed and append the files whose present version is not the last
+    one logged; return :func:`indexed_chunks`.
 
     ``files`` has ``(path, content)``. Files are logged with their chunk count
     or extraction error after their chunks are stored, so a stop between the
     two steps only causes those files to be redone (the append skips chunks
     already present).
     """
-    if path_exists(spark, log_path):
-        pending = files.join(spark.read.parquet(log_path).select("path"), "path", "left_anti")
-    else:
-        pending = files
-    texts = extract_text(pending.select("path", "content")).persist()
-    rows = ops.index_rows(texts)
-    ops.append_to_index(spark, rows, index_path)
-    stored = spark.read.parquet(index_path).select("path")
-    this_run = stored.join(texts.select("path"), "path", "left_semi")
-    counts = this_run.groupBy("path").agg(F.count(F.lit(1)).cast("int").alias("n_chunks"))
-    log = texts.join(counts, "path", "left").select(
-        "path", F.when(F.col("error").isNull(), F.coalesce(F.col("n_chunks"), F.lit(0))).alias("n_chunks"), "error"
-    )
-    log.write.mode("append").parquet(log_path)
+    known = latest_files(spark, log_path).select("path", "digest")
+    pending = files.select("path", "content").withColumn("digest", F.sha2("content", 256)).join(known, ["path", "digest"], "left_anti")
+    texts = extract_text(pending, keep=("digest",)).persist()
+    ops.append_to_index(spark, ops.index_rows(texts), index_path)
+    n_chunks = F.when(F.col("error").isNull(), F.ceil(F.length("text") / ops.CHUNK_SIZE)).cast("int")
+    texts.select("path", "digest", n_chunks.alias("n_chunks"), "error", F.current_timestamp().alias("logged_at")).write.mode("append").parquet(log_path)
     texts.unpersist()
-    return spark.read.parquet(index_path)
+    return indexed_chunks(spark, index_path, log_path)
 
 
 def index_paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     return work_path(spark, data_dir, "document_index"), work_path(spark, data_dir, "document_files")
 
 
+def current_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the index up to date; the chunks of the files that the library holds now,
+    with the digest of their file."""
+    files = _files(spark, data_dir)
+    return index_files(spark, files, *index_paths(spark, data_dir)).join(files.select("path"), "path", "left_semi")
+
+
 def document_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build (or bring up to date) the chunk index of the whole library.
 
     Files that fail extraction are listed in the file log with their error
     and contribute no chunks; identical files under different paths are
-    indexed separately.
+    indexed separately. A changed file replaces its earlier chunks, and a file that
+    has left the library is no longer returned.
     """
-    index_path, log_path = index_paths(spark, data_dir)
-    return index_files(spark, _files(spark, data_dir), index_path, log_path)
+    return current_index(spark, data_dir).drop("digest")
 
 
 def document_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(path, error)`` of library files whose text could not be extracted,
     from the file log the index build keeps (building or updating it first)."""
-    document_index_build(spark, data_dir)
+    current_index(spark, data_dir)
     _, log_path = index_paths(spark, data_dir)
-    return spark.read.parquet(log_path).where(F.col("error").isNotNull()).select("path", "error").distinct()
+    failed = latest_files(spark, log_path).where(F.col("error").isNotNull()).select("path", "error")
+    return failed.join(_files(spark, data_dir).select("path"), "path", "left_semi")
 
 
 def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +140,21 @@ def answer_questions_extractive(spark: SparkSession, data_dir: str, k: int = 5,
     return spark.read.parquet(output)
 
 
+def retrieval_hit_rate(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """``(k, n, hit_rate)``: the share of questions about a known file that find it, or a
+    file with the same bytes, among their first k chunks of the whole library."""
+    index = current_index(spark, data_dir)
+    versions = index.select("path", "digest").distinct()
+    asked = _questions(spark, data_dir).where(F.col("question").rlike(r"[\p{L}\p{N}]"))
+    asked = asked.join(versions.select(F.col("path").alias("about_path"), F.col("digest").alias("wanted")), "about_path").checkpoint()
+    hits = ops.retrieve(index, asked.select("query_id", "question"), k).join(versions, "path").join(asked.select("query_id", "wanted"), "query_id")
+    first = hits.where(F.col("digest") == F.col("wanted")).groupBy("query_id").agg(F.min("rank").alias("first"))
+    places = asked.select("query_id").join(first, "query_id", "left")
+    depths = [F.struct(F.lit(i).alias("k"), F.count_if(F.col("first") <= i).alias("found")) for i in range(1, k + 1)]
+    counted = places.agg(F.count("*").alias("n"), F.array(*depths).alias("depths")).select("n", F.explode("depths").alias("d"))
+    return counted.select("d.k", "n", F.when(F.col("n") > 0, F.col("d.found") / F.col("n")).alias("hit_rate"))
+
+
 def knn_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """For every stored vector, the ``k`` nearest other vectors (squared Euclidean)."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding").where(F.col("embedding").isNotNull())
@@ -173,7 +210,7 @@ def profile_question_retrieval(spark: SparkSession, data_dir: str, k: int = 5) -
     document = lines.join(profile.select("column_name", "position"), "column_name").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("position", "line"))), lambda e: e["line"]), "\n").alias("text")
     ).select(F.lit("applicants profile").alias("path"), "text")
-    index = ops.index_rows(document)
+    index = ops.index_rows(document).checkpoint()
     hits = ops.retrieve(index, _questions(spark, data_dir).drop("about_path"), k, scope_col=None)
     return ops.assemble_context(hits)
 

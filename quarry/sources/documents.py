@@ -19,8 +19,8 @@ def read_document_files(spark: SparkSession, path_glob: str, recursive: bool = T
     )
 
 
-def extract_text(files: DataFrame, extractor: Callable[[str, bytes], str] | None = None) -> DataFrame:
-    """``(path, text, error)`` per file.
+def extract_text(files: DataFrame, extractor: Callable[[str, bytes], str] | None = None, keep: tuple = ()) -> DataFrame:
+    """``(path, text, error)`` per file, then the columns named in ``keep``.
 
     By default the bytes are decoded as UTF-8 unchanged (byte-order mark,
     carriage returns and all); invalid bytes give a NULL text and an error.
@@ -34,6 +34,7 @@ def extract_text(files: DataFrame, extractor: Callable[[str, bytes], str] | None
             "path",
             text.alias("text"),
             F.when(text.isNull(), F.lit(NOT_UTF8)).alias("error"),
+            *keep,
         )
 
     def run(batches):
@@ -46,6 +47,7 @@ def extract_text(files: DataFrame, extractor: Callable[[str, bytes], str] | None
                 except Exception as exc:
                     texts.append(None)
                     errors.append(f"{type(exc).__name__}: {exc}" or "extraction failed")
-            yield pd.DataFrame({"path": batch["path"], "text": texts, "error": errors})
+            yield pd.DataFrame({"path": batch["path"], "text": texts, "error": errors} | {c: batch[c] for c in keep})
 
-    return files.select("path", "content").mapInPandas(run, "path string, text string, error string")
+    kept = "".join(f", {c} {files.schema[c].dataType.simpleString()}" for c in keep)
+    return files.select("path", "content", *keep).mapInPandas(run, "path string, text string, error string" + kept)

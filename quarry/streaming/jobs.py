@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from quarry.operators import retrieval
 from quarry.operators.retrieval import conversation_context
-from quarry.plans.documents import index_files
+from quarry.plans.documents import index_files, indexed_chunks
 from quarry.plans.uploads import ingest_lines
 from quarry.session import path_exists
 
@@ -133,13 +133,13 @@ def start_document_indexing(stream: DataFrame, index_path: str, log_path: str, c
     return _start(writer, trigger)
 
 
-def start_question_answering(stream: DataFrame, index_path: str, output: str, checkpoint: str, k: int = 5, trigger: dict | None = None) -> StreamingQuery:
-    """Answer questions as they arrive against a fixed index; answers of a
+def start_question_answering(stream: DataFrame, index_path: str, log_path: str, output: str, checkpoint: str, k: int = 5, trigger: dict | None = None) -> StreamingQuery:
+    """Answer questions as they arrive against the index as written; answers of a
     micro-batch are stored under its batch id, so a replay overwrites them."""
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        index = spark.read.parquet(index_path)
+        index = indexed_chunks(spark, index_path, log_path)
         hits = retrieval.retrieve(index, batch, k)
         retrieval.answer_rows(hits, batch).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
@@ -169,12 +169,10 @@ def start_clean_merge(
 ) -> StreamingQuery:
     """Clean applicant arrivals micro-batch by micro-batch and merge them into
     the cleaned table (see :func:`quarry.plans.cleaning.merge_clean_batch`)."""
+    from quarry.operators.cleaning import read_rules
     from quarry.plans.cleaning import merge_clean_batch
 
-    rules = (
-        [(r["column_name"], r["format_name"]) for r in format_rules.collect()],
-        [(r["rule_id"], r["column_name"], r["canonical"], r["variant"]) for r in variant_rules.collect()],
-    )
+    rules = (read_rules(format_rules, ["column_name", "format_name"]), read_rules(variant_rules, ["rule_id", "column_name", "canonical", "variant"]))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_clean_batch(batch.sparkSession, batch, state_dir, rules[0], rules[1])
