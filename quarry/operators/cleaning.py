@@ -58,6 +58,12 @@ def drop_duplicates(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def latest_records(df: DataFrame, key: str, version: str) -> DataFrame:
+    """The record of each ``key`` with the latest ``version``, as a whole; records equal in both are copies."""
+    whole = F.struct(*[quoted(c) for c in df.columns])
+    return df.groupBy(quoted(key)).agg(F.max_by(whole, quoted(version)).alias("_latest")).select("_latest.*")
+
+
 def clean_data(df: DataFrame, values: dict | None = None) -> DataFrame:
     """Fill, then dedupe: rows differing only in missing versus zero merge."""
     return drop_duplicates(fill_missing(df, values))

@@ -189,8 +189,47 @@ def regress(
     return scored, labelled, model, report
 
 
-def _squared_distance(x: Column, y: Column, center: tuple[float, float]) -> Column:
-    return (x - F.lit(center[0])) ** 2 + (y - F.lit(center[1])) ** 2
+def regress_targets(df: DataFrame, features: list[str], targets: list[str], key: str, keep: list[str], seed: int = 42) -> tuple[DataFrame, DataFrame, FitReport]:
+    """One least-squares fit per target, all on the rows where every target and feature is present.
+
+    Returns test rows ``(*keep, target, actual, predicted)``, the complete rows with
+    their ``split``, and a report. Without training rows nothing is predicted."""
+    complete, seen = complete_rows(df, [*targets, *features])
+    labelled = with_split(complete, key, seed).withColumns(_numeric_features(complete, features))
+    train, scored = labelled.where(F.col("split") == "train"), labelled.where(F.col("split") == "test")
+    n_train, entries = train.count(), []
+    for i, target in enumerate(targets):
+        actual, predicted = quoted(target).cast("double"), F.lit(None).cast("double")
+        if n_train:
+            lr = LinearRegression(featuresCol=f"_features{i}", labelCol="_actual", predictionCol=f"_predicted{i}", solver="normal", regParam=0.0, standardization=False)
+            scored = Pipeline(stages=[*feature_stages(train, features, f"_features{i}"), lr]).fit(train.withColumn("_actual", actual)).transform(scored)
+            scored, predicted = scored.drop(*[c for c in scored.columns if c.endswith(("__index", "__onehot"))]), F.col(f"_predicted{i}")
+        entries.append(F.struct(F.lit(target).alias("target"), actual.alias("actual"), predicted.alias("predicted")))
+    rows = scored.select(*[quoted(c) for c in keep], F.explode(F.array(*entries)).alias("_scored")).select(*[quoted(c) for c in keep], "_scored.*")
+    return rows, labelled, FitReport(seen["rows_in"], seen["rows_in"] - seen["rows_kept"], n_train)
+
+
+def score_undecided(df: DataFrame, features: list[str], label: str, key: str) -> tuple[DataFrame, PipelineModel | None, int]:
+    """Fit :func:`fit_logistic` on all rows with a label and score those without.
+
+    Returns ``(key, probability, predicted)``, the model and the number of rows it was
+    fitted on. Rows missing a feature keep their place with NULLs, as do all rows when
+    the labels known are not both 0 and 1 (there is no model then)."""
+    whole = F.lit(True)
+    for f in features:
+        whole = whole & ~missing(df, f)
+    rows = df.select(quoted(key).alias(key), quoted(label).cast("double").alias("_label"), whole.alias("_whole"), *[quoted(f).cast("double").alias(f) for f in features])
+    train = rows.where(F.col("_whole") & F.col("_label").isNotNull()).persist()
+    n_train, n_labels = train.agg(F.count("*"), F.count_distinct("_label")).first()
+    model = fit_logistic(train, features, "_label", n_train) if n_labels == 2 else None
+    train.unpersist()
+    waiting = rows.where(F.col("_label").isNull())
+    if model is None:
+        return waiting.select(key, F.lit(None).cast("double").alias("probability"), F.lit(None).cast("int").alias("predicted")), None, n_train
+    probability = F.get(vector_to_array("probability"), 1)
+    filled = waiting.fillna(0.0, subset=features)  # stand-ins for rows whose score is dropped below
+    scored = model.transform(filled).select(key, F.when(F.col("_whole"), probability).alias("probability"))
+    return scored.select(key, "probability", (F.col("probability") > 0.5).cast("int").alias("predicted")), model, n_train
 
 
 @dataclass
@@ -201,44 +240,44 @@ class ClusterReport:
     iterations: int
 
 
-def two_means(df: DataFrame, x: str, y: str, keep: list[str], seed: int = 42, max_refinements: int = 100) -> tuple[DataFrame, ClusterReport]:
-    """k-means with k = 2 on (x, y), unscaled, one label per complete row.
+def two_means(df: DataFrame, columns: list[str], keep: list[str], seed: int = 42) -> tuple[DataFrame, ClusterReport]:
+    """k-means with k = 2 on any numeric ``columns``, unscaled, one label per complete row.
 
-    MLlib's k-means|| seeding and solver give the start; Lloyd steps written as
-    one two-group aggregate each then run to a fixed point, so every point is
-    in the cluster whose mean is nearer (ties to cluster 0). Cluster 0 is the
-    one whose centroid has the smaller x.
+    MLlib's k-means|| seeding and solver give the start; further steps, one
+    two-group aggregate each, run until no point changes its cluster, so every point is
+    in the cluster whose mean is nearer (ties to cluster 0). Cluster 0 is the one whose
+    centroid is smaller in the first column, on a tie in the next. Equal points are all in cluster 0.
     """
-    complete, _ = complete_rows(df, [x, y])
-    points = complete.select(*[quoted(c) for c in dict.fromkeys(keep + [x, y])]).withColumns(
-        {"_x": quoted(x).cast("double"), "_y": quoted(y).cast("double")}
-    )
-    points = points.persist()
-    assembled = VectorAssembler(inputCols=["_x", "_y"], outputCol="features").transform(points)
-    fitted = KMeans(k=2, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(assembled)
-    centers = sorted((tuple(float(v) for v in c) for c in fitted.clusterCenters()), key=lambda c: (c[0], c[1]))
-    if len(centers) < 2:
-        raise ValueError("k-means needs at least two distinct points")
-    iterations = 0
-    sizes = [0, 0]
-    for iterations in range(1, max_refinements + 1):
-        d0 = _squared_distance(F.col("_x"), F.col("_y"), centers[0])
-        d1 = _squared_distance(F.col("_x"), F.col("_y"), centers[1])
-        label = F.when(d0 <= d1, 0).otherwise(1)
-        groups = points.groupBy(label.alias("c")).agg(F.avg("_x"), F.avg("_y"), F.count(F.lit(1))).collect()
-        means = {r[0]: (r[1], r[2], r[3]) for r in groups}
-        if len(means) < 2:
-            break
-        new_centers = sorted(((m[0], m[1]) for m in means.values()), key=lambda c: (c[0], c[1]))
-        sizes = [means[0][2], means[1][2]]
-        if new_centers == centers:
+    complete, _ = complete_rows(df, columns)
+    names = [f"_x{i}" for i in range(len(columns))]
+    points = complete.select(*[quoted(c) for c in keep], *[quoted(c).cast("double").alias(n) for c, n in zip(columns, names)]).persist()
+    span = points.agg(*[F.min(n) for n in names], *[F.max(n) for n in names]).first()
+    centers = [tuple(span[: len(names)])] * 2
+    if centers[0] != tuple(span[len(names) :]):
+        assembled = VectorAssembler(inputCols=names, outputCol="features").transform(points)
+        fitted = KMeans(k=2, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(assembled)
+        centers = sorted(tuple(float(v) for v in c) for c in fitted.clusterCenters())
+
+    def away(center: tuple) -> Column:
+        return sum(((F.col(n) - F.lit(v)) ** 2 for n, v in zip(names, center)), F.lit(0.0))
+
+    def label(pair: list[tuple]) -> Column:
+        return F.when(away(pair[0]) <= away(pair[1]), 0).otherwise(1)
+
+    before, last_cost, iterations = centers, float("inf"), 0
+    while True:
+        iterations += 1
+        totals = [F.avg(n) for n in names]
+        groups = points.groupBy(label(centers).alias("c")).agg(
+            F.count("*"), F.count_if(label(centers) != label(before)), F.sum(F.least(away(centers[0]), away(centers[1]))), *totals
+        ).collect()
+        sizes = [sum(r[1] for r in groups if r[0] == c) for c in (0, 1)]
+        cost, moved = sum(r[3] for r in groups), sum(r[2] for r in groups)
+        # the cost falls with every step that moves a point, so the search ends
+        if len(groups) < 2 or (iterations > 1 and not moved) or cost >= last_cost:
             break
-        centers = new_centers
-    d0 = _squared_distance(F.col("_x"), F.col("_y"), centers[0])
-    d1 = _squared_distance(F.col("_x"), F.col("_y"), centers[1])
-    labelled = points.withColumn("cluster", F.when(d0 <= d1, 0).otherwise(1)).withColumn("_cost", F.least(d0, d1))
-    cost = labelled.agg(F.sum("_cost")).collect()[0][0]
-    out = labelled.select(*[quoted(c) for c in keep], "cluster")
-    # the refinement loop is done; the labelling below is a cheap narrow pass over the input
+        before, last_cost = centers, cost
+        centers = sorted(tuple(r[4:]) for r in groups)
+    out = points.withColumn("cluster", label(centers)).select(*[quoted(c) for c in keep], "cluster")
     points.unpersist()
-    return out, ClusterReport([list(c) for c in centers], float(cost or 0.0), sizes, iterations)
+    return out, ClusterReport([list(c) for c in centers], float(cost), sizes, iterations)

@@ -12,7 +12,7 @@ from quarry.functions import formats
 from quarry.operators import cleaning as ops
 from quarry.operators.layout import spread
 from quarry.session import path_exists, work_path
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, read_written
 
 log = logging.getLogger(__name__)
 
@@ -146,6 +146,8 @@ j AS (SELECT email, regexp_replace(email, '(?i)\s+at\s+', '@', 'g') AS e FROM v)
 SELECT email, CASE WHEN regexp_matches(e, '^[^@]*@[^@.]+$') THEN e || '.com' ELSE e END AS email_std FROM j
 """
 
+LATEST_RECORDS_SQL = "SELECT DISTINCT ON (app_id) * FROM applicants ORDER BY app_id, received_at DESC"
+
 
 def merge_clean_batch(
     spark: SparkSession,
@@ -168,19 +170,16 @@ def merge_clean_batch(
     raw_path, clean_path, guards_path = f"{state_dir}/raw", f"{state_dir}/clean", f"{state_dir}/guards"
     columns = batch.columns
     distinct = ops.drop_duplicates(batch)
-    if path_exists(spark, raw_path):
-        # equal rows share their key, so only stored rows with a key of this batch can match
-        batch_keys = batch.select(*[F.col(k).alias(f"_key_{k}") for k in key]).distinct()
-        stored = spark.read.parquet(raw_path)
-        seen = stored.join(batch_keys, [stored[k].eqNullSafe(batch_keys[f"_key_{k}"]) for k in key], "left_semi")
-        same = [distinct[c].eqNullSafe(seen[c]) for c in columns]
-        distinct = distinct.join(seen, same, "left_anti")
+    # equal rows share their key, so only stored rows with a key of this batch can match
+    batch_keys = batch.select(*[F.col(k).alias(f"_key_{k}") for k in key]).distinct()
+    stored = read_written(spark, raw_path, batch.schema)
+    seen = stored.join(batch_keys, [stored[k].eqNullSafe(batch_keys[f"_key_{k}"]) for k in key], "left_semi")
+    distinct = distinct.join(seen, [distinct[c].eqNullSafe(seen[c]) for c in columns], "left_anti")
     distinct.select(*columns).write.mode("append").parquet(raw_path)
-    raw = spark.read.parquet(raw_path).select(*columns)
+    raw = read_written(spark, raw_path, batch.schema)
     pairs = ops.applicable_format_rules(raw, format_rules)
-    before = {}
-    if path_exists(spark, guards_path):
-        before = {(r["column_name"], r["format_name"]): r["guard"] for r in spark.read.parquet(guards_path).collect()}
+    held = read_written(spark, guards_path, "column_name string, format_name string, guard boolean")
+    before = {(r["column_name"], r["format_name"]): r["guard"] for r in held.collect()}
     fresh = ops.evaluate_guards(batch, pairs)
     guards = {p: bool(before.get(p, False) or fresh.get(p, False)) for p in pairs}
     active = [p for p in pairs if guards[p]]
@@ -191,7 +190,7 @@ def merge_clean_batch(
         cleaned.select(*columns).write.mode("overwrite").parquet(staged)
         spark.read.parquet(staged).write.mode("overwrite").parquet(clean_path)
     else:
-        missing = raw.join(spark.read.parquet(clean_path).select(*key), list(key), "left_anti")
+        missing = raw.join(read_written(spark, clean_path, batch.schema).select(*key), list(key), "left_anti")
         missing = missing.select(*columns)
         ops.canonicalize(ops.standardize_with(missing, active), variant_rules).select(*columns).write.mode("append").parquet(clean_path)
     spark.createDataFrame([(c, f, g) for (c, f), g in guards.items()], "column_name string, format_name string, guard boolean").coalesce(
@@ -199,6 +198,21 @@ def merge_clean_batch(
     ).write.mode("overwrite").parquet(guards_path)
 
 
+def merge_records(spark: SparkSession, batch: DataFrame, path: str, key: str = "app_id", version: str = "received_at") -> DataFrame:
+    """Merge a batch of records into the table at ``path``; the latest record of each key.
+
+    The table keeps every version once and readers take the latest, so the order of
+    batches does not matter, and merging one again, whole or after a stop, changes nothing."""
+    stored = read_written(spark, path, batch.schema)
+    batch.join(stored.select(key, version), [key, version], "left_anti").write.mode("append").parquet(path)
+    return ops.latest_records(read_written(spark, path, batch.schema), key, version)
+
+
+def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current record per applicant, from all upload batches that have arrived."""
+    return merge_records(spark, _applicants(spark, data_dir), work_path(spark, data_dir, "applicant_versions"))
+
+
 def read_merged_clean(spark: SparkSession, state_dir: str, columns: list[str] | None = None) -> DataFrame:
     clean = spark.read.parquet(f"{state_dir}/clean")
     return clean.select(*(columns or [c for c, _ in APPLICANT_COLUMNS if c in clean.columns]))

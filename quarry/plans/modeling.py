@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarry.functions.split import is_test
 from quarry.operators import models as ops
 from quarry.operators import routing
-from quarry.plans.cleaning import clean_applicants
+from quarry.plans.cleaning import clean_applicants, merge_corrections
 from quarry.session import work_path
 from quarry.sources.tables import read_table
 
@@ -107,7 +107,7 @@ def regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_applicants(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Two k-means groups by income and age; centroids and cost are reported."""
-    points, report = ops.two_means(_applicants(spark, data_dir), "income", "days_birth", ["app_id", "income", "days_birth"], seed)
+    points, report = ops.two_means(_applicants(spark, data_dir), ["income", "days_birth"], ["app_id", "income", "days_birth"], seed)
     log.info("cluster_applicants: centroids %s, cost %s, sizes %s", report.centroids, report.cost, report.sizes)
     (c0, c1), (n0, n1) = report.centroids, report.sizes
     _write_report(
@@ -118,6 +118,44 @@ def cluster_applicants(spark: SparkSession, data_dir: str, seed: int = 42) -> Da
     return points
 
 
+SEGMENT_COLUMNS = ["income", "family_size", "children", "days_birth", "days_employed"]
+
+
+def segment_applicants(spark: SparkSession, data_dir: str, columns: list[str] | None = None, seed: int = 42) -> DataFrame:
+    """Two k-means groups over any numeric columns; centroids and cost are reported."""
+    columns = columns or SEGMENT_COLUMNS
+    points, report = ops.two_means(_applicants(spark, data_dir), columns, ["app_id", "received_at"], seed)
+    centroids = {f"{c}_{i}": center[j] for i, center in enumerate(report.centroids) for j, c in enumerate(columns)}
+    _write_report(spark, data_dir, "applicant_segments", centroids | {"size_0": report.sizes[0], "size_1": report.sizes[1], "cost": report.cost})
+    return points
+
+
+def regress_several_targets(spark: SparkSession, data_dir: str, targets: tuple = ("income", "days_employed"), features: tuple = ("children", "family_size", "days_birth")) -> DataFrame:
+    """``(target, n_train, n_test, mse, mean_mse)``: hold-out error of one regression per
+    target. Actual and predicted values are written, and dropped rows reported."""
+    scored, labelled, report = ops.regress_targets(_applicants(spark, data_dir), list(features), list(targets), "app_id", ["app_id", "received_at"])
+    path = work_path(spark, data_dir, "target_predictions")
+    scored.write.mode("overwrite").parquet(path)
+    _write_report(spark, data_dir, "target_regressions", {"rows_in": report.rows_in, "rows_dropped": report.rows_dropped})
+    n_test = labelled.where(F.col("split") == "test").count()
+    errors = spark.read.parquet(path).groupBy("target").agg(F.avg((F.col("actual") - F.col("predicted")) ** 2).alias("mse"))
+    rows = spark.createDataFrame([(t, report.n_train, n_test) for t in targets], "target string, n_train bigint, n_test bigint").join(errors, "target", "left")
+    return rows.select("target", "n_train", "n_test", "mse", errors.agg(F.avg("mse")).scalar().alias("mean_mse"))
+
+
+def score_pending_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approval probability of every applicant still undecided, from a classifier fitted on
+    all decided ones. The model, the scores and a report are written."""
+    scored, model, n_train = ops.score_undecided(merge_corrections(spark, data_dir), CLASSIFIER_FEATURES, "approved", "app_id")
+    if model:
+        model.write().overwrite().save(work_path(spark, data_dir, "models", "pending_classifier"))
+    path = work_path(spark, data_dir, "pending_scores")
+    scored.write.mode("overwrite").parquet(path)
+    scores = spark.read.parquet(path)
+    _write_report(spark, data_dir, "pending_scores", {"n_train": n_train, "not_scored": scores.where(F.col("probability").isNull()).count()})
+    return scores
+
+
 def _labelled_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     """User turns with a known route, once each."""
     sessions = read_table(spark, data_dir, "sessions")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import path_exists, work_path
-from quarry.sources.tables import read_table
-from quarry.sources.uploads import LINES_SCHEMA, TYPED_COLUMNS, parse_uploads
+from quarry.operators.cleaning import clean_table
+from quarry.session import work_path
+from quarry.sources.tables import read_table, read_written
+from quarry.sources.uploads import LINES_SCHEMA, QUARANTINE_SCHEMA, TYPED_COLUMNS, TYPED_SCHEMA, parse_uploads
 
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, output: str) -> DataFrame:
@@ -19,14 +20,11 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, output: str) -> DataFram
     their earlier rows are skipped by key when appended again.
     """
     typed_path, bad_path, log_path = f"{output}/typed", f"{output}/quarantine", f"{output}/loaded"
-    if path_exists(spark, log_path):
-        lines = lines.join(spark.read.parquet(log_path).select("file_name"), "file_name", "left_anti")
-    lines = lines.persist()
+    key = ["file_name", "line_no"]
+    lines = lines.join(read_written(spark, log_path, "file_name string"), "file_name", "left_anti").persist()
     good, bad, parsed = parse_uploads(lines)
-    if path_exists(spark, typed_path):
-        good = good.join(spark.read.parquet(typed_path).select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
-    if path_exists(spark, bad_path):
-        bad = bad.join(spark.read.parquet(bad_path).select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+    good = good.join(read_written(spark, typed_path, TYPED_SCHEMA).select(*key), key, "left_anti")
+    bad = bad.join(read_written(spark, bad_path, QUARANTINE_SCHEMA).select(*key), key, "left_anti")
     good.select(*TYPED_COLUMNS).write.mode("append").parquet(typed_path)
     bad.select("file_name", "line_no", "record", "reason").write.mode("append").parquet(bad_path)
     lines.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"), F.count(F.lit(1)).alias("n_lines")).write.mode(
@@ -34,7 +32,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, output: str) -> DataFram
     ).parquet(log_path)
     parsed.unpersist()
     lines.unpersist()
-    return spark.read.parquet(typed_path).select(*TYPED_COLUMNS)
+    return read_written(spark, typed_path, TYPED_SCHEMA)
 
 
 def ingest_application_uploads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -48,4 +46,21 @@ def upload_quarantine(spark: SparkSession, data_dir: str, output: str | None = N
     ingest (running it first for files not loaded yet)."""
     output = output or work_path(spark, data_dir, "uploads")
     ingest_application_uploads(spark, data_dir, output)
-    return spark.read.parquet(f"{output}/quarantine").select("file_name", "line_no", "record", "reason")
+    return read_written(spark, f"{output}/quarantine", QUARANTINE_SCHEMA)
+
+
+def clean_uploads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Upload files to one table of distinct, standardized records in a single run.
+
+    Loads new files, drops exact copies, applies the format and variant rules and
+    replaces the table at ``output``; a one-row report beside it counts the records
+    read, quarantined and removed as copies."""
+    output = output or work_path(spark, data_dir, "clean_uploads")
+    records = ingest_application_uploads(spark, data_dir).drop("file_name", "line_no")
+    cleaned, distinct, report = clean_table(records, read_table(spark, data_dir, "format_rules"), read_table(spark, data_dir, "variant_rules"))
+    cleaned.write.mode("overwrite").parquet(output)
+    distinct.unpersist()
+    quarantined = upload_quarantine(spark, data_dir).count()
+    counts = [(report.rows_in + quarantined, quarantined, report.duplicates_removed)]
+    spark.createDataFrame(counts, "records_read long, quarantined long, duplicates_removed long").coalesce(1).write.mode("overwrite").parquet(output + "_report")
+    return spark.read.parquet(output)

@@ -30,11 +30,14 @@ UPLOAD_FIELDS = [
 HEADER = ",".join(h for h, _, _ in UPLOAD_FIELDS)
 # Field spellings read as missing in every column.
 NULL_TOKENS = ["", "NA", "N/A", "null", "NULL", "NaN", "nan", "None"]
-# A comma with an even number of quote characters after it lies outside quotes.
-OUTSIDE_QUOTES_COMMA = ',(?=(?:[^"]*"[^"]*")*[^"]*\\z)'
+# A comma and the field after it; quoted runs may hold commas. The pattern never backtracks,
+# so its work and depth do not grow with the number of quotes.
+COMMA_AND_FIELD = ',((?:[^",]++|"[^"]*+")*+)'
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string, arrived_at timestamp_ntz"
 TYPED_COLUMNS = [name for _, name, _ in UPLOAD_FIELDS] + ["file_name", "line_no"]
+TYPED_SCHEMA = ", ".join(f"{name} {kind}" for _, name, kind in UPLOAD_FIELDS) + ", file_name string, line_no bigint"
+QUARANTINE_SCHEMA = "file_name string, line_no bigint, record string, reason string"
 
 
 def _quote_count(text: Column) -> Column:
@@ -91,7 +94,7 @@ def _unquoted(field: Column) -> Column:
 def parse_records(records: DataFrame) -> DataFrame:
     """Split, unquote, null and type each record; add ``reason`` (NULL when the
     record is good) and the typed columns."""
-    fields = F.split(F.col("record"), OUTSIDE_QUOTES_COMMA)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("record")), F.lit(COMMA_AND_FIELD), 1)
     values = F.transform(fields, lambda f: F.when(~_unquoted(f).isin(NULL_TOKENS), _unquoted(f)))
     parsed = records.withColumn("_values", values).withColumn("_n", F.size("_values"))
     typed, bad = {}, []

@@ -167,3 +167,13 @@ def test_guards_read_doubles_as_plain_decimals(spark):
 
 def test_date_rewrites_match_sql(spark, sf_mid):
     assert_same(jobs.standardize_date(spark, sf_mid), duck(sf_mid), jobs.DATE_REWRITE_SQL)
+
+
+def test_merged_corrections_match_sql_in_any_order(spark, sf_small, tmp_path):
+    from quarry.plans import cleaning as plans
+    from tests.oracle import assert_same, duck
+
+    df = spark.read.parquet(f"{sf_small}/applicants.parquet")
+    for part in ("app_id % 2 = 1 OR approved = 1", "approved IS NULL", "true", "true"):
+        merged = plans.merge_records(spark, df.where(part), str(tmp_path / "merged"))
+    assert_same(merged, duck(sf_small), plans.LATEST_RECORDS_SQL)

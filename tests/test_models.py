@@ -64,7 +64,7 @@ def test_two_means_finds_separated_groups_and_is_a_fixed_point(spark):
     rnd = random.Random(7)
     rows = [(i, rnd.gauss(0, 1), rnd.gauss(0, 1)) for i in range(200)] + [(1000 + i, 100 + rnd.gauss(0, 1), 100 + rnd.gauss(0, 1)) for i in range(100)]
     df = spark.createDataFrame(rows + [(9999, None, 1.0)], "id long, x double, y double")
-    out, report = ops.two_means(df, "x", "y", ["id", "x", "y"])
+    out, report = ops.two_means(df, ["x", "y"], ["id", "x", "y"])
     got = {r["id"]: r["cluster"] for r in out.collect()}
     assert all(got[i] == 0 for i in range(200)) and all(got[1000 + i] == 1 for i in range(100))
     pts = np.array([(r["x"], r["y"], r["cluster"]) for r in out.collect()])
@@ -193,3 +193,40 @@ def test_router_leaves_blank_questions_unrouted(spark, sf_small):
     got = {r["query_id"]: r["analysis_type"] for r in routing.route(model, df, "text", "query_id").collect()}
     assert got[1] is None and got[2] is None and got[3] is None and got[4] is None
     assert got[5] in routing.ANALYSIS_TYPES
+
+
+def test_segments_on_five_columns_are_a_fixed_point(spark, sf_small):
+    points = jobs.segment_applicants(spark, sf_small)
+    features = spark.read.parquet(f"{sf_small}/applicants.parquet").select("app_id", "received_at", *jobs.SEGMENT_COLUMNS).distinct()
+    rows = np.array([r[2:] for r in points.join(features, ["app_id", "received_at"]).collect()], dtype=float)
+    label, values = rows[:, 0], rows[:, 1:]
+    centers = [values[label == c].mean(axis=0) for c in (0, 1)]
+    near = np.argmin([((values - c) ** 2).sum(axis=1) for c in centers], axis=0)
+    assert len(rows) == points.count() and np.array_equal(near, label) and centers[0][0] < centers[1][0]
+    same = spark.createDataFrame([(1, 2.0), (2, 2.0)], "id long, x double")
+    assert [r["cluster"] for r in ops.two_means(same, ["x"], ["id"])[0].collect()] == [0, 0]
+
+
+def test_several_targets_match_least_squares(spark, sf_mid):
+    got = {r["target"]: r for r in jobs.regress_several_targets(spark, sf_mid).collect()}
+    columns = ["children", "family_size", "days_birth", "income", "days_employed"]
+    df = spark.read.parquet(f"{sf_mid}/applicants.parquet").dropna(subset=columns)
+    rows = df.select(*[F.col(c).cast("double") for c in columns], split_label(F.col("app_id")).alias("split")).collect()
+    sides = {s: np.array([r[:5] for r in rows if r["split"] == s]) for s in ("train", "test")}
+    design = lambda a: np.hstack([np.ones((len(a), 1)), a[:, :3]])
+    errors = []
+    for i, target in ((3, "income"), (4, "days_employed")):
+        beta, *_ = np.linalg.lstsq(design(sides["train"]), sides["train"][:, i], rcond=None)
+        errors.append(np.mean((sides["test"][:, i] - design(sides["test"]) @ beta) ** 2))
+        assert math.isclose(got[target]["mse"], errors[-1], rel_tol=1e-6)
+        assert (got[target]["n_train"], got[target]["n_test"]) == (len(sides["train"]), len(sides["test"]))
+    assert math.isclose(got["income"]["mean_mse"], np.mean(errors), rel_tol=1e-6)
+
+
+def test_undecided_rows_are_scored_or_kept_with_nulls(spark):
+    rows = [(i, float(i % 2 * 6 + i % 3), i % 2) for i in range(100)] + [(200, 7.0, None), (201, 0.0, None), (202, None, None)]
+    df = spark.createDataFrame(rows, "id long, x double, y int")
+    scored, model, n_train = ops.score_undecided(df, ["x"], "y", "id")
+    assert n_train == 100 and {r["id"]: r["predicted"] for r in scored.collect()} == {200: 1, 201: 0, 202: None}
+    scored, model, _ = ops.score_undecided(df.where("y = 1 OR y IS NULL"), ["x"], "y", "id")
+    assert model is None and {r["predicted"] for r in scored.collect()} == {None}

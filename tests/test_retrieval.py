@@ -268,3 +268,23 @@ def test_approximate_search_fills_short_queries_exactly(spark):
         per_query.setdefault(r["query_id"], []).append(r["vec_id"])
     assert set(per_query) == {r[0] for r in rows}
     assert all(len(v) == 5 and len(set(v)) == 5 for v in per_query.values())
+
+
+def test_index_follows_its_files_and_survives_an_interrupted_first_write(spark, tmp_path):
+    index, log = tmp_path / "index", tmp_path / "log"
+    for table in (index, log):
+        (table / "_temporary").mkdir(parents=True)
+
+    def build(**files):
+        rows = spark.createDataFrame([(path, bytearray(text.encode())) for path, text in files.items()], "path string, content binary")
+        return sorted((r["path"], r["chunk"]) for r in jobs.index_files(spark, rows, str(index), str(log)).collect())
+
+    assert build(a="old", b="same") == [("a", "old"), ("b", "same")]
+    assert build(a="new", b="same") == [("a", "new"), ("b", "same")]
+    assert build(a="old") == [("a", "old"), ("b", "same")]
+
+
+def test_hit_rate_grows_with_depth(spark, sf_small):
+    rows = jobs.retrieval_hit_rate(spark, sf_small).orderBy("k").collect()
+    assert [r["k"] for r in rows] == [1, 2, 3, 4, 5] and len({r["n"] for r in rows}) == 1
+    assert all(a["hit_rate"] <= b["hit_rate"] for a, b in zip(rows, rows[1:]))

@@ -151,3 +151,20 @@ def test_unclosed_quote_is_quarantined_without_gathering_the_file(spark):
     assert [r["line_no"] for r in good.collect()] == [2]
     row = bad.collect()[0]
     assert row["line_no"] == 3 and "never closed (3 lines)" in row["reason"] and row["record"] == _row(2, name='"open')
+
+
+def test_many_quotes_and_an_interrupted_first_write_lose_no_record(spark, tmp_path):
+    # made-up upload: one field of 100,000 doubled quotes between two plain records
+    lines = [("f", 1, HEADER), ("f", 2, _row(1)), ("f", 3, _row(2, name='"' + '""' * 100_000 + '"')), ("f", 4, _row(3))]
+    df = spark.createDataFrame([(f, n, l, T0) for f, n, l in lines], "file_name string, line_no bigint, line string, arrived_at timestamp_ntz")
+    for table in ("typed", "quarantine", "loaded"):
+        (tmp_path / "out" / table / "_temporary").mkdir(parents=True)
+    got = {r["app_id"]: r["occupation"] for r in ingest_lines(spark, df, str(tmp_path / "out")).collect()}
+    assert got == {1: "Kim, Lee", 2: '"' * 100_000, 3: "Kim, Lee"}
+
+
+def test_clean_uploads_holds_distinct_records(spark, sf_small):
+    from quarry.plans.uploads import clean_uploads, ingest_application_uploads
+
+    records = ingest_application_uploads(spark, sf_small).drop("file_name", "line_no").distinct()
+    assert clean_uploads(spark, sf_small).count() == records.count()
