@@ -1,26 +1,25 @@
 """Cleaning: missing values, duplicates, formats and variant spellings.
 
-Rules arrive as small specification tables: format rules ``(column_name,
-format_name)`` and variant rules ``(rule_id, column_name, canonical,
-variant)``. They are specifications, not data, so they are read to the driver
-(with a size check) and turned into native column expressions; the data never
-leaves the executors.
+Rules arrive as tables. Format rules ``(column_name, format_name)`` matter only
+where they name a column of the data and a known format, so at most a few per
+column are read and turned into native column expressions. Variant rules
+``(rule_id, column_name, canonical, variant)`` may be many: they stay a table,
+which is joined to the values.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions import formats
 from quarry.functions.columns import FRACTIONAL_TYPES, NUMERIC_TYPES, as_text, quoted
-from quarry.operators.layout import spread
-
-# Rule tables are specifications; more rows than this means a wrong input.
-MAX_RULES = 100_000
+from quarry.operators.layout import cut_lineage, spread
+from quarry.session import fresh_path
 
 
 def fill_missing(df: DataFrame, values: dict | None = None) -> DataFrame:
@@ -78,20 +77,12 @@ def distinct_rewrites(df: DataFrame, column: str, rewrite, out_name: str) -> Dat
 # ---------------------------------------------------------------- format rules
 
 
-def read_rules(rules: DataFrame | list, columns: list[str]) -> list[tuple]:
-    """A small rule table as Python tuples, refusing anything table-sized."""
-    if isinstance(rules, DataFrame):
-        rows = rules.select(*columns).limit(MAX_RULES + 1).collect()
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"rule table has more than {MAX_RULES} rows")
-        return [tuple(r) for r in rows]
-    return [tuple(r) for r in rules]
-
-
 def applicable_format_rules(df: DataFrame, rules: DataFrame | list) -> list[tuple[str, str]]:
     """Rules naming an existing column and a known format, in column order."""
-    pairs = read_rules(rules, ["column_name", "format_name"])
-    known = {(c, f) for c, f in pairs if c in df.columns and f in formats.STANDARDIZERS}
+    if isinstance(rules, DataFrame):
+        named = F.col("column_name").isin(df.columns) & F.col("format_name").isin(list(formats.STANDARDIZERS))
+        rules = rules.where(named).select("column_name", "format_name").distinct().collect()
+    known = {(c, f) for c, f in rules if c in df.columns and f in formats.STANDARDIZERS}
     return [(c, f) for c in df.columns for (rc, f) in sorted(known) if rc == c]
 
 
@@ -152,60 +143,71 @@ def standardize_columns(df: DataFrame, rules: DataFrame | list, guards_over: Dat
 # ---------------------------------------------------------------- variant rules
 
 
-def resolve_variants(rules: DataFrame | list) -> dict[str, dict[str, str]]:
-    """Per column, each variant's final value after all rules in ``rule_id`` order.
+RULES_SCHEMA = "rule_id bigint, column_name string, canonical string, variant string"
+
+
+def _final_values(rules: pd.DataFrame) -> pd.DataFrame:
+    """Each variant of one column with its value after all rules.
+
+    Read from the last rule to the first, a variant ends where its canonical value
+    ends under the later rules, so one pass follows every chain."""
+    finals: dict[str, str] = {}
+    ordered = rules.sort_values(["rule_id", "variant", "canonical"], ascending=False)
+    for variant, canonical in zip(ordered["variant"], ordered["canonical"]):
+        finals[variant] = finals.get(canonical, canonical)
+    column = rules["column_name"].iloc[0]
+    return pd.DataFrame({"column_name": column, "variant": list(finals), "final": list(finals.values())})
+
+
+def resolve_variants(spark: SparkSession, rules: DataFrame | list) -> DataFrame:
+    """``(column_name, variant, final)``: each variant's value after all rules in ``rule_id`` order.
 
     A value only changes when it equals some rule's variant, so resolving the
     variants resolves every value, and chains (a to b, then b to c) end at c.
+    Rules without a variant or a canonical value are ignored. The result is kept,
+    so that every use of it reads the same rows.
     """
-    rows = sorted(read_rules(rules, ["rule_id", "column_name", "canonical", "variant"]), key=lambda r: r[0])
-    by_column: dict[str, list[tuple[str, str]]] = {}
-    for _, column, canonical, variant in rows:
-        by_column.setdefault(column, []).append((variant, canonical))
-    resolved: dict[str, dict[str, str]] = {}
-    for column, chain in by_column.items():
-        finals = {}
-        for start, _ in chain:
-            value = start
-            for variant, canonical in chain:
-                if value == variant:
-                    value = canonical
-            finals[start] = value
-        resolved[column] = finals
-    return resolved
-
-
-def _lookup(column: Column, mapping: dict[str, str]) -> Column:
-    changed = {k: v for k, v in mapping.items() if k != v}
-    if not changed:
-        return column
-    literal_map = F.create_map(*[F.lit(x) for kv in sorted(changed.items()) for x in kv])
-    return F.coalesce(literal_map[column], column)
+    if not isinstance(rules, DataFrame):
+        rules = spark.createDataFrame(rules, RULES_SCHEMA)
+    whole = rules.select("rule_id", "column_name", "canonical", "variant").dropna(subset=["column_name", "canonical", "variant"])
+    finals = whole.groupBy("column_name").applyInPandas(_final_values, "column_name string, variant string, final string")
+    return cut_lineage(finals)
+
+
+def _columns_with_rules(df: DataFrame, finals: DataFrame) -> list[str]:
+    rows = finals.where(F.col("column_name").isin(df.columns)).select("column_name").distinct().collect()
+    named = {r["column_name"] for r in rows}
+    return [c for c in df.columns if c in named]
+
+
+def apply_variants(df: DataFrame, finals: DataFrame) -> DataFrame:
+    """Replace whole values by those of :func:`resolve_variants`, one join for each text column with rules.
+
+    Spark broadcasts the rules while they are small and shuffles both sides beyond that."""
+    order = df.columns
+    for c in _columns_with_rules(df, finals):
+        if isinstance(df.schema[c].dataType, T.StringType):
+            rules = finals.where(F.col("column_name") == c).select(F.col("variant").alias("_variant"), F.col("final").alias("_final"))
+            df = df.join(rules, quoted(c) == F.col("_variant"), "left").withColumn(c, F.coalesce(F.col("_final"), quoted(c))).drop("_variant", "_final")
+    return df.select(*[quoted(c) for c in order])
 
 
 def canonicalize(df: DataFrame, rules: DataFrame | list) -> DataFrame:
     """Replace whole values by their canonical spelling; columns not in ``df`` are ignored."""
-    resolved = resolve_variants(rules)
-    rewrites = {}
-    for column, mapping in resolved.items():
-        if column in df.columns and isinstance(df.schema[column].dataType, T.StringType):
-            rewrites[column] = _lookup(quoted(column), mapping)
-    return df.withColumns(rewrites) if rewrites else df
+    return apply_variants(df, resolve_variants(df.sparkSession, rules))
 
 
 def canonicalize_values(df: DataFrame, rules: DataFrame | list) -> DataFrame:
     """``(column_name, value, canonical_value)`` for every distinct value (NULL once)
     of each column named by the rules."""
-    resolved = {c: m for c, m in resolve_variants(rules).items() if c in df.columns}
-    schema = "column_name string, value string, canonical_value string"
-    if not resolved:
-        return df.sparkSession.createDataFrame([], schema)
-    entries = [F.struct(F.lit(c).alias("column_name"), quoted(c).cast("string").alias("value")) for c in resolved]
+    finals = resolve_variants(df.sparkSession, rules)
+    columns = _columns_with_rules(df, finals)
+    if not columns:
+        return df.sparkSession.createDataFrame([], "column_name string, value string, canonical_value string")
+    entries = [F.struct(F.lit(c).alias("column_name"), quoted(c).cast("string").alias("value")) for c in columns]
     values = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*").distinct()
-    canonical = F.lit(None).cast("string")
-    for column, mapping in resolved.items():
-        canonical = F.when(F.col("column_name") == column, _lookup(F.col("value"), mapping)).otherwise(canonical)
-    return values.select("column_name", "value", canonical.alias("canonical_value"))
+    joined = values.join(finals.withColumnRenamed("variant", "value"), ["column_name", "value"], "left")
+    return joined.select("column_name", "value", F.coalesce("final", "value").alias("canonical_value"))
 
 
 # ---------------------------------------------------------------- suggestions
@@ -265,9 +267,10 @@ def suggest_variants(df: DataFrame, column: str, max_distance: int = 1) -> DataF
     """``(variant, canonical)``: values pointing at the most frequent spelling among
     themselves and their neighbours (keys equal or within ``max_distance`` edits).
 
-    Candidate pairs come from an equi-join on shared deletion-neighbourhood
-    strings, which finds every pair within the distance without comparing all
-    pairs; each candidate is then checked with ``levenshtein``.
+    Only the most frequent spelling of each key can be chosen, so keys are paired
+    instead of values. Candidate pairs come from an equi-join on shared
+    deletion-neighbourhood strings, which finds every pair within the distance without
+    comparing all pairs; each candidate is then checked with ``levenshtein``.
     """
     if max_distance < 0:
         raise ValueError("max_distance must be non-negative")
@@ -277,17 +280,18 @@ def suggest_variants(df: DataFrame, column: str, max_distance: int = 1) -> DataF
         .agg(F.count(F.lit(1)).alias("n"))
         .withColumn("key", variant_key(F.col("value")))
     )
-    probes = counts.select("value", "n", "key", F.explode(_deletion_neighbourhood(F.col("key"), max_distance)).alias("probe"))
-    left = probes.select(F.col("value").alias("v"), F.col("key").alias("k"), "probe")
-    right = probes.select(F.col("value").alias("w"), F.col("n").alias("wn"), F.col("key").alias("wk"), "probe")
-    pairs = (
-        left.join(right, "probe")
-        .where(F.levenshtein(F.col("k"), F.col("wk"), max_distance) >= 0)
-        .select("v", "w", "wn")
-        .distinct()
+    # the least of (-count, spelling) is the most frequent spelling, ties to the first in order
+    keys = counts.groupBy("key").agg(F.min(F.struct((-F.col("n")).alias("rank"), "value")).alias("top"))
+    probes = keys.select("key", "top", F.explode(_deletion_neighbourhood(F.col("key"), max_distance)).alias("probe"))
+    others = probes.select(F.col("key").alias("near"), F.col("top").alias("near_top"), "probe")
+    best = (
+        probes.join(others, "probe")
+        .where(F.levenshtein(F.col("key"), F.col("near"), max_distance) >= 0)
+        .groupBy("key")
+        .agg(F.min("near_top").alias("best"))
     )
-    best = pairs.groupBy("v").agg(F.min_by(F.col("w"), F.struct(-F.col("wn"), F.col("w"))).alias("canonical"))
-    return best.where(F.col("canonical") != F.col("v")).select(F.col("v").alias("variant"), "canonical")
+    chosen = counts.join(best, "key").select(F.col("value").alias("variant"), F.col("best.value").alias("canonical"))
+    return chosen.where(F.col("canonical") != F.col("variant"))
 
 
 # ---------------------------------------------------------------- cleaning job
@@ -302,33 +306,25 @@ class CleanReport:
     date_values_nulled: dict = field(default_factory=dict)
 
 
-def clean_table(
-    df: DataFrame,
-    format_rules: DataFrame | list,
-    variant_rules: DataFrame | list,
-    guards_over: DataFrame | None = None,
-) -> tuple[DataFrame, DataFrame, CleanReport]:
-    """Dedupe, standardize by format rules (guarded), then canonicalize variants.
-
-    Returns the cleaned DataFrame, the persisted deduplicated rows it is built
-    from (unpersist them once the result is written) and a report of rows
-    removed as duplicates and date values that standardizing turned NULL.
-    Guards are decided over the raw rows (or ``guards_over``): dropping exact
-    copies never changes whether some value matches, so the guard pass reads
-    only the rule columns.
+def clean_table(df: DataFrame, format_rules: DataFrame | list, variant_rules: DataFrame | list, output: str) -> CleanReport:
+    """Dedupe, standardize by format rules (guarded), canonicalize variants and write to ``output``.
+
+    Reports rows removed as duplicates and date values that standardizing turned NULL.
+    Guards are decided over the raw rows: dropping exact copies never changes
+    whether some value matches, so the guard pass reads only the rule columns. The
+    distinct rows are written once, and counts read single columns of what was written.
     """
+    spark = df.sparkSession
     pairs = applicable_format_rules(df, format_rules)
-    guards = evaluate_guards(guards_over if guards_over is not None else df, pairs)
+    guards = evaluate_guards(df, pairs)
     active = [p for p in pairs if guards[p]]
-    rows_in = df.count()
-    deduped = drop_duplicates(df).persist()
-    nulled = [
-        F.count_if(quoted(c).isNotNull() & formats.standardize_date(quoted(c).cast("string")).isNull()).alias(c)
-        for c, f in active
-        if f == formats.DATE_FORMAT
-    ]
-    summary = deduped.agg(F.count(F.lit(1)).alias("__rows"), *nulled).collect()[0].asDict()
-    rows_out = summary.pop("__rows")
-    report = CleanReport(rows_in, rows_out, rows_in - rows_out, [list(p) for p in active], summary)
-    cleaned = canonicalize(standardize_with(deduped, active), variant_rules)
-    return cleaned, deduped, report
+    distinct_path = fresh_path(spark, "distinct_rows")
+    drop_duplicates(df).write.parquet(distinct_path)
+    distinct = spark.read.schema(df.schema).parquet(distinct_path)
+    canonicalize(standardize_with(distinct, active), variant_rules).write.mode("overwrite").parquet(output)
+    cleaned = spark.read.schema(df.schema).parquet(output)
+    dates = [c for c, f in active if f == formats.DATE_FORMAT]
+    present = [F.count(quoted(c)).alias(c) for c in dates]
+    before, after = (t.agg(F.count(F.lit(1)).alias("__rows"), *present).collect()[0] for t in (distinct, cleaned))
+    rows_in, rows_out = df.count(), before["__rows"]
+    return CleanReport(rows_in, rows_out, rows_in - rows_out, [list(p) for p in active], {c: before[c] - after[c] for c in dates})

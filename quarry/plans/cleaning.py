@@ -7,6 +7,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions import formats
 from quarry.operators import cleaning as ops
@@ -80,13 +81,12 @@ def clean_applicants(spark: SparkSession, data_dir: str, output: str | None = No
     records rows removed as duplicates and date values that became NULL.
     """
     output = output or work_path(spark, data_dir, "clean_applicants")
-    cleaned, deduped, report = ops.clean_table(
+    report = ops.clean_table(
         _applicants(spark, data_dir),
         read_table(spark, data_dir, "format_rules"),
         read_table(spark, data_dir, "variant_rules"),
+        output,
     )
-    cleaned.write.mode("overwrite").parquet(output)
-    deduped.unpersist()
     log.info("clean_applicants: %s", report)
     spark.createDataFrame(
         [(report.rows_in, report.rows_out, report.duplicates_removed, json.dumps(report.active_formats), json.dumps(report.date_values_nulled))],
@@ -149,35 +149,52 @@ SELECT email, CASE WHEN regexp_matches(e, '^[^@]*@[^@.]+$') THEN e || '.com' ELS
 LATEST_RECORDS_SQL = "SELECT DISTINCT ON (app_id) * FROM applicants ORDER BY app_id, received_at DESC"
 
 
+# The day a row arrived: stored tables are laid out by it, so a batch reads only its own days.
+ARRIVAL_DAY = "_arrival_day"
+
+
+def _append_by_day(rows: DataFrame, path: str, arrival: str, mode: str = "append") -> None:
+    dated = rows.withColumn(ARRIVAL_DAY, F.to_date(arrival)).hint("rebalance", ARRIVAL_DAY)
+    dated.write.mode(mode).partitionBy(ARRIVAL_DAY).parquet(path)
+
+
+def _same(left: DataFrame, right: DataFrame, columns: list[str]) -> list:
+    """Join conditions under which NULL equals NULL."""
+    return [left[c].eqNullSafe(right[c]) for c in columns]
+
+
 def merge_clean_batch(
     spark: SparkSession,
     batch: DataFrame,
     state_dir: str,
     format_rules: DataFrame | list,
-    variant_rules: DataFrame | list,
-    key: tuple = ("app_id", "received_at"),
+    finals: DataFrame,
+    key: str = "app_id",
+    arrival: str = "received_at",
 ) -> None:
     """Clean one arriving batch and merge it into the cleaned table under ``state_dir``.
 
     ``state_dir`` holds ``raw`` (each distinct row seen once), ``guards`` (each
     format rule's guard over every row seen) and ``clean`` (the cleaned
-    table, keyed by ``key``). A row already seen is not added again; while no
-    guard changes, only rows missing from the cleaned table are cleaned and
-    appended; when a guard first holds, the cleaned table is rebuilt from the
-    raw rows so the rewrite applies to every row seen. Re-running a merged
-    batch changes nothing, and a run stopped part-way is completed by the next.
+    table, keyed by ``key`` and ``arrival``). ``finals`` are the variant rules as
+    :func:`quarry.operators.cleaning.resolve_variants` gives them. A row already
+    seen is not added again; while no guard changes, only rows missing from the cleaned
+    table are cleaned and appended, and only the batch's arrival days are read; when a guard first holds, the cleaned
+    table is rebuilt from the raw rows so the rewrite applies to every row seen. Re-running a merged
+    batch changes nothing, and a batch stopped part-way is completed when it runs again.
     """
     raw_path, clean_path, guards_path = f"{state_dir}/raw", f"{state_dir}/clean", f"{state_dir}/guards"
-    columns = batch.columns
-    distinct = ops.drop_duplicates(batch)
-    # equal rows share their key, so only stored rows with a key of this batch can match
-    batch_keys = batch.select(*[F.col(k).alias(f"_key_{k}") for k in key]).distinct()
-    stored = read_written(spark, raw_path, batch.schema)
-    seen = stored.join(batch_keys, [stored[k].eqNullSafe(batch_keys[f"_key_{k}"]) for k in key], "left_semi")
-    distinct = distinct.join(seen, [distinct[c].eqNullSafe(seen[c]) for c in columns], "left_anti")
-    distinct.select(*columns).write.mode("append").parquet(raw_path)
-    raw = read_written(spark, raw_path, batch.schema)
-    pairs = ops.applicable_format_rules(raw, format_rules)
+    columns, keys = batch.columns, [key, arrival]
+    dated_schema = T.StructType([*batch.schema.fields, T.StructField(ARRIVAL_DAY, T.DateType())])
+    first, last = batch.agg(F.min(F.to_date(arrival)), F.max(F.to_date(arrival))).collect()[0]
+
+    def same_days(path: str) -> DataFrame:
+        day = F.col(ARRIVAL_DAY)
+        return read_written(spark, path, dated_schema).where(day.isNull() | day.between(F.lit(first), F.lit(last))).select(*columns)
+
+    distinct, stored = ops.drop_duplicates(batch), same_days(raw_path)
+    _append_by_day(distinct.join(stored, _same(distinct, stored, columns), "left_anti"), raw_path, arrival)
+    pairs = ops.applicable_format_rules(batch, format_rules)
     held = read_written(spark, guards_path, "column_name string, format_name string, guard boolean")
     before = {(r["column_name"], r["format_name"]): r["guard"] for r in held.collect()}
     fresh = ops.evaluate_guards(batch, pairs)
@@ -185,14 +202,12 @@ def merge_clean_batch(
     active = [p for p in pairs if guards[p]]
     flipped = any(guards[p] and not before.get(p, False) for p in pairs)
     if flipped or not path_exists(spark, clean_path):
-        cleaned = ops.canonicalize(ops.standardize_with(raw, active), variant_rules)
-        staged = f"{state_dir}/clean_next"
-        cleaned.select(*columns).write.mode("overwrite").parquet(staged)
-        spark.read.parquet(staged).write.mode("overwrite").parquet(clean_path)
+        raw = read_written(spark, raw_path, dated_schema).select(*columns)
+        _append_by_day(ops.apply_variants(ops.standardize_with(raw, active), finals), clean_path, arrival, "overwrite")
     else:
-        missing = raw.join(read_written(spark, clean_path, batch.schema).select(*key), list(key), "left_anti")
-        missing = missing.select(*columns)
-        ops.canonicalize(ops.standardize_with(missing, active), variant_rules).select(*columns).write.mode("append").parquet(clean_path)
+        raw, clean = same_days(raw_path), same_days(clean_path)
+        missing = raw.join(clean, _same(raw, clean, keys), "left_anti")
+        _append_by_day(ops.apply_variants(ops.standardize_with(missing, active), finals), clean_path, arrival)
     spark.createDataFrame([(c, f, g) for (c, f), g in guards.items()], "column_name string, format_name string, guard boolean").coalesce(
         1
     ).write.mode("overwrite").parquet(guards_path)
@@ -216,6 +231,8 @@ def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_merged_clean(spark: SparkSession, state_dir: str, columns: list[str] | None = None) -> DataFrame:
     clean = spark.read.parquet(f"{state_dir}/clean")
     return clean.select(*(columns or [c for c, _ in APPLICANT_COLUMNS if c in clean.columns]))
+
+
 # Month names for the date reference SQL (English, calendar order).
 _MONTHS_SQL = "[" + ", ".join(f"'{m}'" for m in (
     "january", "february", "march", "april", "may", "june",

@@ -57,9 +57,7 @@ def clean_uploads(spark: SparkSession, data_dir: str, output: str | None = None)
     read, quarantined and removed as copies."""
     output = output or work_path(spark, data_dir, "clean_uploads")
     records = ingest_application_uploads(spark, data_dir).drop("file_name", "line_no")
-    cleaned, distinct, report = clean_table(records, read_table(spark, data_dir, "format_rules"), read_table(spark, data_dir, "variant_rules"))
-    cleaned.write.mode("overwrite").parquet(output)
-    distinct.unpersist()
+    report = clean_table(records, read_table(spark, data_dir, "format_rules"), read_table(spark, data_dir, "variant_rules"), output)
     quarantined = upload_quarantine(spark, data_dir).count()
     counts = [(report.rows_in + quarantined, quarantined, report.duplicates_removed)]
     spark.createDataFrame(counts, "records_read long, quarantined long, duplicates_removed long").coalesce(1).write.mode("overwrite").parquet(output + "_report")

@@ -169,13 +169,13 @@ def start_clean_merge(
 ) -> StreamingQuery:
     """Clean applicant arrivals micro-batch by micro-batch and merge them into
     the cleaned table (see :func:`quarry.plans.cleaning.merge_clean_batch`)."""
-    from quarry.operators.cleaning import read_rules
+    from quarry.operators.cleaning import applicable_format_rules, resolve_variants
     from quarry.plans.cleaning import merge_clean_batch
 
-    rules = (read_rules(format_rules, ["column_name", "format_name"]), read_rules(variant_rules, ["rule_id", "column_name", "canonical", "variant"]))
+    formats, finals = applicable_format_rules(stream, format_rules), resolve_variants(stream.sparkSession, variant_rules)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_clean_batch(batch.sparkSession, batch, state_dir, rules[0], rules[1])
+        merge_clean_batch(batch.sparkSession, batch, state_dir, formats, finals)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _start(writer, trigger)

@@ -85,11 +85,34 @@ def test_guards_use_loose_patterns_and_skip_unknown_rules(spark):
 def test_variant_rules_chain_in_rule_order(spark):
     df = spark.createDataFrame([("a",), ("b",), ("z",), (None,)], "c string")
     rules = [(1, "c", "b", "a"), (2, "c", "c", "b"), (3, "other", "q", "z")]
-    assert [r["c"] for r in ops.canonicalize(df, rules).collect()] == ["c", "c", "z", None]
+    assert sorted((r["c"] for r in ops.canonicalize(df, rules).collect()), key=str) == [None, "c", "c", "z"]
     values = {(r["value"], r["canonical_value"]) for r in ops.canonicalize_values(df, rules).collect()}
     assert values == {("a", "c"), ("b", "c"), ("z", "z"), (None, None)}
 
 
+def test_variant_rules_have_no_size_limit(spark):
+    n = 200_000
+    rules = spark.range(n).selectExpr("id AS rule_id", "'c' AS column_name", "concat('v', id + 1) AS canonical", "concat('v', id) AS variant")
+    df = spark.createDataFrame([("v0",), ("v77",), ("w",), (None,)], "c string")
+    assert [r["c"] for r in ops.canonicalize(df, rules).orderBy("c").collect()] == [None, f"v{n}", f"v{n}", "w"]
+
+
+def test_variant_rules_apply_in_order_to_each_value(spark):
+    import random
+
+    rng = random.Random(5)
+    rules = [(i, "c", rng.choice("abcdef"), rng.choice("abcdef")) for i in range(12)]
+
+    def rewritten(value):
+        for _, _, canonical, variant in rules:
+            value = canonical if value == variant else value
+        return value
+
+    values = spark.createDataFrame([(v,) for v in "abcdefg"], "c string")
+    got = {r["value"]: r["canonical_value"] for r in ops.canonicalize_values(values, rules).collect()}
+    assert got == {v: rewritten(v) for v in "abcdefg"}
+
+
 def test_suggest_variants_finds_typos_and_suffixes(spark):
     rows = [("Acme Tools",)] * 5 + [("ACME TOOLS",), ("Acme Tools Inc.",), ("Acmee Tools",), ("Zenith",), ("Zenith",), ("Zenit",)] + [(None,)]
     df = spark.createDataFrame(rows, "employer string")
