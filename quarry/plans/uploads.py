@@ -6,9 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.cleaning import clean_table
-from quarry.session import work_path
+from quarry.session import fresh_path, work_path
+from quarry.sources.csv import choose_types, converted, describe_load
 from quarry.sources.tables import read_table, read_written
-from quarry.sources.uploads import LINES_SCHEMA, QUARANTINE_SCHEMA, TYPED_COLUMNS, TYPED_SCHEMA, parse_uploads
+from quarry.sources.uploads import (
+    LINES_SCHEMA,
+    QUARANTINE_SCHEMA,
+    TYPED_COLUMNS,
+    TYPED_SCHEMA,
+    UPLOAD_FIELDS,
+    assemble_records,
+    parse_uploads,
+    split_records,
+)
 
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, output: str) -> DataFrame:
@@ -62,3 +72,25 @@ def clean_uploads(spark: SparkSession, data_dir: str, output: str | None = None)
     counts = [(report.rows_in + quarantined, quarantined, report.duplicates_removed)]
     spark.createDataFrame(counts, "records_read long, quarantined long, duplicates_removed long").coalesce(1).write.mode("overwrite").parquet(output + "_report")
     return spark.read.parquet(output)
+
+
+def load_inferred(spark: SparkSession, lines: DataFrame, output: str) -> DataFrame:
+    """Upload lines as a table whose column types follow from all their values.
+
+    Writes three new tables under ``output``: ``records`` (fields as text), ``set_aside`` (the
+    records with a wrong number of fields) and ``table`` (typed), which is returned."""
+    split = split_records(assemble_records(lines)).select("file_name", "line_no", "record", "_values", "_n", "closed")
+    split.write.parquet(f"{output}/records")
+    records = spark.read.schema(split.schema).parquet(f"{output}/records")
+    whole = F.col("closed") & (F.col("_n") == len(UPLOAD_FIELDS))
+    records.where(~whole).select("file_name", "line_no", "record").write.parquet(f"{output}/set_aside")
+    text = records.where(whole).select(*[F.get("_values", F.lit(i)).alias(header) for i, (header, _, _) in enumerate(UPLOAD_FIELDS)])
+    table = text.select(*[converted(F.col(c), kind).alias(c) for c, kind in choose_types(text).items()])
+    table.write.parquet(f"{output}/table")
+    return spark.read.schema(table.schema).parquet(f"{output}/table")
+
+
+def load_csv_inferred(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The columns of the upload files as loaded without a schema: type, values, missing and distinct ones."""
+    lines = read_table(spark, data_dir, "application_files", schema=LINES_SCHEMA)
+    return describe_load(load_inferred(spark, lines, output or fresh_path(spark, "inferred_uploads")))

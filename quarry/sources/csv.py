@@ -4,14 +4,14 @@ Spark's CSV reader knows one null token; tables exported by analysts spell
 missing values many ways (``NA``, ``N/A``, ``null``, ``NaN``...). Columns are
 read as text, every listed token becomes NULL, and then each column's type is
 either taken from the given schema or chosen by one aggregate over all
-columns: integers if every value parses as one, else doubles, else text
+columns: integers if every value is one, else doubles, else booleans, else text
 (dates stay text, as typed). Files split across tasks unless ``multi_line``
 is asked for, which quoted fields with line breaks need.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,25 +42,49 @@ def read_csv(
         if missing:
             raise ValueError(f"columns {missing} are not in the file header")
         return nulled.select(*[quoted(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
-    return nulled.select(*[quoted(c).try_cast(t).alias(c) for c, t in choose_types(nulled).items()])
+    return nulled.select(*[converted(quoted(c), t).alias(c) for c, t in choose_types(nulled).items()])
+
+
+INTEGER = r"^\s*[+-]?[0-9]+\s*$"
+DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+BOOLEAN = "^(?i)(true|false)$"
+
+
+def converted(text: Column, kind: str) -> Column:
+    """Text as a value of a type from :func:`choose_types`; white space around numbers is ignored."""
+    return text if kind == "string" else F.regexp_replace(text, r"^\s+|\s+$", "").try_cast(kind)
 
 
 def choose_types(text: DataFrame) -> dict[str, str]:
-    """Per text column: ``bigint`` if every non-NULL value parses as an integer,
-    else ``double`` if every one parses as a number, else ``string`` (one pass)."""
+    """Per text column, by its non-NULL values (one pass over all of them): ``bigint`` if
+    all are integers of 64 bits, else ``double`` if all are decimal numbers, else
+    ``boolean`` if all are true or false, else ``string``. Without values: ``double``."""
     checks = []
     for i, c in enumerate(text.columns):
         value = quoted(c)
-        checks.append(F.bool_and(value.isNull() | value.try_cast("bigint").isNotNull()).alias(f"i{i}"))
-        checks.append(F.bool_and(value.isNull() | value.try_cast("double").isNotNull()).alias(f"d{i}"))
+        fits = {"bigint": value.rlike(INTEGER) & converted(value, "bigint").isNotNull(), "double": value.rlike(DECIMAL), "boolean": value.rlike(BOOLEAN)}
+        checks += [F.bool_and(F.when(value.isNotNull(), test)).alias(f"{kind}{i}") for kind, test in fits.items()]
         checks.append(F.count(value).alias(f"n{i}"))
     row = text.agg(*checks).collect()[0]
-    types = {}
-    for i, c in enumerate(text.columns):
-        if row[f"n{i}"] and row[f"i{i}"]:
-            types[c] = "bigint"
-        elif row[f"n{i}"] and row[f"d{i}"]:
-            types[c] = "double"
-        else:
-            types[c] = "string"
-    return types
+    return {
+        c: next((kind for kind in ("bigint", "double", "boolean") if row[f"{kind}{i}"]), "string") if row[f"n{i}"] else "double"
+        for i, c in enumerate(text.columns)
+    }
+
+
+def describe_load(table: DataFrame) -> DataFrame:
+    """``(position, column_name, data_type, n_values, n_missing, n_distinct)`` per column of a loaded table."""
+    spark, fields = table.sparkSession, table.schema.fields
+    # adding zero makes -0.0 and 0.0 one value
+    cells = [
+        F.struct(F.lit(i).alias("position"), (quoted(f.name) + 0.0 if f.dataType == T.DoubleType() else quoted(f.name)).cast("string").alias("value"))
+        for i, f in enumerate(fields, 1)
+    ]
+    values = table.select(F.explode(F.array(*cells)).alias("c")).select("c.*").groupBy("position", "value").agg(F.count(F.lit(1)).alias("n"))
+    held = F.col("value").isNotNull()
+    counts = values.groupBy("position").agg(
+        F.sum(F.when(held, F.col("n"))).alias("n_values"), F.sum(F.when(~held, F.col("n"))).alias("n_missing"), F.count("value").alias("n_distinct")
+    )
+    columns = spark.createDataFrame([(i, f.name, f.dataType.simpleString()) for i, f in enumerate(fields, 1)], "position int, column_name string, data_type string")
+    numbers = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_values", "n_missing", "n_distinct")]
+    return columns.join(counts, "position", "left").select("position", "column_name", "data_type", *numbers)

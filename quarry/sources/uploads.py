@@ -91,12 +91,17 @@ def _unquoted(field: Column) -> Column:
     return F.when(quoted, inner).otherwise(field)
 
 
+def split_records(records: DataFrame) -> DataFrame:
+    """Add ``_values``, the record's fields as unquoted text with NULL for missing ones, and ``_n``, their number."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("record")), F.lit(COMMA_AND_FIELD), 1)
+    values = F.transform(fields, lambda f: F.when(~_unquoted(f).isin(NULL_TOKENS), _unquoted(f)))
+    return records.withColumn("_values", values).withColumn("_n", F.size("_values"))
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Split, unquote, null and type each record; add ``reason`` (NULL when the
     record is good) and the typed columns."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("record")), F.lit(COMMA_AND_FIELD), 1)
-    values = F.transform(fields, lambda f: F.when(~_unquoted(f).isin(NULL_TOKENS), _unquoted(f)))
-    parsed = records.withColumn("_values", values).withColumn("_n", F.size("_values"))
+    parsed = split_records(records)
     typed, bad = {}, []
     for i, (header, name, kind) in enumerate(UPLOAD_FIELDS):
         raw = F.get(F.col("_values"), i)
