@@ -321,7 +321,7 @@ def clean_table(df: DataFrame, format_rules: DataFrame | list, variant_rules: Da
     distinct_path = fresh_path(spark, "distinct_rows")
     drop_duplicates(df).write.parquet(distinct_path)
     distinct = spark.read.schema(df.schema).parquet(distinct_path)
-    canonicalize(standardize_with(distinct, active), variant_rules).write.mode("overwrite").parquet(output)
+    canonicalize(standardize_with(spread(distinct), active), variant_rules).write.mode("overwrite").parquet(output)
     cleaned = spark.read.schema(df.schema).parquet(output)
     dates = [c for c, f in active if f == formats.DATE_FORMAT]
     present = [F.count(quoted(c)).alias(c) for c in dates]
