@@ -30,9 +30,10 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the lines that ten or more of them share; those left without text go."""
+    """Documents with each line that ten or more of them share kept only where it occurs first, so one
+    of many equal documents stays whole; those left without text go."""
     _small_batches(spark)
-    cut = drop_shared_lines(docs, min_docs=10, min_chars=1).select("doc.*")
+    cut = drop_shared_lines(docs, min_docs=10, min_chars=1, keep_first=True).select("doc.*")
     cut = cut.where(F.trim("text") != "")
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 

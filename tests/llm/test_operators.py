@@ -12,6 +12,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quarry.llm.bpe import PairEncoder, encode_documents, read_ranks
 from quarry.llm.chat import read_back, training_examples
 from quarry.llm.language import fit_languages, language_of
@@ -90,6 +91,16 @@ def test_shared_lines_go_from_every_document(spark):
     assert Counter(key(x) for r in first for x in r.text.split("\n"))["a b"] == 1
 
 
+def test_one_of_many_equal_documents_passes_the_dedup_stages(spark):
+    pick = random.Random(10)
+    text = lambda: "\n".join(" ".join("w%d" % pick.randint(0, 999) for _ in range(12)) for _ in range(8))
+    copied = text()
+    docs = documents(spark, [(i, copied if i < 12 else text(), "en") for i in range(40)])
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, "")
+    assert {r.doc_id: r.text for r in docs.collect()}.get(0) == copied and docs.count() == 29
+
+
 def test_tokens_equal_the_tokenizer_library(spark):
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     library, pick = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), random.Random(5)
