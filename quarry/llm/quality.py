@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 BLANKS = "[\\x20\\x09-\\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 FEATURES = ("word_length", "symbols", "dup_lines", "repeats")
-MEDIAN_CHI2 = 3.357  # of the chi-squared distribution with as many degrees of freedom as features
+# Of the chi-squared distribution with as many degrees of freedom as features: its median, and what 99.9% lie under.
+MEDIAN_CHI2, OUTER_CHI2 = 3.357, 18.467
 
 
 def text_statistics(docs: DataFrame, text_column: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -63,12 +64,14 @@ def fails_limits(stats: str = "stats", min_words: int = 50, max_repeat_percent:
     return (words < min_words) | (100 * F.col(f"{stats}.n_repeat_words") > max_repeat_percent * words)
 
 
-def judge(statistics: DataFrame, groups: tuple[str, ...] = ("lang", "source"), core: float = 0.75, cutoff: float = 100.0, tolerance: float = 0.05, pooled_docs: int = 50) -> DataFrame:
+def judge(statistics: DataFrame, groups: tuple[str, ...] = ("lang", "source"), core: float = 0.75, cutoff: float = OUTER_CHI2, tolerance: float = 0.05, pooled_docs: int = 50) -> DataFrame:
     """``statistics`` with ``base_failed`` and ``kept``.
 
     ``groups`` are columns of ``doc``; a null is a value of its own. ``cutoff`` is the
     largest squared distance kept, in units of the core's spread. Differences well under
-    ``tolerance`` never reject. Each estimate also counts ``pooled_docs`` documents
+    ``tolerance`` never reject. Repeats enter as half their plain share of the words, a
+    line counting as ten: most good documents have none, and a root would make an
+    outlier of a short one that says a sentence twice. Each estimate also counts ``pooled_docs`` documents
     with the language's average, so small groups lean on their language (the first
     of ``groups``).
     """
@@ -77,8 +80,8 @@ def judge(statistics: DataFrame, groups: tuple[str, ...] = ("lang", "source"), c
     features = {
         "word_length": F.log(F.greatest(F.col("stats.word_chars") / words, F.lit(0.5))),
         "symbols": share("n_symbols", F.col("stats.word_chars")),
-        "dup_lines": share("n_dup_lines", words) * 3,
-        "repeats": share("n_repeat_words", words),
+        "dup_lines": 5 * F.col("stats.n_dup_lines") / words,
+        "repeats": F.col("stats.n_repeat_words") / words / 2,
     }
     keys = [f"g{i}" for i in range(len(groups))]
     group = [F.coalesce(F.concat(F.lit("="), F.col(f"doc.`{g}`").cast("string")), F.lit("")).alias(k) for g, k in zip(groups, keys)]

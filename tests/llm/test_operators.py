@@ -149,6 +149,16 @@ def test_text_statistics_and_outliers(spark):
     assert (found[1002].n_words, found[1002].n_dup_lines, found[1002].n_repeat_words) == (160, 39, 160)
 
 
+def test_tables_are_outliers_and_a_repeated_sentence_is_not(spark):
+    pick = random.Random(11)
+    words = lambda n: [pick.choice(["alpha", "beta", "gamma", "delta", "eps", "zeta", "eta", "theta"]) + str(pick.randint(0, 99)) for _ in range(n)]
+    sentence = " ".join(words(12))
+    rows = [(i, " ".join(words(120)), "en") for i in range(200)]
+    rows += [(1000, " | ".join(" ".join(words(3)) for _ in range(40)), "en"), (1001, "\n".join([sentence, " ".join(words(80)), sentence]), "en")]
+    found = {r.doc_id: r.kept for r in judge(text_statistics(documents(spark, rows))).select("doc.doc_id", "kept").collect()}
+    assert not found[1000] and found[1001] and all(found[i] for i in range(200))
+
+
 def test_personal_data_matches_the_formats(spark):
     # Made-up addresses and numbers.
     text = "a@b.c_d@e.f @x.y@z.w 1.2.3.4.5 x 256.1.1.1 x 4111 1111-1111 1111 x 4111111111111112 x +1 (23) 456-789"
