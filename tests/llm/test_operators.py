@@ -168,6 +168,19 @@ def test_personal_data_matches_the_formats(spark):
     assert len(found[1].checked) == 6 and found[2].spans == [] and {*map(tuple, found[1].checked)} <= {*map(tuple, found[1].spans)}
 
 
+def test_looser_forms_of_personal_data_are_added(spark):
+    # Made-up names, addresses and numbers.
+    pick = random.Random(12)
+    word = lambda: "".join(pick.choice("abcdeilmnorstu") for _ in range(pick.randint(2, 9)))
+    words = lambda: " ".join(word() for _ in range(6))
+    phone = lambda: "(%d) 555-%04d" % (pick.randint(200, 999), pick.randint(0, 9999))
+    rows = [(i, f"{words()} {word()}.{word()}{i % 90}@{word()}.example.org {words()} +1 {phone()} {words()}", "en") for i in range(300)]
+    loose = [(1000 + i, f"{words()} {word()}.{word()}{i % 90}[at]{word()}.example.org {words()} {phone()} {words()} 2024-01-15 {words()}", "en") for i in range(300)]
+    found = {r.doc_id: [(KINDS[s.kind], s.start) for s in r.spans] for r in personal_spans(documents(spark, rows + loose)).collect()}
+    for doc, text, _ in loose:
+        assert [kind for kind, _ in found[doc]] == ["email", "phone"] and found[doc][1][1] == text.index("("), text
+
+
 def test_sampling_meets_its_targets(spark):
     pick = random.Random(8)
     rows = [(i, "t%d" % i, pick.choice(["en", "en", "en", "de"])) for i in range(3000)]
