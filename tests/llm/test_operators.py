@@ -18,7 +18,7 @@ from quarry.llm.chat import read_back, training_examples
 from quarry.llm.language import fit_languages, language_of
 from quarry.llm.lines import drop_shared_lines
 from quarry.llm.mixing import sample_by_targets
-from quarry.llm.personal import KINDS, checked_spans, personal_spans
+from quarry.llm.personal import KINDS, candidates, checked_spans, personal_spans
 from quarry.llm.quality import judge, text_statistics
 from quarry.llm.repeats import remove_repeats
 from quarry.llm.simhash import drop_near_duplicates, near_duplicates
@@ -168,6 +168,12 @@ def test_personal_data_matches_the_formats(spark):
     assert len(found[1].checked) == 6 and found[2].spans == [] and {*map(tuple, found[1].checked)} <= {*map(tuple, found[1].spans)}
 
 
+@pytest.mark.parametrize("address", ["kim[at]example.org", "kim at example.org", "kim at example[dot]org", "kim (at) example dot org", "kim @ example.org"])
+def test_spelled_out_addresses_are_proposed_whatever_else_a_text_holds(address):
+    # Made-up addresses.
+    assert candidates(address) == [(0, 0, len(address))]
+
+
 def test_looser_forms_of_personal_data_are_added(spark):
     # Made-up names, addresses and numbers.
     pick = random.Random(12)
