@@ -107,5 +107,6 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = personal_spans(read_table(spark, data_dir, "documents"))
     name = lambda s: F.concat_ws(":", F.get(F.array(*map(F.lit, KINDS)), s["kind"]), s["start"].cast("string"), s["end"].cast("string"))
     listed = lambda c: F.array_join(F.transform(c, name), ",")
-    counts = [F.size(F.filter("checked", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
+    of_kind = lambda k: F.filter("checked", lambda s: s["kind"] == k)
+    counts = [F.size(of_kind(k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed("checked"), 256).alias("base_sha256"), listed("spans").alias("spans"))

@@ -37,9 +37,10 @@ from pyspark.sql import functions as F
 from quarry.llm.columns import ranges, slices, utf8_bytes
 
 NO_ID = -(2**63)
-FIELDS = {"digit": np.uint64, "rest": np.uint64, "doc": np.int64, "text_key": np.int32, "start": np.int32, "n": np.int32}
+GROUP_BYTES = 1 << 26
+FIELDS = {"digit": np.uint64, "rest": np.uint64, "doc": np.int64, "text_key": np.int64, "start": np.int32, "n": np.int32}
 PACKED = "bucket int, settled boolean, size int, records binary"
-FOUND = "doc long, text_key int, start int, n int, open boolean"
+FOUND = "doc long, text_key long, start int, n int, open boolean"
 
 
 def remove_repeats(
@@ -49,8 +50,9 @@ def remove_repeats(
     removed runs), ``kept_sha256`` and, with ``keep_text``, the remaining bytes
     as ``kept`` (binary, since a removed run may end inside a character).
 
-    ``buckets`` is the number of groups that records are compared in, one for
-    each shuffle partition unless given; each group must fit in a task.
+    ``buckets`` is the number of groups that records are compared in, each of
+    which must fit in a task; unless given, one for every 64 MB of text and at
+    least one for each shuffle partition.
 
     A null text counts as empty. A null id comes before all others. Rows that
     repeat both id and text are one document and get the same result each;
@@ -61,10 +63,10 @@ def remove_repeats(
         raise ValueError("window must be at least 4 bytes")
     spark = docs.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = buckets or partitions
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
+    buckets = buckets or max(partitions, (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // GROUP_BYTES)
     texts = docs.select(
-        F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("doc"), F.hash(text).alias("text_key"), text.alias("text")
+        F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("doc"), F.xxhash64(text).alias("text_key"), text.alias("text")
     )
     dealt = texts.repartition(partitions, "doc", "text_key")
     bundles = texts.mapInArrow(_bundles(window, buckets), PACKED)
@@ -130,7 +132,8 @@ def _place(ranked: np.ndarray) -> np.ndarray:
 
 def _whole(halves: np.ndarray, first: np.ndarray, last: np.ndarray, step: int) -> np.ndarray:
     """A hash of all bytes that the windows from ``first`` to ``last`` cover."""
-    return _joined(_joined(halves[first], halves[first + step]), _joined(halves[last + step], (last - first).astype(np.uint64)))
+    ends = _joined(_joined(halves[first], halves[first + step]), _joined(halves[last], halves[last + step]))
+    return _joined(ends, (last - first).astype(np.uint64))
 
 
 def _bundle(data: np.ndarray, offsets: np.ndarray, window: int) -> dict[str, np.ndarray]:

@@ -20,7 +20,7 @@ from quarry.llm.lines import drop_shared_lines
 from quarry.llm.mixing import sample_by_targets
 from quarry.llm.personal import KINDS, candidates, checked_spans, personal_spans
 from quarry.llm.quality import judge, text_statistics
-from quarry.llm.repeats import remove_repeats
+from quarry.llm.repeats import _hashes, _parts, _whole, remove_repeats
 from quarry.llm.simhash import drop_near_duplicates, near_duplicates
 from quarry.llm.topk import top_matches
 
@@ -57,6 +57,30 @@ def test_repeated_passages_match_a_scan_of_all_windows(spark, window):
     assert {r.doc_id: (r.n_removed, bytes(r.kept)) for r in found} == expected
 
 
+def test_one_changed_byte_keeps_a_passage_from_repeating(spark):
+    pick = random.Random(13)
+    letters = "abcdefghijklmnopqrstuvwxyz      "
+    passage = "".join(pick.choice(letters) for _ in range(199))
+    rows = [(0, passage)] + [(i + 1, passage[:i] + "#" + passage[i + 1 :]) for i in range(199)]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), window=100).collect()
+    seen, expected = set(), {}
+    for doc, text in rows:
+        gone = np.zeros(len(text), bool)
+        for i in range(len(text) - 99):
+            gone[i : i + 100] |= text[i : i + 100] in seen
+            seen.add(text[i : i + 100])
+        expected[doc] = int(gone.sum())
+    assert {r.doc_id: r.n_removed for r in found} == expected
+
+
+def test_bundles_that_differ_in_one_byte_have_different_hashes():
+    window, text = 100, np.frombuffer(random.Random(14).randbytes(168), np.uint8)
+    step = window - _parts(window)[1]
+    whole = lambda data: int(_whole(_hashes(data, window)[1], np.array([0]), np.array([68]), step)[0])
+    changed = [np.where(np.arange(168) == i, text ^ 1, text).astype(np.uint8) for i in range(168)]
+    assert len({whole(data) for data in [text, *changed]}) == 169
+
+
 def test_near_duplicates_match_a_comparison_of_all_pairs(spark):
     pick = random.Random(3)
     words = ["w%d" % i for i in range(50)]
