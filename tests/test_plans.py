@@ -8,7 +8,7 @@ from quarry.plans import cleaning as cleaning_jobs
 from quarry.plans import documents
 from quarry.plans import profile as profile_jobs
 
-PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas", "FlatMapGroupsInArrow", "FlatMapCoGroupsInPandas", "FlatMapCoGroupsInArrow")
 
 
 def _plan(df):
@@ -55,7 +55,7 @@ def test_dedupe_aggregates_before_the_shuffle(spark, sf_small):
 def test_search_never_joins_queries_with_items(spark, sf_small):
     plan = _plan(documents.knn_search(spark, sf_small))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert "MapInPandas" in plan
+    assert "FlatMapCoGroupsInArrow" in plan
 
 
 def test_guard_pass_reads_only_rule_columns(spark, sf_small):
