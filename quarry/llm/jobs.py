@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from quarry.llm.language import fit_languages, language_of
 from quarry.llm.lines import drop_shared_lines
 from quarry.llm.mixing import sample_by_targets, word_topic
 from quarry.llm.personal import KINDS, personal_spans
+from quarry.llm.prefixes import conversation_trie
 from quarry.llm.quality import judge, text_statistics
 from quarry.llm.repeats import remove_repeats
 from quarry.llm.simhash import near_duplicates
@@ -48,6 +52,33 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def trie_digests(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of the prefix trie, each with a digest of the ids that end there."""
+    nodes, ends = conversation_trie(turns, conversations)
+    ordered = ends.repartition("node").sortWithinPartitions("node", F.get("conv_ids", F.lit(0)))
+    digests = ordered.mapInArrow(_digest_ids, "node binary, ends_sha256 string")
+    return nodes.join(digests, "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_bytes").alias("saved_tokens"), F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    )
+
+
+def _digest_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One digest for each run of rows of a node, fed row by row, so that no node is held whole."""
+    row = lambda: pa.RecordBatch.from_pydict({"node": pa.array([current], pa.binary()), "ends_sha256": [digest.hexdigest()]})
+    current, digest = None, None
+    for batch in batches:
+        for node, ids in zip(batch["node"].to_pylist(), batch["conv_ids"]):
+            text = ",".join(map(str, ids.as_py())).encode()
+            if node == current:
+                digest.update(b"," + text)
+                continue
+            if digest:
+                yield row()
+            current, digest = node, hashlib.sha256(text)
+    if digest:
+        yield row()
+
+
 def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the lines that at least ten documents hold."""
     cut = drop_shared_lines(read_table(spark, data_dir, "documents"), min_docs=10, min_chars=1)
