@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quarry.llm.bpe import encode_documents, read_ranks
 from quarry.llm.chat import read_back, training_examples
 from quarry.llm.language import fit_languages, language_of
+from quarry.llm.lexical import best_documents
 from quarry.llm.lines import drop_shared_lines
 from quarry.llm.mixing import sample_by_targets, word_topic
 from quarry.llm.personal import KINDS, personal_spans
@@ -104,6 +105,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_matches(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
 
 
+def matching_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return best_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
+
+
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document. A fifth of the documents, by a checksum of
     their id, is held out of training; so are documents without id."""
