@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.bpe import encode_documents, read_ranks
 from quarry.llm.chat import read_back, training_examples
+from quarry.llm.factors import drop_copied_passages
 from quarry.llm.language import fit_languages, language_of
 from quarry.llm.lexical import best_documents
 from quarry.llm.lines import drop_shared_lines
@@ -105,6 +106,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_matches(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
 
 
+def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the words of any 13-word passage that an earlier document holds."""
+    return drop_copied_passages(read_table(spark, data_dir, "documents"), window=13, keep_text=False)
+
+
 def matching_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match the words of each benchmark item best."""
     return best_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
