@@ -190,15 +190,17 @@ def _pieces(window: int, blocks: int):
         for batch in batches:
             rows, apart = [], {}
             for doc, key, text, found in zip(batch["doc"].to_pylist(), batch["key"].to_pylist(), _texts(batch["text"]), batch["found"].to_pylist()):
-                words = _hashes(text.split()) if any(f["seed"] is not None for f in found) else None
-                for start, n, seed, crowded in map(dict.values, found):
+                words = text.split() if any(f["seed"] is not None for f in found) else []
+                for start, n, seed, crowded in ((f["start"], f["n"], f["seed"], f["crowded"]) for f in found):
                     if seed is None:
                         rows.append((key % blocks, doc, key, start, n, None))
-                    elif not crowded:
-                        rows.append((seed % blocks, doc, key, start, n, words[start : start + n + window - 1].tobytes()))
-                    else:
-                        for at in range(start, start + n):
-                            apart.setdefault(words[at : at + window].tobytes(), []).append((doc, key, at, 1))
+                        continue
+                    own = _hashes(words[start : start + n + window - 1])
+                    if not crowded:
+                        rows.append((seed % blocks, doc, key, start, n, own.tobytes()))
+                        continue
+                    for at in range(n):
+                        apart.setdefault(own[at : at + window].tobytes(), []).append((doc, key, start + at, 1))
             for own, spans in apart.items():
                 earliest, block = min(spans)[0], xxhash.xxh64_intdigest(own) % blocks
                 rows += [(block, *span, own if span[0] == earliest else None) for span in spans]
