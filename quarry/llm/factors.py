@@ -191,10 +191,14 @@ def _pieces(window: int, blocks: int):
             rows, apart = [], {}
             for doc, key, text, found in zip(batch["doc"].to_pylist(), batch["key"].to_pylist(), _texts(batch["text"]), batch["found"].to_pylist()):
                 words = text.split() if any(f["seed"] is not None for f in found) else []
-                for start, n, seed, crowded in ((f["start"], f["n"], f["seed"], f["crowded"]) for f in found):
-                    if seed is None:
-                        rows.append((key % blocks, doc, key, start, n, None))
-                        continue
+                whole = []
+                for start, n in sorted((f["start"], f["n"]) for f in found if f["seed"] is None):
+                    if whole and start <= sum(whole[-1]):
+                        whole[-1] = (whole[-1][0], max(sum(whole[-1]), start + n) - whole[-1][0])
+                    else:
+                        whole.append((start, n))
+                rows += [(doc % blocks, doc, key, *span, None) for span in whole]
+                for start, n, seed, crowded in ((f["start"], f["n"], f["seed"], f["crowded"]) for f in found if f["seed"] is not None):
                     own = _hashes(words[start : start + n + window - 1])
                     if not crowded:
                         rows.append((seed % blocks, doc, key, start, n, own.tobytes()))
