@@ -2,9 +2,9 @@
 
 The index lives under the shared work folder: ``document_index`` holds chunks
 with their embeddings and ``document_files`` logs each version of a file (its path
-and a digest of its bytes) with its chunk count or extraction error. A rerun only
-indexes new versions and never adds a row twice; readers see the latest version of
-each file.
+and a digest of its bytes) with its chunk count or extraction error, and its size and
+modification time. A rerun only reads files whose size or time changed, only indexes
+new versions and never adds a row twice; readers see the latest version of each file.
 """
 
 from __future__ import annotations
@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import retrieval as ops
+from quarry.operators.inference import generate, generative_answers
+from quarry.operators.language_model import LearnedModel, count_ngrams, smoothed_contexts
 from quarry.operators.layout import spread
 from quarry.operators.search import nearest
-from quarry.session import work_path
+from quarry.session import fresh_path, work_path
 from quarry.sources.documents import extract_text
 from quarry.sources.tables import read_table, read_written
 
-FILE_LOG_SCHEMA = "path string, digest string, n_chunks int, error string, logged_at timestamp"
+FILE_LOG_SCHEMA = "path string, digest string, n_chunks int, error string, stamp string, logged_at timestamp"
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +50,7 @@ def versioned_texts(files: DataFrame) -> DataFrame:
 def latest_files(spark: SparkSession, log_path: str) -> DataFrame:
     """The last logged version of each file."""
     log = read_written(spark, log_path, FILE_LOG_SCHEMA)
-    return log.groupBy("path").agg(F.max_by(F.struct("digest", "n_chunks", "error"), "logged_at").alias("f")).select("path", "f.*")
+    return log.groupBy("path").agg(F.max_by(F.struct("digest", "n_chunks", "error", "stamp"), "logged_at").alias("f")).select("path", "f.*")
 
 
 def indexed_chunks(spark: SparkSession, index_path: str, log_path: str) -> DataFrame:
@@ -62,17 +64,30 @@ def index_files(spark: SparkSession, files: DataFrame, index_path: str, log_path
     """Extract, chunk, embed and append the files whose present version is not the last
     one logged; return :func:`indexed_chunks`.
 
-    ``files`` has ``(path, content)``. Files are logged with their chunk count
-    or extraction error after their chunks are stored, so a stop between the
-    two steps only causes those files to be redone (the append skips chunks
-    already present).
+    ``files`` has ``(path, content)``. Where it also has ``size_bytes`` and
+    ``modified_at``, a file is only read if one of them differs from the log.
+    Files are logged with their chunk count or extraction error after their chunks are
+    stored, so a stop between the two steps only causes those files to be redone (the
+    append skips chunks already present).
     """
-    known = latest_files(spark, log_path).select("path", "digest")
-    pending = files.select("path", "content").withColumn("digest", F.sha2("content", 256)).join(known, ["path", "digest"], "left_anti")
-    texts = extract_text(pending, keep=("digest",)).persist()
+    known = latest_files(spark, log_path)
+    stamped = {"size_bytes", "modified_at"} <= set(files.columns)
+    stamp = F.concat_ws(" ", F.col("size_bytes").cast("string"), F.col("modified_at").cast("string")) if stamped else F.lit(None).cast("string")
+    files = files.withColumn("stamp", stamp)
+    if stamped:
+        changed = files.select("path", "stamp").join(known.select("path", "stamp"), ["path", "stamp"], "left_anti").select("path")
+        if changed.isEmpty():
+            return indexed_chunks(spark, index_path, log_path)
+        files = files.join(changed, "path", "left_semi")
+    read = files.select("path", "content", "stamp").withColumn("digest", F.sha2("content", 256))
+    texts = extract_text(read.join(known.select("path", "digest"), ["path", "digest"], "left_anti"), keep=("digest", "stamp")).persist()
     ops.append_to_index(spark, ops.index_rows(texts), index_path)
     n_chunks = F.when(F.col("error").isNull(), F.ceil(F.length("text") / ops.CHUNK_SIZE)).cast("int")
-    texts.select("path", "digest", n_chunks.alias("n_chunks"), "error", F.current_timestamp().alias("logged_at")).write.mode("append").parquet(log_path)
+    logged = texts.select("path", "digest", n_chunks.alias("n_chunks"), "error", "stamp")
+    if stamped:  # files that were touched but hold what they held
+        same = read.select("path", "digest", "stamp").join(known.drop("stamp"), ["path", "digest"])
+        logged = logged.unionByName(same)
+    logged.withColumn("logged_at", F.current_timestamp()).write.mode("append").parquet(log_path)
     texts.unpersist()
     return indexed_chunks(spark, index_path, log_path)
 
@@ -140,6 +155,32 @@ def answer_questions_extractive(spark: SparkSession, data_dir: str, k: int = 5,
     return spark.read.parquet(output)
 
 
+def language_model(spark: SparkSession, data_dir: str, seed: int = 42) -> LearnedModel:
+    """A language model learned from every chunk of the library, written beside the index."""
+    path = fresh_path(spark, "language_model")
+    smoothed_contexts(count_ngrams(document_index_build(spark, data_dir), "chunk").checkpoint()).write.parquet(path)
+    return LearnedModel(spark.read.parquet(path), max_new_tokens=50, seed=seed)
+
+
+def generate_answers(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """``(query_id, rank, prompt, answer)``: a continuation of at most 50 tokens for the prompt
+    of each question and retrieved chunk, by a model learned from the library."""
+    prompts = build_prompts(spark, data_dir, k)
+    found = generate(prompts.select("query_id", "rank", "prompt"), language_model(spark, data_dir, seed), out_col="answer")
+    return found.withColumn("answer", F.trim("answer"))
+
+
+def answer_questions_generative(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42, output: str | None = None) -> DataFrame:
+    """Index (or reuse the index), retrieve ``k`` chunks per question, generate an answer from
+    each, and write the answers table ``(query_id, rank, path, chunk_id, answer)``, replacing it."""
+    hits = retrieve_chunks(spark, data_dir, k).checkpoint()
+    answers = generative_answers(hits, _questions(spark, data_dir), language_model(spark, data_dir, seed))
+    output = output or work_path(spark, data_dir, "generated_answers")
+    placed = hits.select("query_id", "rank", "path", "chunk_id").join(answers, ["query_id", "rank"])
+    placed.withColumn("answer", F.trim("answer")).write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)
+
+
 def retrieval_hit_rate(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """``(k, n, hit_rate)``: the share of questions about a known file that find it, or a
     file with the same bytes, among their first k chunks of the whole library."""
