@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import lexicon
 from quarry.operators import retrieval as ops
 from quarry.operators.inference import generate, generative_answers
 from quarry.operators.language_model import LearnedModel, count_ngrams, smoothed_contexts
@@ -181,14 +182,40 @@ def answer_questions_generative(spark: SparkSession, data_dir: str, k: int = 5,
     return spark.read.parquet(output)
 
 
-def retrieval_hit_rate(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """``(k, n, hit_rate)``: the share of questions about a known file that find it, or a
-    file with the same bytes, among their first k chunks of the whole library."""
-    index = current_index(spark, data_dir)
-    versions = index.select("path", "digest").distinct()
+def searchable_chunks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The library's chunks with their digest, and members and postings of the search index,
+    to which files that it lacks are added first."""
+    chunks = current_index(spark, data_dir)
+    members_path, postings_path = (work_path(spark, data_dir, name) for name in ("search_members", "search_postings"))
+    stored = read_written(spark, members_path, lexicon.MEMBERS)
+    fresh = chunks.select("path", "digest", "chunk_id", "chunk").join(stored.select("path", "digest").distinct(), ["path", "digest"], "left_anti").checkpoint()
+    if not fresh.isEmpty():
+        members, postings = lexicon.new_segments(fresh)
+        # Segments count once their members are stored, so a stop in between leaves nothing half done.
+        postings.write.mode("append").parquet(postings_path)
+        members.write.mode("append").parquet(members_path)
+        stored = read_written(spark, members_path, lexicon.MEMBERS)
+    members = stored.join(chunks.select("path", "digest").distinct(), ["path", "digest"], "left_semi")
+    return chunks, members, read_written(spark, postings_path, lexicon.POSTINGS)
+
+
+def search_library(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """``(query_id, rank, path, chunk_id, chunk, score)``: the ``k`` chunks of the whole library that match
+    the words of each question best, rare words counting more than common ones."""
+    chunks, members, postings = searchable_chunks(spark, data_dir)
+    hits = lexicon.search(members, postings, _questions(spark, data_dir).select("query_id", "question"), k)
+    return hits.join(chunks.select("path", "chunk_id", "chunk"), ["path", "chunk_id"]).select("query_id", "rank", "path", "chunk_id", "chunk", "score")
+
+
+def _asked_about_files(spark: SparkSession, data_dir: str, versions: DataFrame) -> DataFrame:
+    """The questions about a known file, with the digest of its bytes as ``wanted``."""
     asked = _questions(spark, data_dir).where(F.col("question").rlike(r"[\p{L}\p{N}]"))
-    asked = asked.join(versions.select(F.col("path").alias("about_path"), F.col("digest").alias("wanted")), "about_path").checkpoint()
-    hits = ops.retrieve(index, asked.select("query_id", "question"), k).join(versions, "path").join(asked.select("query_id", "wanted"), "query_id")
+    return asked.join(versions.select(F.col("path").alias("about_path"), F.col("digest").alias("wanted")), "about_path").select("query_id", "question", "wanted").checkpoint()
+
+
+def _hit_rates(asked: DataFrame, hits: DataFrame, k: int) -> DataFrame:
+    """``(k, n, hit_rate)`` from the wanted digest of each question and the ``digest`` of each hit."""
+    hits = hits.join(asked.select("query_id", "wanted"), "query_id")
     first = hits.where(F.col("digest") == F.col("wanted")).groupBy("query_id").agg(F.min("rank").alias("first"))
     places = asked.select("query_id").join(first, "query_id", "left")
     depths = [F.struct(F.lit(i).alias("k"), F.count_if(F.col("first") <= i).alias("found")) for i in range(1, k + 1)]
@@ -196,6 +223,22 @@ def retrieval_hit_rate(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
     return counted.select("d.k", "n", F.when(F.col("n") > 0, F.col("d.found") / F.col("n")).alias("hit_rate"))
 
 
+def retrieval_hit_rate(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """``(k, n, hit_rate)``: the share of questions about a known file that find it, or a
+    file with the same bytes, among their first k chunks of the whole library."""
+    index = current_index(spark, data_dir)
+    versions = index.select("path", "digest").distinct()
+    asked = _asked_about_files(spark, data_dir, versions)
+    return _hit_rates(asked, ops.retrieve(index, asked.select("query_id", "question"), k).join(versions, "path"), k)
+
+
+def search_hit_rate(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """:func:`retrieval_hit_rate` for the word search of :func:`search_library`."""
+    chunks, members, postings = searchable_chunks(spark, data_dir)
+    asked = _asked_about_files(spark, data_dir, chunks.select("path", "digest").distinct())
+    return _hit_rates(asked, lexicon.search(members, postings, asked.select("query_id", "question"), k), k)
+
+
 def knn_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """For every stored vector, the ``k`` nearest other vectors (squared Euclidean)."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding").where(F.col("embedding").isNotNull())
