@@ -14,6 +14,14 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
+def fan_out(df: DataFrame) -> DataFrame:
+    """Deal rows over all tasks before costly work on each. Unlike :func:`spread` this always
+    shuffles: it is for small rows behind a join or aggregate, which adaptive execution
+    packs into few partitions by their size alone."""
+    spark = df.sparkSession
+    return df.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's checkpoint folder and read it back, so
     later jobs reuse it and a lost executor does not recompute its lineage."""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import EMBED_DIM, SENTENCE_BREAK, distinct_tokens, lexical_embedding, sentences
-from quarry.operators.layout import running_before, spread
+from quarry.operators.layout import fan_out, running_before, spread
 from quarry.operators.search import nearest, nearest_pairs, squared_distance
 from quarry.sources.tables import read_written
 
@@ -103,14 +103,13 @@ def build_prompts(hits: DataFrame, questions: DataFrame, max_chars: int = 2000)
     return joined.select("query_id", "rank", prompt.alias("prompt"), F.length(kept).cast("int").alias("context_chars"))
 
 
-def best_sentence(chunk: Column, question: Column) -> tuple[Column, Column]:
-    """(answer, score) of the token-overlap reader for one chunk and question.
+def best_sentence(chunk: Column, q_tokens: Column) -> tuple[Column, Column]:
+    """(answer, score) of the token-overlap reader for one chunk and a question's distinct tokens.
 
     The answer is the sentence sharing the most distinct tokens with the
     question (ties to the earliest); score is shared / distinct question
     tokens. No shared token, or a question without tokens, gives (NULL, 0).
     """
-    q_tokens = distinct_tokens(question)
     scored = F.transform(
         sentences(chunk),
         lambda s, i: F.struct(F.size(F.array_intersect(distinct_tokens(s), q_tokens)).alias("shared"), (-i).alias("order"), s.alias("sentence")),
@@ -123,18 +122,19 @@ def best_sentence(chunk: Column, question: Column) -> tuple[Column, Column]:
     return answer, score
 
 
-def extract_answers(hits: DataFrame, questions: DataFrame) -> DataFrame:
-    """``(query_id, rank, answer, score)`` per hit with the token-overlap reader."""
-    joined = hits.join(questions.select("query_id", "question"), "query_id")
-    answer, score = best_sentence(F.col("chunk"), F.col("question"))
-    return joined.select("query_id", "rank", answer.alias("answer"), score.alias("score"))
+def answer_rows(hits: DataFrame, questions: DataFrame) -> DataFrame:
+    """``(query_id, rank, path, chunk_id, answer, score)``: the token-overlap reader's answer
+    from each hit. Columns that ``hits`` lacks are left out."""
+    # A question's tokens are found once, before the join, and not again for each sentence.
+    joined = fan_out(hits.join(questions.select("query_id", distinct_tokens(F.col("question")).alias("asked")), "query_id"))
+    answer, score = best_sentence(F.col("chunk"), F.col("asked"))
+    kept = [c for c in ("query_id", "rank", "path", "chunk_id") if c in hits.columns]
+    return joined.select(*kept, answer.alias("answer"), score.alias("score"))
 
 
-def answer_rows(hits: DataFrame, questions: DataFrame) -> DataFrame:
-    """``(query_id, rank, path, chunk_id, answer, score)``: retrieval plus reader."""
-    joined = hits.join(questions.select("query_id", "question"), "query_id")
-    answer, score = best_sentence(F.col("chunk"), F.col("question"))
-    return joined.select("query_id", "rank", "path", "chunk_id", answer.alias("answer"), score.alias("score"))
+def extract_answers(hits: DataFrame, questions: DataFrame) -> DataFrame:
+    """``(query_id, rank, answer, score)`` per hit with the token-overlap reader."""
+    return answer_rows(hits, questions).select("query_id", "rank", "answer", "score")
 
 
 def conversation_context(sessions: DataFrame, base: str = "") -> DataFrame:

@@ -16,7 +16,7 @@ from quarry.operators import lexicon
 from quarry.operators import retrieval as ops
 from quarry.operators.inference import generate, generative_answers
 from quarry.operators.language_model import LearnedModel, count_ngrams, smoothed_contexts
-from quarry.operators.layout import spread
+from quarry.operators.layout import fan_out, spread
 from quarry.operators.search import nearest
 from quarry.session import fresh_path, work_path
 from quarry.sources.documents import extract_text
@@ -167,7 +167,7 @@ def generate_answers(spark: SparkSession, data_dir: str, k: int = 5, seed: int =
     """``(query_id, rank, prompt, answer)``: a continuation of at most 50 tokens for the prompt
     of each question and retrieved chunk, by a model learned from the library."""
     prompts = build_prompts(spark, data_dir, k)
-    found = generate(prompts.select("query_id", "rank", "prompt"), language_model(spark, data_dir, seed), out_col="answer")
+    found = generate(fan_out(prompts.select("query_id", "rank", "prompt")), language_model(spark, data_dir, seed), out_col="answer")
     return found.withColumn("answer", F.trim("answer"))
 
 
