@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import lexicon
+from quarry.operators import embedding, lexicon
 from quarry.operators import retrieval as ops
 from quarry.operators.inference import generate, generative_answers
 from quarry.operators.language_model import LearnedModel, count_ngrams, smoothed_contexts
@@ -232,6 +232,41 @@ def retrieval_hit_rate(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
     return _hit_rates(asked, ops.retrieve(index, asked.select("query_id", "question"), k).join(versions, "path"), k)
 
 
+def _learned(spark: SparkSession, data_dir: str, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """The embedding model of the library's chunks, and their vectors with the digest of
+    their file, both written to the work folder."""
+    chunks = current_index(spark, data_dir).select("path", "digest", "chunk_id", "chunk").checkpoint()
+    model, embedded = embedding.learn_embedding(chunks, ["path", "digest", "chunk_id"], "chunk", seed=seed)
+    tables = []
+    for name, table in (("embedding_model", model), ("embedded_chunks", embedded)):
+        path = work_path(spark, data_dir, name)
+        table.write.mode("overwrite").parquet(path)
+        tables.append(spark.read.parquet(path))
+    return tuple(tables)
+
+
+def learn_text_embedding(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """``(path, chunk_id, embedding)``: every chunk in 384 dimensions learned from the library.
+
+    Keeps the model, with which questions and new files are embedded, and the hit rate of
+    searching with it in the work folder."""
+    model, chunks = _learned(spark, data_dir, seed)
+    _embedding_hits(spark, data_dir, model, chunks).write.mode("overwrite").parquet(work_path(spark, data_dir, "embedding_hit_rate"))
+    return chunks.select("path", "chunk_id", "embedding")
+
+
+def _embedding_hits(spark: SparkSession, data_dir: str, model: DataFrame, chunks: DataFrame, k: int = 5) -> DataFrame:
+    asked = _asked_about_files(spark, data_dir, chunks.select("path", "digest").distinct())
+    vectors = embedding.embed_learned(asked, ["query_id"], model, "question").checkpoint()
+    hits = nearest(vectors, chunks, k, query_vector="embedding", item_keys=("path", "chunk_id", "digest"), item_vector="embedding")
+    return _hit_rates(asked, hits, k)
+
+
+def embedding_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`retrieval_hit_rate` for search with the learned embedding."""
+    return _embedding_hits(spark, data_dir, *_learned(spark, data_dir))
+
+
 def search_hit_rate(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """:func:`retrieval_hit_rate` for the word search of :func:`search_library`."""
     chunks, members, postings = searchable_chunks(spark, data_dir)
