@@ -177,6 +177,37 @@ def trend_density(df: DataFrame, x: str, y: str, buckets: int = 10) -> DataFrame
     )
 
 
+def trend_tiles(df: DataFrame, x: str, y: str, levels: int = 9) -> DataFrame:
+    """``(level, x_tile, y_tile, n)``: the points of a scatter at every zoom level.
+
+    Level z cuts the ranges of x and y into 2^z equal intervals each, numbered from 0; a
+    value on an inner border belongs to the higher one. Points are counted on the finest
+    level only. A coarser tile is the sum of those it is made of, at most 4^(levels - 1)
+    rows, so the table is read for the ranges and once more for all levels together.
+    Infinite values count as missing.
+    """
+    if not 1 <= levels <= 12:
+        raise ValueError("levels must be between 1 and 12")
+    if not all(is_numeric(field_type(df, c)) for c in (x, y)):
+        raise ValueError("x and y must be numeric")
+    points = _points(df, x, y).select(quoted(x).cast("double").alias("x"), quoted(y).cast("double").alias("y"))
+    points = points.where((F.abs("x") < float("inf")) & (F.abs("y") < float("inf")))
+    bounds = points.agg(*[f(c).alias(f"{c}_{name}") for c in ("x", "y") for f, name in ((F.min, "low"), (F.max, "high"))]).first()
+    cuts = 1 << (levels - 1)
+
+    def tile(axis: str) -> Column:
+        low, high = bounds[f"{axis}_low"], bounds[f"{axis}_high"]
+        if low is None or low == high:
+            return F.lit(0)
+        return F.least(F.floor((F.col(axis) - low) * cuts / (high - low)), F.lit(cuts - 1)).cast("int")
+
+    finest = points.groupBy(tile("x").alias("x_tile"), tile("y").alias("y_tile")).agg(F.count("*").alias("n")).checkpoint()
+    up = (F.lit(levels - 1) - F.col("level")).cast("int")
+    placed = finest.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
+    placed = placed.select("level", *[F.call_function("shiftright", F.col(c), up).alias(c) for c in ("x_tile", "y_tile")], "n")
+    return placed.groupBy("level", "x_tile", "y_tile").agg(F.sum("n").alias("n"))
+
+
 def trend_by_category(df: DataFrame, x: str, y: str) -> DataFrame:
     """Point count and mean y per exact x value (case and white space matter)."""
     points = _points(df, x, y)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import profile as ops
+from quarry.operators import summaries
 from quarry.plans.cleaning import APPLICANT_COLUMNS, clean_applicants
 from quarry.session import work_path
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, read_written
 
 
 def _applicants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +33,26 @@ def clean_then_profile(spark: SparkSession, data_dir: str, output: str | None =
     return profile_table(cleaned, output or work_path(spark, data_dir, "clean_profile"))
 
 
+def profile_new_files(spark: SparkSession, rows: DataFrame, summaries_path: str, file_col: str = "source_file") -> DataFrame:
+    """Summarise the files among ``rows`` that have no stored summary yet, and return the
+    profile of all files so far. A file must arrive whole; one that comes again is not read."""
+    known = read_written(spark, summaries_path, summaries.SUMMARY).select("file").distinct()
+    files = rows.select(F.coalesce(F.col(file_col), F.lit("")).alias("file")).distinct()
+    fresh = files.join(known, "file", "left_anti").checkpoint()
+    if not fresh.isEmpty():
+        new = rows.join(fresh, F.coalesce(F.col(file_col), F.lit("")) == F.col("file"), "left_semi")
+        summaries.summarize_files(new, file_col).write.mode("append").parquet(summaries_path)
+    return summaries.merged_profile(read_written(spark, summaries_path, summaries.SUMMARY))
+
+
+def update_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Bring the applicants profile up to date with the upload files that arrived since the
+    last run, and write it: exact counts, means and bounds, estimated distinct counts and quartiles."""
+    output = output or work_path(spark, data_dir, "current_profile")
+    profile_new_files(spark, _applicants(spark, data_dir), work_path(spark, data_dir, "file_summaries")).write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)
+
+
 def categorical_values(spark: SparkSession, data_dir: str, cap: int = 20) -> DataFrame:
     df = _applicants(spark, data_dir)
     values = ops.value_table(df)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import trend as ops
+from quarry.session import work_path
 from quarry.sources.tables import read_table
 
 DEFAULT_CONDITION = ("days_birth", "<", -3000)
@@ -45,6 +46,13 @@ def trend_density(spark: SparkSession, data_dir: str, x: str = "days_birth", y:
     return ops.trend_density(applicants(spark, data_dir), x, y, buckets)
 
 
+def trend_tiles(spark: SparkSession, data_dir: str, x: str = "days_birth", y: str = "income", levels: int = 9, output: str | None = None) -> DataFrame:
+    """Point counts of a scatter from one tile to 256 by 256, written as a table."""
+    output = output or work_path(spark, data_dir, "trend_tiles")
+    ops.trend_tiles(applicants(spark, data_dir), x, y, levels).write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)
+
+
 def trend_by_category(spark: SparkSession, data_dir: str, x: str = "income_type", y: str = "income") -> DataFrame:
     return ops.trend_by_category(applicants(spark, data_dir), x, y)
 
@@ -93,6 +101,19 @@ SELECT bucket, any_value(lo) + (bucket - 1) * any_value(w) AS x_low, any_value(l
        count(*) AS n, avg(y) AS mean_y
 FROM k GROUP BY bucket
 """
+TILES_SQL = """
+WITH p AS (
+  SELECT CAST(days_birth AS DOUBLE) AS x, income AS y FROM applicants WHERE days_birth IS NOT NULL AND isfinite(income)
+), b AS (SELECT min(x) AS x0, max(x) AS x1, min(y) AS y0, max(y) AS y1 FROM p),
+f AS (
+  SELECT CASE WHEN x1 = x0 THEN 0 ELSE least(floor((x - x0) * 256 / (x1 - x0)), 255) END AS x_tile,
+         CASE WHEN y1 = y0 THEN 0 ELSE least(floor((y - y0) * 256 / (y1 - y0)), 255) END AS y_tile
+  FROM p, b
+)
+SELECT CAST(level AS INTEGER) AS level, CAST(floor(x_tile / 2 ** (8 - level)) AS INTEGER) AS x_tile,
+       CAST(floor(y_tile / 2 ** (8 - level)) AS INTEGER) AS y_tile, count(*) AS n
+FROM f, range(9) AS z(level) GROUP BY ALL
+"""
 BY_CATEGORY_SQL = (
     "SELECT income_type AS x_value, count(*) AS n, avg(income) AS mean_y FROM applicants "
     "WHERE income_type IS NOT NULL AND income IS NOT NULL AND NOT isnan(income) GROUP BY income_type"

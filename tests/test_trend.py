@@ -108,3 +108,13 @@ def test_select_columns_keeps_or_drops_by_name(spark):
     assert ops.select_columns(df, drop=["x"]).columns == ["id", "y"]
     with pytest.raises(ValueError):
         ops.select_columns(df, keep=["nope"])
+
+
+def test_tiles_of_every_level(spark, sf_small):
+    assert_same(jobs.trend_tiles(spark, sf_small), duck(sf_small), jobs.TILES_SQL)
+    points = [(i, float(v), float(v)) for i, v in enumerate([0, 1, 2, 3, 4, 4])] + [(9, NAN, 1.0), (10, 1.0, float("inf")), (11, None, 1.0)]
+    found = {tuple(r) for r in ops.trend_tiles(spark.createDataFrame(points, PAIRS), "x", "y", levels=3).collect()}
+    assert found == {(0, 0, 0, 6), (1, 0, 0, 2), (1, 1, 1, 4), (2, 0, 0, 1), (2, 1, 1, 1), (2, 2, 2, 1), (2, 3, 3, 3)}
+    flat = spark.createDataFrame([(1, 5.0, 5.0), (2, 5.0, 5.0)], PAIRS)
+    assert {tuple(r) for r in ops.trend_tiles(flat, "x", "y", levels=2).collect()} == {(0, 0, 0, 2), (1, 0, 0, 2)}
+    assert ops.trend_tiles(flat.limit(0), "x", "y").count() == 0
