@@ -157,6 +157,88 @@ def nearest(
     return best.select(F.col("_query").alias(query_id), "rank", *[F.col(a).alias(c) for a, c in zip(keys, item_keys)], "distance")
 
 
+class CellSearch:
+    """Exact nearest neighbours among items filed in cells, most of which need not be opened.
+
+    Every item belongs to the nearest of up to ``cells`` pivots, which are items picked by a hash. A query is
+    first answered in one cell near it. The k-th distance found there rules out every
+    cell that, by the triangle inequality, lies wholly farther away; the rest are searched
+    too. On clustered vectors few cells remain; on uniform ones nearly all do, and
+    :func:`nearest` is the better choice.
+
+    Results equal those of :func:`nearest`. All vectors must have one length; those with
+    missing or infinite components take no part.
+    """
+
+    def __init__(self, items: DataFrame, item_keys: tuple = ("item_id",), item_vector: str = "vector", cells: int = 256):
+        self.keys, self.spark = list(item_keys), items.sparkSession
+        rows = items.select(*self.keys, F.col(item_vector).alias("_item")).where(self._sound("_item")).checkpoint()
+        pivots = rows.select("_item").orderBy(F.xxhash64(*self.keys), *self.keys).limit(cells).collect()
+        if rows.where(F.size("_item") != (len(pivots[0][0]) if pivots else 0)).limit(1).count():
+            raise ValueError("vectors must have one length")
+        self.pivots = np.array([r[0] for r in pivots], np.float64)
+        found = F.arrow_udf(self._nearest_pivot(), "struct<cell: long, away: double>")("_item")
+        self.items = rows.select(*self.keys, "_item", found.alias("f")).select(*self.keys, "_item", "f.*").checkpoint()
+        held = self.items.groupBy("cell").agg(F.count("*"), F.min("away"), F.max("away")).collect()
+        self.counts, self.inner, self.outer = np.zeros(len(pivots), np.int64), np.full(len(pivots), np.inf), np.full(len(pivots), -np.inf)
+        for cell, count, inner, outer in held:
+            self.counts[cell], self.inner[cell], self.outer[cell] = count, inner, outer
+
+    @staticmethod
+    def _sound(name: str) -> Column:
+        return F.col(name).isNotNull() & F.forall(name, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+
+    def _nearest_pivot(self):
+        pivots = self.pivots
+
+        def run(vectors: pa.Array) -> pa.Array:
+            away = _distances(_matrix(vectors), pivots) if len(vectors) else np.zeros((0, 1))
+            return pa.StructArray.from_arrays([pa.array(away.argmin(axis=1)), pa.array(away.min(axis=1))], ["cell", "away"])
+
+        return run
+
+    def visits(self, queries: DataFrame, k: int, query_id: str = "query_id", query_vector: str = "vector", exclude_self: str | None = None) -> tuple[DataFrame, DataFrame]:
+        """The best items of each query's first cell, and the further cells to search:
+        rows of ``query_id``, the vector and ``cell``."""
+        pivots, counts, inner, outer = self.pivots, self.counts, self.inner, self.outer
+
+        def home(vectors: pa.Array) -> pa.Array:
+            away = _distances(_matrix(vectors), pivots) if len(vectors) else np.zeros((0, len(pivots)))
+            return pa.array(np.where(counts > k, away, 1e300 + away).argmin(axis=1) if len(vectors) else [], pa.int64())
+
+        def further(vectors: pa.Array, first: pa.Array, reach: pa.Array) -> pa.Array:
+            away = _distances(_matrix(vectors), pivots) if len(vectors) else np.zeros((0, len(pivots)))
+            least = np.maximum(away - outer, inner - away)
+            within = np.sqrt(reach.to_numpy(zero_copy_only=False))[:, None]
+            open_ = (least <= within + 1e-6 * (1 + away)) & (counts > 0)
+            open_[np.arange(len(open_)), first.to_numpy()] = False
+            return pa.array([np.flatnonzero(row) for row in open_], pa.list_(pa.int64()))
+
+        asked = queries.select(F.col(query_id).alias("query_id"), F.col(query_vector).alias("vector")).where(self._sound("vector") & (F.size("vector") == self.pivots.shape[1]))
+        asked = asked.withColumn("first", F.arrow_udf(home, "long")("vector")).checkpoint()
+        best = self._search(asked.withColumnRenamed("first", "cell"), k, exclude_self).checkpoint()
+        reach = best.groupBy("query_id").agg(F.when(F.count("*") == k, F.max("distance")).alias("reach"))
+        known = asked.join(reach, "query_id", "left").withColumn("reach", F.coalesce("reach", F.lit(float("inf"))))
+        return best, known.select("query_id", "vector", F.explode(F.arrow_udf(further, "array<long>")("vector", "first", "reach")).alias("cell")).checkpoint()
+
+    def _search(self, visits: DataFrame, k: int, exclude_self: str | None) -> DataFrame:
+        return nearest(visits, self.items, k, item_keys=tuple(self.keys), item_vector="_item", exclude_self=exclude_self, query_list="cell", item_list="cell", lists=len(self.pivots))
+
+    def nearest(self, queries: DataFrame, k: int, query_id: str = "query_id", query_vector: str = "vector", exclude_self: str | None = None) -> DataFrame:
+        """``(query_id, rank, *item_keys, distance)``, as :func:`nearest` returns it."""
+        if not len(self.pivots):
+            return nearest(queries, self.items, k, query_id, query_vector, tuple(self.keys), "_item", exclude_self)
+        best, visits = self.visits(queries, k, query_id, query_vector, exclude_self)
+        hits = best.unionByName(self._search(visits, k, exclude_self)).drop("rank")
+        return _ranked(hits, k, ["query_id"], self.keys).withColumnRenamed("query_id", query_id)
+
+
+def _distances(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """The distance of each row to each pivot."""
+    squared = np.einsum("ij,ij->i", rows, rows)[:, None] + np.einsum("ij,ij->i", pivots, pivots) - 2.0 * rows @ pivots.T
+    return np.sqrt(np.maximum(squared, 0.0))
+
+
 def approximate_nearest(
     vectors: DataFrame,
     k: int,

@@ -17,7 +17,7 @@ from quarry.operators import retrieval as ops
 from quarry.operators.inference import generate, generative_answers
 from quarry.operators.language_model import LearnedModel, count_ngrams, smoothed_contexts
 from quarry.operators.layout import fan_out, spread
-from quarry.operators.search import nearest
+from quarry.operators.search import CellSearch, nearest
 from quarry.session import fresh_path, work_path
 from quarry.sources.documents import extract_text
 from quarry.sources.tables import read_table, read_written
@@ -287,6 +287,17 @@ def knn_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     )
 
 
+def related_chunks(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """``(path, chunk_id, rank, related_path, related_chunk_id, distance)``: for every chunk of the library
+    the ``k`` nearest other chunks, by the learned embedding."""
+    _, chunks = _learned(spark, data_dir)
+    named = chunks.select(F.xxhash64("path", "chunk_id").alias("id"), "path", "chunk_id", "embedding").checkpoint()
+    found = CellSearch(named, ("id",), "embedding").nearest(named.withColumnRenamed("id", "query_id"), k, query_vector="embedding", exclude_self="id")
+    names = named.select("id", "path", "chunk_id")
+    there = names.select("id", F.col("path").alias("related_path"), F.col("chunk_id").alias("related_chunk_id"))
+    return found.join(there, "id").drop("id").join(names.withColumnRenamed("id", "query_id"), "query_id").select("path", "chunk_id", "rank", "related_path", "related_chunk_id", "distance")
+
+
 def conversation_context(spark: SparkSession, data_dir: str, base: str = "") -> DataFrame:
     return ops.conversation_context(read_table(spark, data_dir, "sessions"), base)
 
