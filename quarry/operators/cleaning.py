@@ -11,8 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -146,17 +145,44 @@ def standardize_columns(df: DataFrame, rules: DataFrame | list, guards_over: Dat
 RULES_SCHEMA = "rule_id bigint, column_name string, canonical string, variant string"
 
 
-def _final_values(rules: pd.DataFrame) -> pd.DataFrame:
-    """Each variant of one column with its value after all rules.
+# Rule tables up to this size are resolved on the driver, larger ones by joins.
+FEW_RULES = 10_000
+
+
+def _final_values(rules: list) -> dict[tuple[str, str], str]:
+    """Each column's variants with their value after all rules.
 
     Read from the last rule to the first, a variant ends where its canonical value
     ends under the later rules, so one pass follows every chain."""
-    finals: dict[str, str] = {}
-    ordered = rules.sort_values(["rule_id", "variant", "canonical"], ascending=False)
-    for variant, canonical in zip(ordered["variant"], ordered["canonical"]):
-        finals[variant] = finals.get(canonical, canonical)
-    column = rules["column_name"].iloc[0]
-    return pd.DataFrame({"column_name": column, "variant": list(finals), "final": list(finals.values())})
+    finals: dict[tuple[str, str], str] = {}
+    for _, column, variant, canonical in sorted(rules, reverse=True):
+        finals[column, variant] = finals.get((column, canonical), canonical)
+    return finals
+
+
+def _linked_values(rules: DataFrame) -> DataFrame:
+    """:func:`_final_values` for any number of rules.
+
+    An ordered join finds the rule that takes over where each one ends: the first
+    later rule whose variant is its canonical value. Then every rule jumps to where its successor
+    leads, so the steps left halve each time and a chain of n rules takes log2(n) rounds.
+    """
+    order = F.struct("rule_id", "variant", "canonical")
+    rules = rules.distinct().withColumn("rule", F.monotonically_increasing_id()).checkpoint()
+    offers = rules.select("column_name", F.col("variant").alias("value"), order.alias("order"), F.col("rule").alias("offer"), F.lit(None).cast("long").alias("ask"))
+    # Most canonical values are no rule's variant: their rules end there and need no place in the order.
+    asks = rules.select("column_name", F.col("canonical").alias("value"), order.alias("order"), F.lit(None).cast("long").alias("offer"), F.col("rule").alias("ask"))
+    asks = asks.join(offers.select("column_name", "value").distinct(), ["column_name", "value"], "left_semi")
+    # A rule whose variant is also its canonical value asks and offers at one place: asking comes first, so it never follows itself.
+    later_first = [F.desc("order"), F.desc(F.col("ask").isNotNull())]
+    later = Window.partitionBy("column_name", "value").orderBy(*later_first).rowsBetween(Window.unboundedPreceding, -1)
+    following = offers.unionByName(asks).withColumn("next", F.last("offer", ignorenulls=True).over(later)).where(F.col("ask").isNotNull()).select(F.col("ask").alias("rule"), "next")
+    jumps = rules.join(following, "rule", "left").select("rule", "next", F.col("canonical").alias("final")).checkpoint()
+    while not jumps.where(F.col("next").isNotNull()).isEmpty():
+        there = jumps.select(F.col("rule").alias("next"), F.col("next").alias("further"), F.col("final").alias("end"))
+        jumps = jumps.join(there, "next", "left").select("rule", F.col("further").alias("next"), F.coalesce("end", "final").alias("final")).checkpoint()
+    first = rules.groupBy("column_name", "variant").agg(F.min_by("rule", order).alias("rule"))
+    return first.join(jumps, "rule").select("column_name", "variant", "final")
 
 
 def resolve_variants(spark: SparkSession, rules: DataFrame | list) -> DataFrame:
@@ -169,9 +195,12 @@ def resolve_variants(spark: SparkSession, rules: DataFrame | list) -> DataFrame:
     """
     if not isinstance(rules, DataFrame):
         rules = spark.createDataFrame(rules, RULES_SCHEMA)
-    whole = rules.select("rule_id", "column_name", "canonical", "variant").dropna(subset=["column_name", "canonical", "variant"])
-    finals = whole.groupBy("column_name").applyInPandas(_final_values, "column_name string, variant string, final string")
-    return cut_lineage(finals)
+    number = F.coalesce(F.col("rule_id").cast("long"), F.lit(-(2**63))).alias("rule_id")
+    whole = rules.dropna(subset=["column_name", "canonical", "variant"]).select(number, "column_name", "variant", "canonical")
+    few = whole.limit(FEW_RULES + 1).collect()
+    if len(few) > FEW_RULES:
+        return cut_lineage(_linked_values(whole))
+    return spark.createDataFrame([(*key, final) for key, final in _final_values(few).items()], "column_name string, variant string, final string")
 
 
 def _columns_with_rules(df: DataFrame, finals: DataFrame) -> list[str]:
@@ -310,21 +339,19 @@ def clean_table(df: DataFrame, format_rules: DataFrame | list, variant_rules: Da
     """Dedupe, standardize by format rules (guarded), canonicalize variants and write to ``output``.
 
     Reports rows removed as duplicates and date values that standardizing turned NULL.
-    Guards are decided over the raw rows: dropping exact copies never changes
-    whether some value matches, so the guard pass reads only the rule columns. The
-    distinct rows are written once, and counts read single columns of what was written.
+    The distinct rows are written once. One pass over their rule columns decides the guards
+    and counts what is there; after the output is written, its date columns are counted.
     """
     spark = df.sparkSession
-    pairs = applicable_format_rules(df, format_rules)
-    guards = evaluate_guards(df, pairs)
-    active = [p for p in pairs if guards[p]]
     distinct_path = fresh_path(spark, "distinct_rows")
     drop_duplicates(df).write.parquet(distinct_path)
     distinct = spark.read.schema(df.schema).parquet(distinct_path)
+    pairs = applicable_format_rules(df, format_rules)
+    present = lambda columns: [F.count(F.lit(1)).alias("__rows"), *[F.count(quoted(c)).alias(f"__n{c}") for c in columns]]
+    before = spread(distinct.select(*[quoted(c) for c in dict.fromkeys(c for c, _ in pairs)])).agg(*guard_columns(pairs, df.schema), *present(dict.fromkeys(c for c, f in pairs if f == formats.DATE_FORMAT))).first()
+    active = [p for i, p in enumerate(pairs) if before[f"g{i}"]]
     canonicalize(standardize_with(spread(distinct), active), variant_rules).write.mode("overwrite").parquet(output)
-    cleaned = spark.read.schema(df.schema).parquet(output)
     dates = [c for c, f in active if f == formats.DATE_FORMAT]
-    present = [F.count(quoted(c)).alias(c) for c in dates]
-    before, after = (t.agg(F.count(F.lit(1)).alias("__rows"), *present).collect()[0] for t in (distinct, cleaned))
+    after = spark.read.schema(df.schema).parquet(output).agg(*present(dates)).first()
     rows_in, rows_out = df.count(), before["__rows"]
-    return CleanReport(rows_in, rows_out, rows_in - rows_out, [list(p) for p in active], {c: before[c] - after[c] for c in dates})
+    return CleanReport(rows_in, rows_out, rows_in - rows_out, [list(p) for p in active], {c: before[f"__n{c}"] - after[f"__n{c}"] for c in dates})

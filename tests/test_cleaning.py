@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,11 +99,11 @@ def test_variant_rules_have_no_size_limit(spark):
     assert [r["c"] for r in ops.canonicalize(df, rules).orderBy("c").collect()] == [None, f"v{n}", f"v{n}", "w"]
 
 
-def test_variant_rules_apply_in_order_to_each_value(spark):
-    import random
-
-    rng = random.Random(5)
-    rules = [(i, "c", rng.choice("abcdef"), rng.choice("abcdef")) for i in range(12)]
+@pytest.mark.parametrize("few_rules, seed", [(10_000, 5), (0, 5), (0, 6), (0, 7)])
+def test_variant_rules_apply_in_order_to_each_value(spark, monkeypatch, few_rules, seed):
+    monkeypatch.setattr(ops, "FEW_RULES", few_rules)
+    rng = random.Random(seed)
+    rules = [(i, "c", rng.choice("abcdef"), rng.choice("abcdef")) for i in range(12)]  # some repeat a rule or lead a value to itself
 
     def rewritten(value):
         for _, _, canonical, variant in rules:
