@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.split import is_test
+from quarry.operators import grouping
 from quarry.operators import models as ops
 from quarry.operators import routing
 from quarry.plans.cleaning import clean_applicants, merge_corrections
@@ -118,6 +119,24 @@ def cluster_applicants(spark: SparkSession, data_dir: str, seed: int = 42) -> Da
     return points
 
 
+def choose_cluster_count(spark: SparkSession, data_dir: str, x: str = "days_birth", y: str = "days_employed", most: int = 9, seed: int = 42) -> DataFrame:
+    """``(k, cluster, center_<x>, center_<y>, n, silhouette, best)``: k-means splits of the applicants into two to
+    ``most`` groups and how well each separates them. Every applicant's cluster for the best
+    k is written to the work folder."""
+    applicants, _ = ops.complete_rows(_applicants(spark, data_dir), [x, y])
+    rows = applicants.select("app_id", "received_at", F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")).checkpoint()
+    centres, sizes = grouping.fit_all(rows.select("x", "y"), list(range(2, most + 1)), seed)
+    schema = f"k int, cluster int, center_{x} double, center_{y} double, n bigint, silhouette double, best boolean"
+    if not centres:
+        return spark.createDataFrame([], schema)
+    values = grouping.silhouettes(rows.select("x", "y"), centres)
+    best = min(values, key=lambda k: (-values[k], k))
+    placed = rows.select("app_id", "received_at", F.col("x").alias(x), F.col("y").alias(y), grouping.nearest_centre(centres[best]).alias("cluster"))
+    placed.write.mode("overwrite").parquet(work_path(spark, data_dir, "applicant_groups"))
+    found = [(k, c, float(centre[0]), float(centre[1]), int(sizes[k][c]), float(values[k]), k == best) for k in centres for c, centre in enumerate(centres[k])]
+    return spark.createDataFrame(found, schema)
+
+
 SEGMENT_COLUMNS = ["income", "family_size", "children", "days_birth", "days_employed"]
 
 
