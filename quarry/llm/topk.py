@@ -37,12 +37,14 @@ def top_matches(vectors: DataFrame, queries: Column, k: int = 10, id_column: str
     shards, blocks = max(1, -(-total // shard_rows)), max(1, -(-asked // block_rows))
     part = lambda n, c: F.pmod(F.xxhash64(c), F.lit(n)).cast("int").alias("part")
     trees = rows.select(part(shards, "id"), "dims", "id", "vector").groupBy("part", "dims").applyInArrow(_pack(scale), PACKED)
-    trees = trees.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    # Every shard meets every block of queries, each pair under a key of its own.
+    trees = trees.withColumn("shard", F.col("part")).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     asking = rows.where("asks").select(part(blocks, "id"), "dims", "id", "vector").groupBy("part", "dims").applyInArrow(_pack(scale, leaf=None), PACKED)
     asking = asking.select("part", "dims", F.col("ids").alias("asking"), F.col("vectors").alias("asking_vectors"))
 
     def search(asking: DataFrame, first_leaf: bool) -> DataFrame:
-        return trees.join(asking, ["part", "dims"]).mapInArrow(_search(k, first_leaf), "query_id long, vec_id long, score long")
+        asking = asking.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+        return trees.join(asking, ["shard", "part", "dims"]).mapInArrow(_search(k, first_leaf), "query_id long, vec_id long, score long")
 
     seeds = search(asking.withColumn("floors", F.lit(None).cast("binary")), first_leaf=True)
     floors = seeds.groupBy("query_id").agg(F.max("score").alias("floor")).select(part(blocks, "query_id"), "query_id", "floor")
