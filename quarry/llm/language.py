@@ -3,7 +3,8 @@
 For each language a suffix automaton accepts every substring of a sample of its
 text. A new text is parsed into phrases, each the longest that the sample holds;
 the language that needs the fewest phrases, weighed by the bits it takes to point
-into its sample, wins. All languages and many pieces of text are parsed at once.
+into its sample, wins. All languages and many pieces of text are parsed at once; a
+phrase ends at the latest where its piece of 256 characters ends.
 """
 
 from __future__ import annotations
@@ -26,23 +27,28 @@ UNKNOWN = "und"
 def fit_languages(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang", sample_docs: int = 64, sample_chars: int = 800, letters: int = 60) -> dict:
     """Automata for the languages of ``labelled``, to give to :func:`language_of`.
 
-    Learns from the first ``sample_chars`` characters of ``sample_docs`` documents of
-    each language, picked by a hash of their text. Up to ``letters`` letters are told
-    apart; all others count as one. Rows without text or label are left out.
+    Learns from ``sample_chars`` characters of ``sample_docs`` different texts of each
+    language; a hash of the text picks both the texts and the place in them. The ``letters``
+    most frequent letters of each language are told apart; all others count as one.
+    Rows without text or label are left out.
     """
     text, lang = F.col(f"`{text_column}`"), F.col(f"`{lang_column}`")
-    rows = labelled.where(text.isNotNull() & lang.isNotNull()).select(lang.alias("lang"), F.substring(text, 1, sample_chars).alias("text"), F.xxhash64(text).alias("place"))
-    first = F.row_number().over(Window.partitionBy("lang").orderBy("place", "text"))
+    rows = labelled.where(text.isNotNull() & lang.isNotNull()).select(lang.alias("lang"), text.alias("text"), F.xxhash64(text).alias("place"))
+    # Copies share a hash, so however many there are they take one place in the sample.
+    order = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    chosen = rows.select("lang", "place").distinct().withColumn("n", order).where(F.col("n") <= sample_docs).drop("n")
+    start = F.pmod("place", F.greatest(F.length("text") - sample_chars, F.lit(0)) + 1) + 1
+    pieces = rows.join(F.broadcast(chosen), ["lang", "place"]).select("lang", "place", F.substring(F.col("text"), start.cast("int"), F.lit(sample_chars)).alias("text"))
     texts: dict[str, list[str]] = {}
-    for row in rows.withColumn("n", first).where(F.col("n") <= sample_docs).select("lang", "text").sort("lang", "place", "text").collect():
+    for row in pieces.dropDuplicates(["lang", "place"]).sort("lang", "place").collect():
         texts.setdefault(row.lang, []).append(row.text.lower())
     texts = {lang: some for lang, some in texts.items() if any(c.isalpha() for t in some for c in t)}
-    common = Counter(c for some in texts.values() for t in some for c in t if c.isalpha())
-    classes = _letter_classes([c for c, _ in sorted(common.items(), key=lambda x: (-x[1], x[0]))[:letters]])
+    common = {c for some in texts.values() for c, _ in sorted(Counter(c for t in some for c in t if c.isalpha()).items(), key=lambda x: (-x[1], x[0]))[:letters]}
+    classes = _letter_classes(sorted(common))
     tables, roots, bits = [], [], []
     for some in texts.values():
         codes = _codes("\n".join(some), classes)
-        table = _suffix_automaton(codes.tolist(), min(len(common), letters) + 3)
+        table = _suffix_automaton(codes.tolist(), len(common) + 3)
         start = sum(map(len, tables))
         roots.append(start)
         bits.append(np.log2(len(codes) + 1))
@@ -74,7 +80,7 @@ def language_of(docs: DataFrame, text: Column, model: dict) -> Column:
 
 
 def _letter_classes(letters: list[str]) -> np.ndarray:
-    classes = np.full(0x110000, BLANK, np.uint8)
+    classes = np.full(0x110000, BLANK, np.uint16)
     for code in range(0x110000):
         if unicodedata.category(chr(code))[0] == "L":
             classes[code] = RARE

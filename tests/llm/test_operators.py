@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from quarry.llm.bpe import PairEncoder, encode_documents, read_ranks
 from quarry.llm.chat import read_back, training_examples
-from quarry.llm.language import fit_languages, language_of
+from quarry.llm.language import _costs, fit_languages, language_of
 from quarry.llm.lines import drop_shared_lines
 from quarry.llm.mixing import sample_by_targets
 from quarry.llm.personal import KINDS, candidates, checked_spans, personal_spans
@@ -231,6 +231,36 @@ def test_language_of_held_out_text(spark):
     assert all(r.lang == r.found.lang and 0 <= r.found.score <= 1 for r in found)
 
 
+def test_copies_take_one_place_in_the_language_sample(spark):
+    pick = random.Random(15)
+    letters = {"aa": "abcdefgh", "bb": "stuvwxyz"}
+    text = lambda lang, n: "".join(pick.choice(letters[lang] + " ") for _ in range(n))
+    copied = "a" * 900  # thousands of copies of one text that tells nothing
+    rows = [(i, copied, "aa") for i in range(3000)] + [(5000 + i, text(lang, 500), lang) for i in range(70) for lang in letters]
+    model = fit_languages(documents(spark, rows), sample_docs=64)
+    start = {name: root for name, root in zip(model["names"], model["roots"])}
+    assert start["bb"] - start["aa"] > 62 * 500  # an automaton has at least a state for each character
+
+
+def test_phrase_counts_match_a_plain_parse(spark):
+    pick = random.Random(16)
+    text = lambda n: "".join(pick.choice("abcde ") for _ in range(n)).replace("  ", " ").replace("  ", " ")
+    sample = text(700)
+    model = fit_languages(documents(spark, [(1, sample, "xx")]))
+    texts = [text(n) for n in (1, 9, 100, 250)]
+    expected = []
+    for one in texts:
+        count = at = 0
+        while at < len(one):
+            length = 1
+            while at + length < len(one) and one[at : at + length + 1] in sample:
+                length += 1
+            count, at = count + 1, at + length
+        expected.append(count)
+    costs, _ = _costs(texts, model)
+    assert np.allclose(costs[:, 0] / model["bits"][0], expected)
+
+
 def test_operators_return_every_odd_row(spark, odd):
     empty = odd.limit(0)
     ranks = {bytes([i]): i for i in range(256)}
