@@ -3,7 +3,10 @@
 import hashlib
 import random
 import re
+import zlib
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from quarry.llm import jobs
@@ -49,3 +52,43 @@ def test_personal_data_counts_and_places(spark, folder):
         assert (row.n_email, row.n_ip, row.n_card, row.n_phone) == tuple(map(len, spans.values())), text
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert {*listed.split(",")} - {""} <= {*row.spans.split(",")}
+
+
+def sha(data):
+    return hashlib.sha256(data if isinstance(data, bytes) else data.encode()).hexdigest()
+
+
+def test_repeated_passages_digests(spark, folder):
+    path, texts = folder
+    seen, expected = set(), {}
+    for doc, text in sorted(texts.items()):
+        data, gone = text.encode(), np.zeros(len(text.encode()), bool)
+        for i in range(len(data) - 99):
+            if data[i : i + 100] in seen:
+                gone[i : i + 100] = True
+            seen.add(data[i : i + 100])
+        spans = int((np.diff(gone.astype(int), prepend=0) == 1).sum())
+        expected[doc] = (len(data), int(gone.sum()), spans, sha(np.frombuffer(data, np.uint8)[~gone].tobytes()))
+    assert {r.doc_id: tuple(r)[1:] for r in jobs.repeated_passages(spark, path).collect()} == expected
+
+
+def test_shared_lines_digests(spark, folder):
+    path, texts = folder
+    key = lambda line: line.strip(" \t\n\v\f\r").lower()
+    held = Counter(k for t in texts.values() for k in {key(x) for x in t.split("\n")} if k)
+    expected = {}
+    for doc, text in texts.items():
+        lines = text.split("\n")
+        kept = [x for x in lines if held[key(x)] < 10]
+        expected[doc] = (len(lines), len(lines) - len(kept), sha("\n".join(kept)))
+    assert {r.doc_id: tuple(r)[1:] for r in jobs.shared_lines(spark, path).collect()} == expected
+
+
+def test_near_duplicate_and_language_columns(spark, folder):
+    path, texts = folder
+    groups = {r.doc_id: r for r in jobs.near_duplicate_groups(spark, path).collect()}
+    assert groups.keys() == texts.keys() and all(re.fullmatch("[0-9a-f]{16}", r.fingerprint) and r.component_id <= doc for doc, r in groups.items())
+    assert groups[60].fingerprint == groups[61].fingerprint == "0" * 16
+    found = {r.doc_id: r for r in jobs.languages(spark, path).collect()}
+    assert all(r.held_out == (zlib.crc32(str(doc).encode()) % 5 == 0) and 0 <= r.score <= 1 for doc, r in found.items())
+    assert all(found[doc].lang_pred == ("en" if any(c.isalpha() for c in text) else "und") for doc, text in texts.items())
