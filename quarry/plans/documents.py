@@ -18,7 +18,7 @@ from quarry.operators.inference import generate, generative_answers
 from quarry.operators.language_model import LearnedModel, count_ngrams, smoothed_contexts
 from quarry.operators.layout import fan_out, spread
 from quarry.operators.search import CellSearch, nearest
-from quarry.session import fresh_path, work_path
+from quarry.session import fresh_path, path_exists, work_path
 from quarry.sources.documents import extract_text
 from quarry.sources.tables import read_table, read_written
 
@@ -75,7 +75,8 @@ def index_files(spark: SparkSession, files: DataFrame, index_path: str, log_path
     stamped = {"size_bytes", "modified_at"} <= set(files.columns)
     stamp = F.concat_ws(" ", F.col("size_bytes").cast("string"), F.col("modified_at").cast("string")) if stamped else F.lit(None).cast("string")
     files = files.withColumn("stamp", stamp)
-    if stamped:
+    logged_before = stamped and path_exists(spark, log_path)
+    if logged_before:
         changed = files.select("path", "stamp").join(known.select("path", "stamp"), ["path", "stamp"], "left_anti").select("path")
         if changed.isEmpty():
             return indexed_chunks(spark, index_path, log_path)
@@ -85,7 +86,7 @@ def index_files(spark: SparkSession, files: DataFrame, index_path: str, log_path
     ops.append_to_index(spark, ops.index_rows(texts), index_path)
     n_chunks = F.when(F.col("error").isNull(), F.ceil(F.length("text") / ops.CHUNK_SIZE)).cast("int")
     logged = texts.select("path", "digest", n_chunks.alias("n_chunks"), "error", "stamp")
-    if stamped:  # files that were touched but hold what they held
+    if logged_before:  # files that were touched but hold what they held
         same = read.select("path", "digest", "stamp").join(known.drop("stamp"), ["path", "digest"])
         logged = logged.unionByName(same)
     logged.withColumn("logged_at", F.current_timestamp()).write.mode("append").parquet(log_path)
