@@ -17,6 +17,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.lookup import is_small, with_facts
+
 BLANKS = "[\\x20\\x09-\\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 FEATURES = ("word_length", "symbols", "dup_lines", "repeats")
@@ -86,11 +88,11 @@ def judge(statistics: DataFrame, groups: tuple[str, ...] = ("lang", "source"), c
     keys = [f"g{i}" for i in range(len(groups))]
     group = [F.coalesce(F.concat(F.lit("="), F.col(f"doc.`{g}`").cast("string")), F.lit("")).alias(k) for g, k in zip(groups, keys)]
     # Written once: texts are read a single time, and no later filter is pushed into the array expressions.
-    judged = statistics.select("*", fails_limits().alias("base_failed"), *group, *[v.alias(k) for k, v in features.items()]).checkpoint()
-    points = judged.where(~F.col("base_failed")).select(*keys, *FEATURES)
+    judged = statistics.select("*", fails_limits().alias("base_failed"), F.monotonically_increasing_id().alias("row"), *group, *[v.alias(k) for k, v in features.items()]).checkpoint()
+    points = judged.where(~F.col("base_failed")).select("row", *keys, *FEATURES)
     centres = core_estimates(points, keys, core, tolerance, pooled_docs)
     near = F.coalesce(F.col("distance") <= cutoff * F.col("unit"), F.lit(True))
-    return with_distance(judged, centres, keys).select("doc", "stats", "base_failed", (~F.col("base_failed") & near).alias("kept"), (F.col("distance") / F.col("unit")).alias("distance"))
+    return with_distance(judged, centres, keys, is_small(centres)).select("doc", "stats", "base_failed", (~F.col("base_failed") & near).alias("kept"), (F.col("distance") / F.col("unit")).alias("distance"))
 
 
 def core_estimates(points: DataFrame, keys: list[str], core: float, tolerance: float, pooled_docs: int) -> DataFrame:
@@ -104,23 +106,23 @@ def core_estimates(points: DataFrame, keys: list[str], core: float, tolerance: f
     spread = lambda f: F.greatest((F.col(f)[2] - F.col(f)[0]) / 1.349, F.lit(tolerance))
     roots = [(spread(f) if i == j else F.lit(0.0)).alias(f"l{i}{j}") for i, f in enumerate(FEATURES) for j in range(i + 1)]
     centres = quartiles.select(*keys, *[F.col(f)[1].alias(f"m{i}") for i, f in enumerate(FEATURES)], *roots).checkpoint()
-    before = float("inf")
+    small, before = is_small(centres), float("inf")
     while True:
-        placed = with_distance(points, centres, keys)
+        placed = with_distance(points, centres, keys, small)
         cuts = placed.groupBy(*keys).agg(F.percentile_approx("distance", core, 1000).alias("cut"))
-        kept = placed.join(cuts, keys).where(F.col("distance") <= F.col("cut"))
+        kept = with_facts(placed, cuts, keys, small, F.col("row"), "inner").where(F.col("distance") <= F.col("cut"))
         refined = _estimate(kept, keys, tolerance, pooled_docs).checkpoint()
         size = refined.agg(F.sum(reduce(add, [F.log(f"l{i}{i}") for i in range(len(FEATURES))]))).first()[0]
         if size is None or size >= before - 1e-3:
             break
         centres, before = refined, size
-    middle = with_distance(points, centres, keys).groupBy(*keys).agg((F.greatest(F.percentile_approx("distance", 0.5, 1000) / MEDIAN_CHI2, F.lit(1.0))).alias("unit"))
+    middle = with_distance(points, centres, keys, small).groupBy(*keys).agg((F.greatest(F.percentile_approx("distance", 0.5, 1000) / MEDIAN_CHI2, F.lit(1.0))).alias("unit"))
     return centres.join(middle, keys).checkpoint()
 
 
-def with_distance(points: DataFrame, centres: DataFrame, keys: list[str]) -> DataFrame:
+def with_distance(points: DataFrame, centres: DataFrame, keys: list[str], small: bool) -> DataFrame:
     """``points`` with their squared Mahalanobis distance from the centre of their group."""
-    out = points.join(centres, keys, "left")
+    out = with_facts(points, centres, keys, small, F.col("row"))
     for i, feature in enumerate(FEATURES):
         rest = F.col(feature) - F.col(f"m{i}") - reduce(add, [F.col(f"l{i}{j}") * F.col(f"y{j}") for j in range(i)], F.lit(0.0))
         out = out.withColumn(f"y{i}", rest / F.col(f"l{i}{i}"))
