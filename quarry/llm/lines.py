@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.columns import utf8_bytes
+from quarry.llm.lookup import is_small, with_facts
 
 SEGMENT = 1 << 15  # bytes
 
@@ -52,11 +53,12 @@ def drop_shared_lines(
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in names if c != text_column]).alias("others"), F.xxhash64(F.col(f"`{id_column}`"), text).alias("key"), F.col(f"`{id_column}`").alias("id"), text.alias("text"))
     seen_again = spark.sparkContext.broadcast(_seen_again(keyed.select("text"), min_chars, filter_bits))
     find = F.arrow_udf(_suspects(seen_again, min_chars), "array<struct<high: long, low: long, line: int>>")
-    suspects = keyed.select("key", "id", F.inline(find("text")))
     line = ["high", "low"]
-    shared = suspects.groupBy(*line).agg(F.count_distinct("key").alias("n_docs"), F.min(F.struct("id", "key", "line")).alias("first")).where(F.col("n_docs") >= min_docs)
-    found = suspects.select(*line, "key").distinct().join(shared, line)
-    stays = F.when(F.lit(keep_first) & (F.col("first.key") == F.col("key")), F.col("first.line")).otherwise(F.lit(-1))
+    suspects = keyed.select("key", "id", F.inline(find("text"))).dropDuplicates([*line, "key"]).checkpoint()
+    shared = suspects.groupBy(*line).agg(F.count("*").alias("n_docs"), F.min(F.struct("id", "key", "line")).alias("first")).where(F.col("n_docs") >= min_docs)
+    shared = shared.select(*line, "first.key", "first.line").withColumnsRenamed({"key": "first_key", "line": "first_line"}).checkpoint()
+    found = with_facts(suspects.select(*line, "key"), shared, line, is_small(shared), F.col("key"), "inner")
+    stays = F.when(F.lit(keep_first) & (F.col("first_key") == F.col("key")), F.col("first_line")).otherwise(F.lit(-1))
     per_document = found.groupBy("key").agg(F.collect_list(F.struct(*line, stays.alias("stays"))).alias("shared")).hint("shuffle_hash")
     cut = F.arrow_udf(_cut(min_chars), "kept string, n_lines long, n_dropped long")
     joined = keyed.drop("id").join(per_document, "key", "left").withColumn("cut", cut("text", "shared"))
