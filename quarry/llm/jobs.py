@@ -133,10 +133,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sampling probability and draw of every document, for tempered shares of source, language and topic."""
+    """Sampling probability and draw of every document, for tempered shares of source, language
+    and topic, with the target and expected share of its value in each."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")
     found = mix_documents(docs)
-    return found.select("doc.doc_id", "doc.source", "doc.lang", F.col("margins.topic").substr(2, 10).cast("int").alias("topic"), "tokens", "probability", "sampled")
+    shares = [F.col(f"shares.{m}.{part}").alias(f"{m}_{part}") for m in ("source", "language", "topic") for part in ("target", "expected")]
+    return found.select("doc.doc_id", "doc.source", "doc.lang", F.col("margins.topic").substr(2, 10).cast("int").alias("topic"), "tokens", "probability", "sampled", *shares)
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:

@@ -221,6 +221,18 @@ def test_sampling_meets_its_targets(spark):
     assert 1300 < found.where("sampled").count() < 1700
 
 
+def test_full_cells_leave_their_targets_to_others(spark):
+    """Rare German documents of the first source are all drawn; the second source's make up for them."""
+    rows = [(i, "t%d" % i, "de" if i % 10 == 0 or i % 4 == 1 else "en") for i in range(2000)]
+    docs = documents(spark, rows).withColumn("source", F.when(F.col("doc_id") % 4 == 1, "b").otherwise("a"))
+    found = sample_by_targets(docs, {"lang": F.col("lang"), "source": F.col("source")}, F.lit(10), share=0.6, temper=0.9)
+    for margin in ("lang", "source"):
+        held = found.groupBy(f"margins.{margin}").agg(F.sum(F.col("tokens") * F.col("probability")).alias("tokens"), F.first(f"shares.{margin}").alias("s")).collect()
+        total = sum(r.tokens for r in held)
+        assert abs(total - 12000) < 30
+        assert all(abs(r.tokens / total - r.s.expected) < 1e-6 and abs(r.s.expected - r.s.target) < 0.003 for r in held)
+
+
 def test_language_of_held_out_text(spark):
     pick = random.Random(9)
     parts = {"en": ["the", "ing", "and", "th", "er"], "de": ["sch", "ung", "ein", "über", "ch"], "fr": ["eau", "oi", "é", "que", "les"]}
