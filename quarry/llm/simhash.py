@@ -6,7 +6,7 @@ differ in few bits. Fingerprints at most ``max_distance`` bits apart are linked,
 and linked documents form a group.
 
 Links come from a table that files every fingerprint under all values in small
-Hamming balls around it, found by flipping bits segment by segment. Two
+Hamming balls around it, found by flipping bits. Two
 fingerprints within ``max_distance`` bits always meet at a value half way between
 them. Each value links what it holds to its least fingerprint only, after a check
 of the complete distance, so a dense group of thousands costs work in proportion
@@ -62,7 +62,7 @@ def _fingerprint(text: bytes, width: int) -> int:
     return int(np.packbits(2 * ones > count).view(">i8")[0])
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 3, max_distance: int = 2, segments: int = 4) -> DataFrame:
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``fingerprint`` (long),
     ``component_id``, the smallest id that links lead to, its own included, and
     ``key`` and ``head_key``, hashes of id and text of the row and of its group's first row.
@@ -76,7 +76,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     marked = docs.select(identity.alias("doc_id"), F.xxhash64(identity, text).alias("key"), fingerprint(text, shingle_words).alias("fingerprint")).checkpoint()
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")).alias("first")
     distinct = marked.groupBy("fingerprint").agg(first).checkpoint()
-    groups = connected_components(fingerprint_links(distinct.select("fingerprint"), max_distance, segments))
+    groups = connected_components(fingerprint_links(distinct.select("fingerprint"), max_distance))
     grouped = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
     named = grouped.join(grouped.groupBy("component").agg(F.min("first").alias("head")), "component").select("fingerprint", "head")
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", F.col("head.doc_id").alias("component_id"), "key", F.col("head.key").alias("head_key"))
@@ -91,10 +91,10 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     return keyed.join(heads, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
-def fingerprint_links(fingerprints: DataFrame, max_distance: int, segments: int = 4) -> DataFrame:
+def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all fingerprints within ``max_distance`` bits
     (an even number) of each other, directly or by others."""
-    masks = F.array(*[F.lit(m) for m in _ball(max_distance // 2, segments)])
+    masks = F.array(*[F.lit(m) for m in _ball(max_distance // 2)])
     filed = fingerprints.select("fingerprint", F.explode(masks).alias("mask")).select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("value"))
     least = F.min("fingerprint").over(Window.partitionBy("value"))
     met = filed.select("fingerprint", least.alias("least"))
@@ -102,9 +102,7 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, segments: int
     return met.where((F.col("fingerprint") != F.col("least")) & near).select(F.col("least").alias("a"), F.col("fingerprint").alias("b")).distinct()
 
 
-def _ball(radius: int, segments: int) -> list[int]:
-    """Signed masks with up to ``radius`` bits, segment by segment for single flips."""
-    width = BITS // segments
-    order = [s * width + i for s in range(segments) for i in range(width)]
-    masks = [sum(1 << i for i in chosen) for n in range(radius + 1) for chosen in combinations(order, n)]
+def _ball(radius: int) -> list[int]:
+    """Signed masks with up to ``radius`` bits."""
+    masks = [sum(1 << i for i in chosen) for n in range(radius + 1) for chosen in combinations(range(BITS), n)]
     return [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
