@@ -68,7 +68,7 @@ def code_point_classes() -> np.ndarray:
 class PairEncoder:
     """Encodes texts by the ranks of byte strings, with a bounded cache of encoded pieces."""
 
-    def __init__(self, ranks: dict[bytes, int], kinds: np.ndarray | None = None, cache_size: int = 1 << 19):
+    def __init__(self, ranks: dict[bytes, int], kinds: np.ndarray | None = None, cache_size: int = 1 << 17):
         self.cache_size = cache_size
         self.pairs = tiktoken.Encoding("pieces", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
         self.words = token_words(ranks)
@@ -171,7 +171,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_column: str =
     back from the ids. A null or empty text has no tokens.
 
     ``ranks`` is the vocabulary, which every task holds. Results leave a task in
-    pieces of about a megabyte of text, so only a single long text needs more memory.
+    pieces of about 256 kB of text, so only a single long text needs more memory.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"ranks": ranks, "kinds": code_point_classes()})
 
@@ -183,7 +183,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_column: str =
         for batch in batches:
             data, offsets = utf8_bytes(batch["text"])
             view = memoryview(data)
-            for a, b in slices(offsets, 1 << 20):
+            for a, b in slices(offsets, 1 << 18):
                 texts = [str(view[x:y], "utf-8", "replace") for x, y in zip(offsets[a:b].tolist(), offsets[a + 1 : b + 1].tolist())]
                 ids, widths, counts = encoder.encode(texts)
                 reach = np.cumsum(widths, dtype=np.int64)
