@@ -5,8 +5,9 @@ missing values many ways (``NA``, ``N/A``, ``null``, ``NaN``...). Columns are
 read as text, every listed token becomes NULL, and then each column's type is
 either taken from the given schema or chosen by one aggregate over all
 columns: integers if every value is one, else doubles, else booleans, else text
-(dates stay text, as typed). Files split across tasks unless ``multi_line``
-is asked for, which quoted fields with line breaks need.
+(dates stay text, as typed). Files split across tasks, also with ``multi_line``,
+which quoted fields with line breaks need: each byte range is then read on its own,
+and the quotes counted in earlier ranges tell whether it begins inside a field.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.columns import quoted
+from quarry.operators.layout import running_before
 
 # Spellings read as missing, in addition to an empty field.
 MISSING_TOKENS = ["", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None", "#N/A", "<NA>", "-NaN", "-nan"]
@@ -36,6 +38,10 @@ def read_csv(
         .option("inferSchema", False)
         .csv(path)
     )
+    if multi_line:
+        layout = ", ".join("`" + c.replace("`", "``") + "` string" for c in raw.columns)
+        fields = F.from_csv("record", F.lit(layout), {"escape": '"', "multiLine": "true"})
+        raw = csv_records(spark, path).select(fields.alias("fields")).select("fields.*")
     nulled = raw.select(*[F.when(~quoted(c).isin(missing_tokens), quoted(c)).alias(c) for c in raw.columns])
     if schema is not None:
         missing = [f.name for f in schema.fields if f.name not in nulled.columns]
@@ -45,6 +51,32 @@ def read_csv(
     return nulled.select(*[converted(quoted(c), t).alias(c) for c, t in choose_types(nulled).items()])
 
 
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """``record``: the text of each record after the header of its file, where quoted fields may hold line breaks.
+
+    A line begins a record if an even number of quotes stands before it in the file. Quotes are
+    totalled by byte range first, so no task reads a whole file, and only records of several
+    lines are gathered. Empty lines between records are skipped. A file with an odd number of
+    quotes has a field that never closes; reading it fails with its name.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("line"), F.col("value").alias("text")
+    )
+    quotes = F.regexp_count("text", F.lit('"'))
+    place, blank = F.struct("start", "line"), F.col("text").isin("", "\r")
+    files = lines.groupBy("file").agg(F.min(F.when(~blank, place)).alias("header"), (F.sum(quotes) % 2 == 1).alias("open"))
+    placed = running_before(lines.withColumn("place", place), "file", ["start", "line"], F.col("start"), quotes, "sum", "before")
+    begins = F.coalesce("before", F.lit(0)) % 2 == 0
+    placed = placed.join(files, "file").where(~F.col("open") | F.raise_error(F.concat(F.lit("a quoted field never closes in "), "file")).cast("boolean"))
+    placed = placed.select("file", "start", "line", "place", "header", "text", begins.alias("begins"), (begins & (quotes % 2 == 0)).alias("whole")).where(~(F.col("begins") & blank))
+    whole = placed.where(F.col("whole") & (F.col("place") != F.col("header"))).select(F.regexp_replace("text", "\r\\z", "").alias("record"))
+    parts = running_before(placed.where(~F.col("whole")), "file", ["start", "line"], F.col("start"), F.when(F.col("begins"), F.col("place")), "max", "opened")
+    parts = parts.withColumn("opened", F.when(F.col("begins"), F.col("place")).otherwise(F.col("opened"))).where(F.col("opened") != F.col("header"))
+    gathered = parts.groupBy("file", "opened").agg(F.array_sort(F.collect_list(F.struct("place", "text"))).alias("parts"))
+    joined = F.array_join(F.transform("parts", lambda p: p["text"]), "\n")
+    return whole.union(gathered.select(F.regexp_replace(joined, "\r\\z", "")))
+
+
 INTEGER = r"^\s*[+-]?[0-9]+\s*$"
 DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 BOOLEAN = "^(?i)(true|false)$"
