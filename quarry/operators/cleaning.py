@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from quarry.functions import formats
 from quarry.functions.columns import FRACTIONAL_TYPES, NUMERIC_TYPES, as_text, quoted
-from quarry.operators.layout import cut_lineage, spread
+from quarry.operators.layout import cut_lineage, sized_shuffles, spread
 from quarry.session import fresh_path
 
 
@@ -200,7 +200,8 @@ def resolve_variants(spark: SparkSession, rules: DataFrame | list) -> DataFrame:
     few = whole.limit(FEW_RULES + 1).collect()
     if len(few) > FEW_RULES:
         return cut_lineage(_linked_values(whole))
-    return spark.createDataFrame([(*key, final) for key, final in _final_values(few).items()], "column_name string, variant string, final string")
+    # So few rules go to all tasks: Spark cannot tell their size and would shuffle whole rows of the data to them.
+    return F.broadcast(spark.createDataFrame([(*key, final) for key, final in _final_values(few).items()], "column_name string, variant string, final string"))
 
 
 def _columns_with_rules(df: DataFrame, finals: DataFrame) -> list[str]:
@@ -212,7 +213,7 @@ def _columns_with_rules(df: DataFrame, finals: DataFrame) -> list[str]:
 def apply_variants(df: DataFrame, finals: DataFrame) -> DataFrame:
     """Replace whole values by those of :func:`resolve_variants`, one join for each text column with rules.
 
-    Spark broadcasts the rules while they are small and shuffles both sides beyond that."""
+    Up to ``FEW_RULES`` rules are broadcast; Spark shuffles both sides where many more are too large for that."""
     order = df.columns
     for c in _columns_with_rules(df, finals):
         if isinstance(df.schema[c].dataType, T.StringType):
@@ -344,13 +345,15 @@ def clean_table(df: DataFrame, format_rules: DataFrame | list, variant_rules: Da
     """
     spark = df.sparkSession
     distinct_path = fresh_path(spark, "distinct_rows")
-    drop_duplicates(df).write.parquet(distinct_path)
+    with sized_shuffles(df):
+        drop_duplicates(df).write.parquet(distinct_path)
     distinct = spark.read.schema(df.schema).parquet(distinct_path)
     pairs = applicable_format_rules(df, format_rules)
     present = lambda columns: [F.count(F.lit(1)).alias("__rows"), *[F.count(quoted(c)).alias(f"__n{c}") for c in columns]]
     before = spread(distinct.select(*[quoted(c) for c in dict.fromkeys(c for c, _ in pairs)])).agg(*guard_columns(pairs, df.schema), *present(dict.fromkeys(c for c, f in pairs if f == formats.DATE_FORMAT))).first()
     active = [p for i, p in enumerate(pairs) if before[f"g{i}"]]
-    canonicalize(standardize_with(spread(distinct), active), variant_rules).write.mode("overwrite").parquet(output)
+    with sized_shuffles(df):
+        canonicalize(standardize_with(spread(distinct), active), variant_rules).write.mode("overwrite").parquet(output)
     dates = [c for c, f in active if f == formats.DATE_FORMAT]
     after = spark.read.schema(df.schema).parquet(output).agg(*present(dates)).first()
     rows_in, rows_out = df.count(), before["__rows"]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import formats
 from quarry.operators import cleaning as ops
+from quarry.operators.layout import sized_shuffles
 from quarry.plans import cleaning as jobs
 from tests.oracle import assert_same, duck
 
@@ -202,3 +203,18 @@ def test_merged_corrections_match_sql_in_any_order(spark, sf_small, tmp_path):
     for part in ("app_id % 2 = 1 OR approved = 1", "approved IS NULL", "true", "true"):
         merged = plans.merge_records(spark, df.where(part), str(tmp_path / "merged"))
     assert_same(merged, duck(sf_small), plans.LATEST_RECORDS_SQL)
+
+
+def test_shuffle_partitions_grow_with_the_table(spark):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    with sized_shuffles(spark.range(100, numPartitions=5)):
+        assert spark.conf.get(name) == "40"
+    assert spark.conf.get(name) == before
+
+
+def test_few_variant_rules_move_no_rows(spark):
+    rows = spark.createDataFrame([(1, "NYC"), (2, "Rome"), (3, None)], "id long, city string")
+    mended = ops.canonicalize(rows, [(1, "city", "New York", "NYC")])
+    assert "hashpartitioning" not in mended._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, mended.collect())) == [(1, "New York"), (2, "Rome"), (3, None)]
