@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from quarry.operators import retrieval
+from quarry.operators.layout import sized_shuffles
 from quarry.operators.retrieval import conversation_context
 from quarry.plans.documents import index_files, indexed_chunks
 from quarry.plans.uploads import ingest_lines
@@ -175,7 +176,8 @@ def start_clean_merge(
     formats, finals = applicable_format_rules(stream, format_rules), resolve_variants(stream.sparkSession, variant_rules)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_clean_batch(batch.sparkSession, batch, state_dir, formats, finals)
+        with sized_shuffles(batch):
+            merge_clean_batch(batch.sparkSession, batch, state_dir, formats, finals)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _start(writer, trigger)
