@@ -134,37 +134,44 @@ def judged_candidates(text: str, checked: list[tuple[int, int, int]]) -> Iterato
         yield kind, start, end, features(kind, before, span, after), 0.0 if wrong else None
 
 
-def personal_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", sample: int = 20_000, precision: float = 0.95) -> DataFrame:
+def personal_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", precision: float = 0.95) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``checked`` and ``spans``, lists of kind
     (a place in ``KINDS``), start and end in characters. ``spans`` also holds the
     candidates that the trees select, unless they overlap a checked span.
 
-    The trees learn from up to ``sample`` examples, picked by a hash. Without
-    examples of both outcomes nothing is added. A null text holds no spans.
+    The trees learn from all examples. Without examples of both outcomes nothing is
+    added. A null text holds no spans.
     """
     detect = F.arrow_udf(_detect, f"checked {SPANS}, proposed array<struct<kind: int, start: int, end: int, features: array<double>, label: double>>")
     text = F.col(f"`{text_column}`")
     found = docs.select(F.col(f"`{id_column}`").alias("doc_id"), F.xxhash64(F.col(f"`{id_column}`"), text).alias("key"), detect(text).alias("found"))
     found = found.select("doc_id", "key", "found.checked", "found.proposed").checkpoint()
-    proposed = found.dropDuplicates(["key"]).select("key", F.inline("proposed")).withColumn("vector", array_to_vector("features"))
-    order = F.xxhash64("key", "kind", "start")
-    known = proposed.where("label is not null").select("kind", "vector", "label", order.alias("place")).sort("place", "kind").limit(sample).checkpoint()
+    proposed = found.dropDuplicates(["key"]).select("key", F.inline("proposed"))
+    known = weighted_examples(proposed).withColumn("vector", array_to_vector("features")).checkpoint()
     added = proposed.select("key", F.struct("kind", "start", "end").alias("span")).limit(0)
     if known.select("label").distinct().count() == 2:
-        fit, held = known.where("place % 2 = 0"), known.where("place % 2 != 0")
-        model = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=12, maxDepth=4, seed=1).fit(fit if fit.select("label").distinct().count() == 2 else known)
+        fit, held = known.where("not held"), known.where("held")
+        model = GBTClassifier(featuresCol="vector", labelCol="label", weightCol="n", maxIter=12, maxDepth=4, seed=1).fit(fit if fit.select("label").distinct().count() == 2 else known)
         sure = vector_to_array("probability")[1]
-        scores = model.transform(held).groupBy("kind", F.floor(sure * 50).cast("int").alias("level")).agg(F.count("*").alias("n"), F.sum("label").alias("right")).collect()
+        scores = model.transform(held).groupBy("kind", F.floor(sure * 50).cast("int").alias("level")).agg(F.sum("n").alias("n"), F.sum(F.col("label") * F.col("n")).alias("right")).collect()
         least = _thresholds([(r.kind, r.level, r.n, r.right) for r in scores], precision)
         chosen = F.floor(sure * 50) >= F.get(F.array(*map(F.lit, least)), F.col("kind"))
-        added = model.transform(proposed.where("label is null").drop("label")).where(chosen).select("key", F.struct("kind", "start", "end").alias("span"))
+        added = model.transform(proposed.where("label is null").drop("label").withColumn("vector", array_to_vector("features"))).where(chosen).select("key", F.struct("kind", "start", "end").alias("span"))
     extra = added.groupBy("key").agg(F.collect_set("span").alias("added"))
     apart = lambda a: ~F.exists("checked", lambda c: (c["start"] < a["end"]) & (a["start"] < c["end"]))
     spans = F.array_sort(F.concat("checked", F.coalesce(F.filter("added", apart), F.array().cast(SPANS))))
     return found.drop("proposed").join(extra, "key", "left").select("doc_id", "checked", spans.alias("spans"))
 
 
-def _thresholds(scores: list[tuple[int, int, int, float]], precision: float) -> list[int]:
+def weighted_examples(proposed: DataFrame) -> DataFrame:
+    """``(kind, features, label, held, n)``: the labelled spans, those that look the same as one row with
+    their number ``n``. A hash of each span puts it into the half to learn from or the one ``held`` out."""
+    held = F.xxhash64("key", "kind", "start") % 2 != 0
+    alike = proposed.where("label is not null").groupBy("kind", "features", "label", held.alias("held")).agg(F.count("*").cast("double").alias("n"))
+    return alike.sort("features", "label", "held")
+
+
+def _thresholds(scores: list[tuple[int, int, float, float]], precision: float) -> list[int]:
     """For each kind the lowest level from which enough candidates are right; 51, above all, for none."""
     least = [51] * len(KINDS)
     for kind in range(len(KINDS)):

@@ -18,7 +18,7 @@ from quarry.llm.chat import read_back, training_examples
 from quarry.llm.language import _costs, fit_languages, language_of
 from quarry.llm.lines import drop_shared_lines
 from quarry.llm.mixing import sample_by_targets
-from quarry.llm.personal import KINDS, candidates, checked_spans, personal_spans
+from quarry.llm.personal import KINDS, candidates, checked_spans, personal_spans, weighted_examples
 from quarry.llm.quality import judge, text_statistics
 from quarry.llm.repeats import _hashes, _parts, _whole, remove_repeats
 from quarry.llm.simhash import drop_near_duplicates, near_duplicates
@@ -211,6 +211,14 @@ def test_looser_forms_of_personal_data_are_added(spark):
         assert [kind for kind, _ in found[doc]] == ["email", "phone"] and found[doc][1][1] == text.index("("), text
 
 
+def test_every_example_of_personal_data_counts(spark):
+    # Made-up spans, most of which look the same.
+    rows = spark.range(50_000).selectExpr("id as key", "1 as kind", "0 as start", "array(double(id % 7)) as features", "if(id % 10 = 0, null, double(id % 2)) as label")
+    known = weighted_examples(rows).collect()
+    assert sum(r.n for r in known) == 45_000 and len(known) == 28
+    assert 20_000 < sum(r.n for r in known if r.held) < 25_000
+
+
 def test_sampling_meets_its_targets(spark):
     pick = random.Random(8)
     rows = [(i, "t%d" % i, pick.choice(["en", "en", "en", "de"])) for i in range(3000)]
