@@ -44,3 +44,15 @@ def test_few_items_and_other_lengths(spark):
     assert CellSearch(items.limit(0), ("id",)).nearest(items.withColumnRenamed("id", "query_id"), 2).count() == 0
     with pytest.raises(ValueError):
         CellSearch(frame(spark, [[1], [1, 2]]), ("id",))
+
+
+def test_queries_that_rule_out_few_cells_are_not_copied_to_each(spark, monkeypatch):
+    vectors = np.random.default_rng(82).normal(size=(600, 24))
+    items, copied = frame(spark, vectors), []
+    search = CellSearch(items, ("id",), cells=64)
+    of_cells = search._search
+    monkeypatch.setattr(search, "_search", lambda visits, *rest: copied.append(visits.count()) or of_cells(visits, *rest))
+    found = search.nearest(items.withColumnRenamed("id", "query_id"), 5, exclude_self="id")
+    full = nearest(items.withColumnRenamed("id", "query_id"), items, 5, item_keys=("id",), exclude_self="id")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, full.collect()))
+    assert sum(copied) < 9 * len(vectors)
