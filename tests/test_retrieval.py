@@ -288,3 +288,17 @@ def test_hit_rate_grows_with_depth(spark, sf_small):
     rows = jobs.retrieval_hit_rate(spark, sf_small).orderBy("k").collect()
     assert [r["k"] for r in rows] == [1, 2, 3, 4, 5] and len({r["n"] for r in rows}) == 1
     assert all(a["hit_rate"] <= b["hit_rate"] for a, b in zip(rows, rows[1:]))
+
+
+def test_questions_of_the_same_words_are_searched_once(spark, monkeypatch):
+    # Made-up chunks and questions.
+    index = ops.index_rows(spark.createDataFrame([("a", "red fox"), ("b", "blue whale"), ("c", "red whale")], "path string, text string"))
+    texts = ["red fox", "Fox, red!", " red  fox ", "whale", "", None]
+    questions = spark.createDataFrame(list(enumerate(texts)), "query_id long, question string")
+    searched = []
+    monkeypatch.setattr(ops, "nearest", lambda queries, *rest, **named: searched.append(queries.count()) or nearest(queries, *rest, **named))
+    hits = {}
+    for r in ops.retrieve(index, questions, 2).collect():
+        hits.setdefault(r.query_id, {})[r["rank"]] = r.path
+    assert searched == [3]
+    assert hits == {0: {1: "a", 2: "c"}, 1: {1: "a", 2: "c"}, 2: {1: "a", 2: "c"}, 3: {1: "b", 2: "c"}, 4: {1: "a", 2: "b"}}
