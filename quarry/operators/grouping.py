@@ -2,8 +2,9 @@
 
 All k are fitted together: the points are read once for each step, however many k there
 are. Nearby points are first summed up in cells, a bounded number of them. The search for good
-starting centres runs on the cells, so few steps over all points remain, and the
-silhouette, which compares every point with every other, is taken over cells as well.
+starting centres runs on the cells. Most points are so far from a border between clusters that
+small moves of the centres cannot change their cluster: steps between two passes over all points read
+only the others. The silhouette, which compares every point with every other, is taken over cells as well.
 """
 
 from __future__ import annotations
@@ -21,15 +22,22 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CELLS = 8_192
 STARTS = 4
+# How much farther than in the last step centres may go before all points are read again.
+REACH = 32
 Centres = dict[int, np.ndarray]
 
 
 def _labels(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The nearest centre of each point, ties to the first, and the squared distance."""
-    away = ((points[:, None, :] - centres) ** 2).sum(axis=2)
+    away = _away(points, centres)
     return away.argmin(axis=1), away.min(axis=1)
 
 
+def _away(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The squared distance of each point to each centre."""
+    return (points[:, :1] - centres[:, 0]) ** 2 + (points[:, 1:2] - centres[:, 1]) ** 2
+
+
 def _columns(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
     return np.stack([batch["x"].to_numpy(), batch["y"].to_numpy()], axis=1)
 
@@ -75,13 +83,23 @@ def _start(cells: np.ndarray, k: int, seed: int) -> np.ndarray:
     return best
 
 
-def _step(points: DataFrame, centres: Centres, before: Centres) -> tuple[Centres, dict[int, np.ndarray], int]:
-    """For each k the means of its clusters and their sizes, and how many points changed clusters."""
+def _nothing(ks) -> tuple[Centres, dict[int, np.ndarray]]:
+    """Sums and sizes of clusters without points."""
+    return {k: np.zeros((k, 2)) for k in ks}, {k: np.zeros(k, np.int64) for k in ks}
+
+
+def _step(points: DataFrame, centres: Centres, before: Centres, fixed: tuple[Centres, dict[int, np.ndarray]] | None = None) -> tuple[Centres, dict[int, np.ndarray], int]:
+    """For each k the means of its clusters and their sizes, and how many points changed clusters.
+
+    With ``fixed``, the sums and sizes of points that stay in their clusters, ``points`` are the others:
+    those of each k are marked in a column of its own."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, found = _columns(batch), []
-            for k, own in centres.items():
+            every, found = _columns(batch), []
+            marked = np.stack([batch[f"open{k}"].to_numpy(zero_copy_only=False) for k in centres]) if fixed else None
+            for i, (k, own) in enumerate(centres.items()):
+                rows = every[marked[i]] if fixed else every
                 label, away = _labels(rows, own)
                 moved = np.bincount(label[label != _labels(rows, before[k])[0]], minlength=k)
                 far = int(away.argmax()) if len(rows) else None
@@ -93,14 +111,52 @@ def _step(points: DataFrame, centres: Centres, before: Centres) -> tuple[Centres
 
     parts = points.mapInArrow(run, "k long, c long, n long, x double, y double, moved long, away double, far_x double, far_y double")
     sums = parts.groupBy("k", "c").agg(*[F.sum(c).alias(c) for c in ("n", "x", "y", "moved")], F.max(F.struct("away", "far_x", "far_y")).alias("far")).collect()
-    means, sizes = {k: np.zeros((k, 2)) for k in centres}, {k: np.zeros(k, np.int64) for k in centres}
+    means, sizes = ({k: own.copy() for k, own in start.items()} for start in fixed or _nothing(centres))
+    for r in sums:
+        means[r.k][r.c] += (r.x, r.y)
+        sizes[r.k][r.c] += r.n
+    for k, held in sizes.items():
+        means[k] /= np.maximum(held, 1)[:, None]
     for r in sums:
         # A cluster that lost all of its points starts anew at the point farthest from its centre.
-        means[r.k][r.c] = (r.x / r.n, r.y / r.n) if r.n else (r.far.far_x, r.far.far_y)
-        sizes[r.k][r.c] = r.n
+        if not sizes[r.k][r.c]:
+            means[r.k][r.c] = (r.far.far_x, r.far.far_y)
     return means, sizes, sum(r.moved for r in sums) + sum((s == 0).any() for s in sizes.values())
 
 
+def _settled(points: DataFrame, centres: Centres, means: Centres, sizes: dict[int, np.ndarray]) -> tuple[Centres, Centres]:
+    """The last two centres of further steps, after one over all points led from ``centres`` to ``means``.
+
+    No point changes its cluster while every centre stays within ``room`` of where it was, if its second nearest
+    centre is farther than its nearest by more than twice that. Such points enter as sums. Steps end when no other
+    point changes its cluster, when a centre leaves its room, or when moves are so small that far less room would do."""
+    moved = lambda now: {k: np.sqrt(((now[k] - centres[k]) ** 2).sum(axis=1)).max() for k in centres}
+    room = {k: REACH * far + 1e-9 * np.abs(centres[k]).max() for k, far in moved(means).items()}  # never less than rounding
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, marks = _columns(batch), {}
+            for k, own in centres.items():
+                two = np.sqrt(np.partition(_away(rows, own), 1, axis=1)[:, :2]) if len(rows) else np.zeros((0, 2))
+                marks[f"open{k}"] = two[:, 1] - two[:, 0] <= 2 * room[k] + 1e-9 * two[:, 1]
+            some = np.any(list(marks.values()), axis=0)
+            yield pa.RecordBatch.from_pydict({"x": rows[some, 0], "y": rows[some, 1]} | {name: pa.array(mark[some]) for name, mark in marks.items()})
+
+    others = points.mapInArrow(near, "x double, y double, " + ", ".join(f"open{k} boolean" for k in centres)).checkpoint()
+    part, held, _ = _step(others, centres, centres, _nothing(centres))
+    fixed = {k: means[k] * sizes[k][:, None] - part[k] * held[k][:, None] for k in centres}, {k: sizes[k] - held[k] for k in centres}
+    before, now = centres, means
+    while all(far <= room[k] for k, far in moved(now).items()):
+        found, counts, changed = _step(others, now, before, fixed)
+        if not changed or any((n == 0).any() for n in counts.values()):
+            break
+        last = sum(np.abs(found[k] - now[k]).max() for k in centres)
+        before, now = now, found
+        if 4 * REACH * last <= sum(room.values()):
+            break
+    return before, now
+
+
 def fit_all(points: DataFrame, ks: list[int], seed: int = 42) -> tuple[Centres, dict[int, np.ndarray]]:
     """Centres and sizes of converged k-means splits of ``(x, y)`` for each k, up to the number of
     distinct points: every point is in the cluster whose mean is nearest. Clusters are in
@@ -117,7 +173,7 @@ def fit_all(points: DataFrame, ks: list[int], seed: int = 42) -> tuple[Centres,
         order = {k: np.lexsort(means[k].T[::-1]) for k in ks}
         if not moved:
             return {k: means[k][order[k]] for k in ks}, {k: sizes[k][order[k]] for k in ks}
-        before, centres = centres, means
+        before, centres = _settled(points, centres, means, sizes)
 
 
 def silhouettes(points: DataFrame, centres: Centres, cells: int = CELLS) -> dict[int, float]:

@@ -45,3 +45,18 @@ def test_applicants_and_few_points(spark, sf_small):
     assert len(rows) == sum(range(2, 10)) and len({r.k for r in rows if r.best}) == 1
     found, _ = grouping.fit_all(frame(spark, [(1, 1), (1, 1), (2, 2)]), [2, 3])
     assert list(found) == [2] and grouping.fit_all(frame(spark, [(1, 1)]), [2]) == ({}, {})
+
+
+def test_few_steps_read_all_points(spark, monkeypatch):
+    pick, read, step = np.random.default_rng(5), [], grouping._step
+    points = pick.normal(size=(20_000, 2)) * 1000
+
+    def counted(rows, *rest):
+        read.append(rows.count())
+        return step(rows, *rest)
+
+    monkeypatch.setattr(grouping, "_step", counted)
+    found, _ = grouping.fit_all(frame(spark, points), [7])
+    label = ((points[:, None] - found[7]) ** 2).sum(axis=2).argmin(axis=1)
+    assert all(np.allclose(points[label == c].mean(axis=0), found[7][c]) for c in range(7))
+    assert len(read) > 4 and sum(n == len(points) for n in read) < len(read) / 2
