@@ -36,6 +36,8 @@ POSTINGS = "segment string, token string, numbers array<int>, counts array<int>,
 K1, B = 1.2, 0.75
 # Scores count to six decimals; bounds leave room for that.
 SLACK = 1e-6
+# Chunks are dealt into so many groups; their best scores bound the k-th best of all from below.
+GROUPS = 256
 
 _TOKEN_RE = regex.compile(TOKEN_PATTERN)
 
@@ -127,39 +129,47 @@ class Segment:
 
     def __init__(self, lists: dict[str, tuple], numbers: np.ndarray, lengths: np.ndarray, average: float):
         size = max([int(numbers.max()) + 1, *(int(entry[1][-1]) + 1 for entry in lists.values())])
-        self.live = np.zeros(size, bool)
-        self.live[numbers] = True
-        self.weight = np.full(size, K1)
-        self.weight[numbers] = K1 * (1 - B + B * lengths / average)
+        self.size = -(-size // GROUPS) * GROUPS
+        live, weight = np.zeros(self.size), np.full(self.size, K1)
+        live[numbers] = 1.0
+        weight[numbers] = K1 * (1 - B + B * lengths / average)
         self.lists = {}
         for token, (idf, own, counts, tops, shortest) in lists.items():
             most = idf * (K1 + 1) * tops / (tops + K1 * (1 - B + B * shortest / average))
-            self.lists[token] = idf, own, counts, most
+            # What the token adds to each chunk's score is the same for all questions; nothing for chunks that no longer count.
+            added, dense = idf * (K1 + 1) * counts / (counts + weight[own]) * live[own], None
+            if len(own) * 8 > self.size:
+                dense = np.zeros(self.size)
+                dense[own] = added
+            self.lists[token] = float(most.max()), token, own, added, dense, most, own[::BLOCK]
         self.skipped = self.read = 0
 
     def best(self, tokens: list[str], k: int) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and scores of the best ``k`` chunks, ties by number."""
-        entries = sorted((self.lists[t] + (t,) for t in tokens), key=lambda e: (-e[3].max(), e[4]))
-        after = np.append(np.cumsum([e[3].max() for e in entries][::-1])[::-1], 0.0)
-        scores, floor = np.zeros(len(self.live)), 0.0
-        for i, (idf, numbers, counts, most, _) in enumerate(entries):
+        entries = sorted((self.lists[t] for t in tokens), key=lambda e: (-e[0], e[1]))
+        after = np.append(np.cumsum([e[0] for e in entries][::-1])[::-1], 0.0)
+        scores, floor = np.zeros(self.size), 0.0
+        for i, (_, _, numbers, added, dense, most, starts) in enumerate(entries):
             if floor > after[i]:
                 # No chunk gets in by this token and later ones alone: open only blocks around one that may.
-                starts = numbers[::BLOCK]
-                near = np.maximum.reduceat(scores, starts)
-                useful = near + most + after[i + 1] >= floor - SLACK
-                self.skipped += int((~useful).sum())
-                chosen = np.repeat(useful, BLOCK)[: len(numbers)]
-                numbers, counts = numbers[chosen], counts[chosen]
+                useful = np.maximum.reduceat(scores, starts) + most + after[i + 1] >= floor - SLACK
+                opened = int(np.count_nonzero(useful))
+                if dense is None or opened * 4 < len(starts):
+                    self.skipped += len(starts) - opened
+                    chosen = np.repeat(useful, BLOCK)[: len(numbers)]
+                    numbers, added, dense = numbers[chosen], added[chosen], None
             self.read += -(-len(numbers) // BLOCK)
-            scores[numbers] += idf * (K1 + 1) * counts / (counts + self.weight[numbers])
-            if i == 0 or len(entries) > 1:
-                alive = np.where(self.live, scores, 0.0)
-                floor = np.partition(alive, -k)[-k] if len(alive) >= k else 0.0
-        scores = np.round(np.where(self.live, scores, 0.0), 6)
-        found = np.flatnonzero((scores > 0) & (scores >= floor - SLACK))
-        found = found[np.lexsort((found, -scores[found]))][:k]
-        return found, scores[found]
+            if dense is None:
+                scores[numbers] += added
+            else:
+                scores += dense
+            if k <= GROUPS:
+                floor = np.partition(scores.reshape(-1, GROUPS).max(axis=0), -k)[-k]
+        found = np.flatnonzero((scores > 0) & (scores >= floor - 2 * SLACK))
+        rounded = np.round(scores[found], 6)
+        order = np.lexsort((found, -rounded))[:k]
+        order = order[rounded[order] > 0]
+        return found[order], rounded[order]
 
 
 def _best(k: int, average: float):
