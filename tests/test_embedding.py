@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from quarry.operators import embedding
+from quarry.operators import embedding, search
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +49,26 @@ def test_directions_keep_nearly_as_much_as_possible(spark, monkeypatch, texts, d
     if dim == 20:
         repeated = {r.id: np.array(r.embedding) for r in embedding.learn_embedding(frame.repartition(3), ["id"], dim=dim)[1].collect()}
         assert all(np.allclose(repeated[i], rows[i], atol=1e-5) for i in rows)
+
+
+def test_texts_of_few_tokens_share_larger_blocks(spark, monkeypatch):
+    monkeypatch.setattr(embedding, "BLOCK_TEXTS", 10)
+    frame = spark.createDataFrame([(i, f"w{i % 7} w{i % 5}") for i in range(400)], "id long, text string")
+    blocks = lambda: embedding._counted(frame, ["id"], "text").select("block").distinct().count()
+    assert blocks() <= spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(embedding, "BLOCK_TOKENS", 3)
+    assert blocks() > 30
+
+
+def test_equal_vectors_are_searched_once(spark, monkeypatch):
+    searched, nearest = [], search.nearest
+
+    def counted(queries, *rest, **named):
+        searched.append(queries.count())
+        return nearest(queries, *rest, **named)
+
+    monkeypatch.setattr(search, "nearest", counted)
+    queries = spark.createDataFrame([(i, [float(i % 3), 1.0]) for i in range(30)], "query_id long, vector array<float>")
+    items = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(600)], "item long, embedding array<float>")
+    found = search.nearest_once(queries, items, 2, ("item",)).where("rank = 1").collect()
+    assert searched == [3] and sorted((r.query_id, r.item, r.distance) for r in found) == [(i, i % 3, 0.0) for i in range(30)]
