@@ -28,7 +28,9 @@ from quarry.functions.text import TOKEN_PATTERN
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SEGMENT_CHUNKS = 16_384
-QUESTIONS = 4_096
+# Most questions of a block, to which posting lists are copied, and how few it may hold to occupy more tasks.
+QUESTIONS = 65_536
+LEAST_QUESTIONS = 1_024
 BLOCK = 128
 MEMBERS = "segment string, number int, path string, digest string, chunk_id int, length int"
 POSTINGS = "segment string, token string, numbers array<int>, counts array<int>, tops array<int>, shortest array<int>"
@@ -38,6 +40,8 @@ K1, B = 1.2, 0.75
 SLACK = 1e-6
 # Chunks are dealt into so many groups; their best scores bound the k-th best of all from below.
 GROUPS = 256
+# Tokens that can add less than one part in so many of a question's highest score are left to its best chunks.
+SHARE = 32
 
 _TOKEN_RE = regex.compile(TOKEN_PATTERN)
 
@@ -82,6 +86,12 @@ def question_tokens(text: Column) -> Column:
     return F.arrow_udf(lambda texts: pa.array([sorted(set(_tokens(t))) for t in texts.to_pylist()], pa.list_(pa.string())), "array<string>")(text)
 
 
+def question_blocks(questions: int, segments: int, tasks: int) -> int:
+    """Into how many blocks to deal the questions. Each receives all posting lists, so there are only as many
+    as bound a task's memory, or as occupy all tasks where there are few segments."""
+    return max(1, -(-questions // QUESTIONS), min(-(-questions // LEAST_QUESTIONS), -(-tasks // max(1, segments))))
+
+
 def search(members: DataFrame, postings: DataFrame, questions: DataFrame, k: int = 5) -> DataFrame:
     """``(query_id, rank, path, digest, chunk_id, score)``: the ``k`` chunks that score highest for
     each of ``questions`` ``(query_id, question)``.
@@ -108,7 +118,7 @@ def search(members: DataFrame, postings: DataFrame, questions: DataFrame, k: int
     idf = df.select("token", F.log(1 + (F.lit(total) - F.col("df") + 0.5) / (F.col("df") + 0.5)).alias("idf"))
     lists = found.drop("held").join(idf, "token").unionByName(heads.select("segment", F.col("numbers"), F.col("lengths").alias("counts")), allowMissingColumns=True)
 
-    blocks = max(1, -(-distinct.count() // QUESTIONS))
+    blocks = question_blocks(distinct.count(), heads.count(), members.sparkSession.sparkContext.defaultParallelism)
     block = F.pmod(F.xxhash64("leader"), F.lit(blocks)).cast("int").alias("block")
     lists = lists.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     # A question only visits segments that hold one of its tokens.
@@ -146,31 +156,53 @@ class Segment:
 
     def best(self, tokens: list[str], k: int) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and scores of the best ``k`` chunks, ties by number."""
-        entries = sorted((self.lists[t] for t in tokens), key=lambda e: (-e[0], e[1]))
+        entries = sorted((self.lists[t] for t in tokens), key=lambda e: (e[4] is not None, -e[0], e[1]))
         after = np.append(np.cumsum([e[0] for e in entries][::-1])[::-1], 0.0)
         scores, floor = np.zeros(self.size), 0.0
-        for i, (_, _, numbers, added, dense, most, starts) in enumerate(entries):
-            if floor > after[i]:
-                # No chunk gets in by this token and later ones alone: open only blocks around one that may.
-                useful = np.maximum.reduceat(scores, starts) + most + after[i + 1] >= floor - SLACK
-                opened = int(np.count_nonzero(useful))
-                if dense is None or opened * 4 < len(starts):
-                    self.skipped += len(starts) - opened
-                    chosen = np.repeat(useful, BLOCK)[: len(numbers)]
-                    numbers, added, dense = numbers[chosen], added[chosen], None
-            self.read += -(-len(numbers) // BLOCK)
+        for i, (_, _, numbers, added, dense, _, starts) in enumerate(entries):
+            # Tokens of few chunks are cheap to add. The others come last; once they can add little, they only matter to the best so far.
+            if dense is not None and k <= GROUPS and after[0] > SHARE * after[i]:
+                groups = scores.reshape(-1, GROUPS)
+                best = groups.max(axis=0)
+                floor = np.partition(best, -k)[-k]
+                if floor > after[i]:
+                    least = floor - after[i] - SLACK
+                    chosen = np.flatnonzero(best >= least)
+                    rows, columns = np.nonzero(groups[:, chosen] >= least)
+                    found, scores = self._completed(rows * GROUPS + chosen[columns], scores, floor, entries[i:], after[i:], k)
+                    break
+            self.read += len(starts)
             if dense is None:
                 scores[numbers] += added
             else:
                 scores += dense
+        else:
             if k <= GROUPS:
                 floor = np.partition(scores.reshape(-1, GROUPS).max(axis=0), -k)[-k]
-        found = np.flatnonzero((scores > 0) & (scores >= floor - 2 * SLACK))
-        rounded = np.round(scores[found], 6)
+            found = np.flatnonzero((scores > 0) & (scores >= floor - 2 * SLACK))
+            scores = scores[found]
+        rounded = np.round(scores, 6)
         order = np.lexsort((found, -rounded))[:k]
         order = order[rounded[order] > 0]
         return found[order], rounded[order]
 
+    def _completed(self, found: np.ndarray, scores: np.ndarray, floor: float, entries: list[tuple], after: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The chunks ``found`` that may be among the best ``k``, and their scores with the tokens of ``entries``
+        added. No other chunk gets in by these tokens alone, so only blocks around one of these are opened."""
+        scores = scores[found]
+        for i, (_, _, _, _, dense, most, starts) in enumerate(entries):
+            blocks = np.maximum(starts.searchsorted(found, "right") - 1, 0)
+            useful = scores + most[blocks] >= floor - after[i + 1] - SLACK
+            if not useful.all():
+                found, scores, blocks = found[useful], scores[useful], blocks[useful]
+            opened = 1 + int(np.count_nonzero(blocks[1:] != blocks[:-1]))
+            self.read += opened
+            self.skipped += len(starts) - opened
+            scores = scores + dense[found]
+            if len(found) > 4 * k:
+                floor = max(floor, np.partition(scores, -k)[-k])
+        return found, scores
+
 
 def _best(k: int, average: float):
     def run(visits: pa.Table, lists: pa.Table) -> pa.Table:

@@ -65,6 +65,28 @@ def test_blocks_that_cannot_matter_are_skipped():
     assert found.tolist() == [40, 41, 42, 43, 44] and segment.read == 2 and segment.skipped == len(tops) - 1
 
 
+def test_posting_lists_are_copied_to_few_blocks_of_questions():
+    assert lexicon.question_blocks(60_000, 140, 12) == 1 and lexicon.question_blocks(600_000, 140, 12) == 10
+    assert lexicon.question_blocks(60_000, 3, 12) == 4 and lexicon.question_blocks(900, 3, 12) == 1
+
+
+def test_common_words_are_only_added_to_the_best_chunks():
+    pick = np.random.default_rng(7)
+    lists, scores, lengths = {}, {}, np.full(20_000, 10)
+    for i, share in enumerate([0.9, 0.8, 0.7, 0.002, 0.004, 0.03]):
+        numbers = np.flatnonzero(pick.random(20_000) < share).astype(np.int32)
+        counts, starts = pick.integers(1, 4, len(numbers)), np.arange(0, len(numbers), lexicon.BLOCK)
+        idf = 0.01 if share > 0.5 else -math.log(share)
+        lists[f"w{i}"] = idf, numbers, counts, np.maximum.reduceat(counts, starts), np.full(len(starts), 10)
+        scores[f"w{i}"] = np.zeros(20_000)
+        scores[f"w{i}"][numbers] = idf * 2.2 * counts / (counts + 1.2)
+    segment = lexicon.Segment(lists, np.arange(20_000, dtype=np.int32), lengths, 10.0)
+    found, best = segment.best(list(lists), 5)
+    total = np.round(sum(scores.values()), 6)
+    assert found.tolist() == np.lexsort((np.arange(20_000), -total))[:5].tolist() and np.allclose(best, total[found])
+    assert segment.skipped > 5 * segment.read
+
+
 def test_library_search_and_its_growth(spark, sf_small):
     chunks = {(r.path, r.chunk_id): r.chunk for r in documents.document_index_build(spark, sf_small).collect()}
     asked = {r.query_id: r.question for r in spark.read.parquet(f"{sf_small}/questions.parquet").collect()}
