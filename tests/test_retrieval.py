@@ -290,6 +290,25 @@ def test_hit_rate_grows_with_depth(spark, sf_small):
     assert all(a["hit_rate"] <= b["hit_rate"] for a, b in zip(rows, rows[1:]))
 
 
+def test_short_texts_are_compared_by_their_own_components(monkeypatch):
+    from quarry.operators import search
+
+    pick, calls, sums = np.random.default_rng(3), [], search._by_sums
+    monkeypatch.setattr(search, "_by_sums", lambda *given: calls.append(1) or sums(*given))
+    items = pick.poisson(0.3, (1_000, 384)).astype(np.float32)
+    items[7], items[50:60] = 0, items[5]
+    queries = np.zeros((60, 384), np.float32)
+    for row in queries[1:]:
+        np.add.at(row, np.minimum(pick.exponential(60, 9).astype(int), 383), 1)
+    scaled = [rows / np.maximum(np.linalg.norm(rows, axis=1), 1e-9)[:, None] for rows in (queries, items)]
+    query, item, distance = search._best_places(*scaled, 5, None)
+    exact = ((scaled[0].astype(float)[:, None, :] - scaled[1]) ** 2).sum(axis=2)
+    expected = np.argsort(exact, axis=1, kind="stable")[:, :5]
+    assert calls and np.allclose(distance.reshape(60, 5), np.take_along_axis(exact, expected, 1), atol=1e-12)
+    assert query.tolist() == np.repeat(np.arange(60), 5).tolist()
+    assert np.allclose(distance, exact[query, item], atol=1e-12)
+
+
 def test_questions_of_the_same_words_are_searched_once(spark, monkeypatch):
     # Made-up chunks and questions.
     index = ops.index_rows(spark.createDataFrame([("a", "red fox"), ("b", "blue whale"), ("c", "red whale")], "path string, text string"))
