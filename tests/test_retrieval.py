@@ -309,6 +309,36 @@ def test_short_texts_are_compared_by_their_own_components(monkeypatch):
     assert np.allclose(distance, exact[query, item], atol=1e-12)
 
 
+def test_blocks_are_compared_in_parts_of_bounded_size(monkeypatch):
+    from quarry.operators import search
+
+    pick, parts, sums = np.random.default_rng(5), [], search._by_sums
+    monkeypatch.setattr(search, "_by_sums", lambda queries, *rest: parts.append(len(queries)) or sums(queries, *rest))
+    items = pick.poisson(0.3, (5_000, 24)).astype(np.float32)
+    items[4_000:4_100], items[17] = items[3], np.nan
+    queries = np.zeros((600, 24), np.float32)
+    np.add.at(queries, (np.arange(600), pick.integers(0, 24, 600)), 1)
+    exact = ((queries.astype(float)[:, None, :] - items) ** 2).sum(axis=2)
+    exact[17, 40] = exact[18, 4_999] = np.nan
+    ids = np.full(600, -1), np.arange(5_000)
+    ids[0][17], ids[0][18] = 40, 4_999
+    expected = np.argsort(exact, axis=1, kind="stable")
+    for k in (5, 100):
+        query, item, distance = search._best_places(queries, items, k, ids)
+        assert query.tolist() == np.repeat(np.arange(600), k).tolist()
+        assert item.tolist() == expected[:, :k].ravel().tolist()
+        assert np.allclose(distance, exact[query, item])
+    assert max(parts) <= search.PRODUCT_ROWS
+
+
+def test_reader_reads_each_chunk_once(spark, capsys):
+    hits = spark.createDataFrame([(1, 1, "A cat sat. A dog ran.")], "query_id long, rank int, chunk string")
+    answers = ops.extract_answers(hits, spark.createDataFrame([(1, "Which dog?")], "query_id long, question string"))
+    answers.explain()
+    assert capsys.readouterr().out.count("array_max(") == 1
+    assert answers.collect()[0][2:] == ("A dog ran.", 0.5)
+
+
 def test_questions_of_the_same_words_are_searched_once(spark, monkeypatch):
     # Made-up chunks and questions.
     index = ops.index_rows(spark.createDataFrame([("a", "red fox"), ("b", "blue whale"), ("c", "red whale")], "path string, text string"))
