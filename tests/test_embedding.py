@@ -51,6 +51,25 @@ def test_directions_keep_nearly_as_much_as_possible(spark, monkeypatch, texts, d
         assert all(np.allclose(repeated[i], rows[i], atol=1e-5) for i in rows)
 
 
+def test_rare_tokens_only_take_part_in_the_last_round(spark, monkeypatch, texts):
+    moved, multiplied = [], embedding._multiplied
+
+    def counted(texts, vectors, *rest):
+        moved.append(vectors.where("length(vector) > 0").count())
+        return multiplied(texts, vectors, *rest)
+
+    monkeypatch.setattr(embedding, "COMMON", 100)
+    monkeypatch.setattr(embedding, "_multiplied", counted)
+    frame = spark.createDataFrame([*texts.items()], "id long, text string")
+    model, found = embedding.learn_embedding(frame, ["id"], dim=20)
+    whole = weights(texts)
+    least = (np.linalg.svd(whole, compute_uv=False)[20:] ** 2).sum()
+    loss = (whole**2).sum() - sum((np.array(r.embedding) ** 2).sum() for r in found.collect())
+    assert -1e-3 < loss - least <= 0.05 * least + 1e-3
+    assert model.where("token <> ''").count() == whole.shape[1]
+    assert len(moved) == embedding.ROUNDS + 1 and 100 <= max(moved) < whole.shape[1]
+
+
 def test_texts_of_few_tokens_share_larger_blocks(spark, monkeypatch):
     monkeypatch.setattr(embedding, "BLOCK_TEXTS", 10)
     frame = spark.createDataFrame([(i, f"w{i % 7} w{i % 5}") for i in range(400)], "id long, text string")
